@@ -1,0 +1 @@
+SELECT * FROM silver_demographics
