@@ -103,6 +103,20 @@ def enrich_sales(sales: DataFrame, products: DataFrame, customers: DataFrame,
     return left_join(joined, cust, "sls_cust_id", "c_customer_id")
 
 
+def pair_products(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Sales lines with the attributes (``p_`` prefixed) of every current
+    product row of their product number."""
+    prod = products.select(*[F.col(c).alias(f"p_{c}") for c in PRODUCT_ATTRIBUTES])
+    return left_join(sales, prod, "sls_prd_key", "p_product_number")
+
+
+def pair_customers(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """Sales lines with the attributes (``c_`` prefixed) of every customer
+    dimension row of their customer id."""
+    cust = customers.select(*[F.col(c).alias(f"c_{c}") for c in CUSTOMER_ATTRIBUTES])
+    return left_join(sales, cust, "sls_cust_id", "c_customer_id")
+
+
 def fact_sales(sales: DataFrame, dim_prod: DataFrame, dim_cust: DataFrame) -> DataFrame:
     """Sales fact at order-line grain with surrogate keys."""
     joined = enrich_sales(sales, dim_prod, dim_cust, ["product_number", "product_key"],

@@ -55,3 +55,16 @@ class Model:
     def sales_base(self) -> DataFrame:
         return gold.sales_base(self.silver("crm_sales_details"), self.product_attributes,
                                self.customer_attributes)
+
+    @cached_property
+    def sales_with_products(self) -> DataFrame:
+        """Silver sales lines paired with every current product row of their
+        product number (none: one pairing with NULLs): the fact before the
+        customer lookup."""
+        return gold.pair_products(self.silver("crm_sales_details"), self.product_attributes)
+
+    @cached_property
+    def sales_with_customers(self) -> DataFrame:
+        """Silver sales lines paired with every customer dimension row of their
+        customer id: the fact before the product lookup."""
+        return gold.pair_customers(self.silver("crm_sales_details"), self.customer_attributes)

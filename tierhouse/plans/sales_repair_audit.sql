@@ -1,0 +1,17 @@
+, paired AS (
+    SELECT r.sls_sales AS raw_sales, r.sls_price AS raw_price, r.sls_order_dt AS raw_o, r.sls_ship_dt AS raw_s,
+           r.sls_due_dt AS raw_d,
+           CASE WHEN r.sls_sales IS NULL OR r.sls_sales <= 0 OR r.sls_sales != r.sls_quantity * abs(r.sls_price)
+                THEN r.sls_quantity * abs(r.sls_price) ELSE r.sls_sales END AS new_sales,
+           CASE WHEN r.sls_price IS NULL OR r.sls_price <= 0
+                THEN CAST(r.sls_sales // nullif(r.sls_quantity, 0) AS INTEGER) ELSE r.sls_price END AS new_price,
+           (r.sls_order_dt IS NULL OR r.sls_order_dt = 0 OR length(CAST(r.sls_order_dt AS VARCHAR)) != 8) AS o_null,
+           (r.sls_ship_dt IS NULL OR r.sls_ship_dt = 0 OR length(CAST(r.sls_ship_dt AS VARCHAR)) != 8) AS s_null,
+           (r.sls_due_dt IS NULL OR r.sls_due_dt = 0 OR length(CAST(r.sls_due_dt AS VARCHAR)) != 8) AS d_null
+    FROM crm_sales_details r
+)
+SELECT 'sales_repaired' AS rule, CAST(count(*) FILTER (WHERE new_sales IS DISTINCT FROM raw_sales) AS BIGINT) AS rows FROM paired
+UNION ALL SELECT 'price_repaired', CAST(count(*) FILTER (WHERE new_price IS DISTINCT FROM raw_price) AS BIGINT) FROM paired
+UNION ALL SELECT 'order_date_nulled', CAST(count(*) FILTER (WHERE raw_o IS NOT NULL AND o_null) AS BIGINT) FROM paired
+UNION ALL SELECT 'ship_date_nulled', CAST(count(*) FILTER (WHERE raw_s IS NOT NULL AND s_null) AS BIGINT) FROM paired
+UNION ALL SELECT 'due_date_nulled', CAST(count(*) FILTER (WHERE raw_d IS NOT NULL AND d_null) AS BIGINT) FROM paired
