@@ -1,9 +1,10 @@
 """Left outer equi-joins that stay balanced when a key is hot.
 
-A dimension is broadcast only after a bounded count proves it small; past
-that bound the join shuffles, and keys of the probe side that carry a large
-share of rows (and NULL keys, which never match) are salted across several
-tasks while the build side's rows for those keys are copied to each salt.
+A build side is broadcast only behind a size check: an explicit bounded
+count, or Spark's own estimate and run-time size.  Where the probe side may
+hold hot keys, the keys carrying a large share of the rows (and NULL keys,
+which never match) are salted across several tasks while the build side's
+rows for those keys are copied to each salt.
 """
 
 from __future__ import annotations
@@ -44,33 +45,55 @@ def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE,
 
 
 def left_join(probe: DataFrame, build: DataFrame, probe_key: str, build_key: str,
-              broadcast_max_rows: int = BROADCAST_MAX_ROWS, salts: int = SALTS) -> DataFrame:
+              broadcast_max_rows: int | None = None) -> DataFrame:
     """``probe LEFT JOIN build ON probe_key = build_key``: every probe row
     kept, paired with every matching build row (NULL never matches).
 
-    Column names of the two sides must not collide, except that
-    ``probe_key`` and ``build_key`` may be different names."""
+    With ``broadcast_max_rows`` the build side is broadcast once a bounded
+    count proves it has at most that many rows (use it where the build side
+    is cheap to count: a small source table or a pinned frame).  Otherwise
+    Spark chooses from its size estimates, and adaptive execution re-plans
+    with the real sizes: a small build side is broadcast at run time, and
+    skewed shuffle partitions are split.
+
+    Column names of the two sides must not collide."""
     cond = F.col(probe_key) == F.col(build_key)
-    if has_at_most(build, broadcast_max_rows):
+    if broadcast_max_rows is not None and has_at_most(build, broadcast_max_rows):
         return probe.join(F.broadcast(build), cond, "left")
-    return salted_left_join(probe, build, probe_key, build_key, salts)
+    return probe.join(build, cond, "left")
+
+
+def add_row_salt(df: DataFrame, salts: int = SALTS, name: str = "_row_salt") -> DataFrame:
+    """A salt per row: its position in its input partition modulo ``salts``.
+    Take it right after a file scan, before any shuffle, where partitions
+    and their order are fixed, so a retried task computes the same salts."""
+    return df.withColumn(name, F.pmod(F.monotonically_increasing_id(), F.lit(salts)).cast("int"))
 
 
 def salted_left_join(probe: DataFrame, build: DataFrame, probe_key: str, build_key: str,
-                     salts: int = SALTS, hot: list | None = None) -> DataFrame:
-    """Shuffle join with hot probe keys (and NULL probe keys) spread over
-    ``salts`` tasks.  The salt of a probe row is its position in its input
-    partition modulo ``salts``, which is stable when the probe side is read
-    from files, so a retried task routes its rows the same way."""
+                     salts: int = SALTS, hot: list | None = None,
+                     salt_col: str | None = None) -> DataFrame:
+    """Left join for a probe side whose keys may be hot (sales lines per
+    product or customer): hot probe keys, and NULL probe keys, are spread
+    over ``salts`` tasks, and the build rows of hot keys are copied to each
+    salt.  If the build side turns out small, adaptive execution still
+    broadcasts it; the salt is then just one more equality.
+
+    ``hot`` defaults to a sample of the probe's keys; ``salt_col`` names a
+    salt column from :func:`add_row_salt` (default: taken here)."""
     if hot is None:
         hot = hot_keys(probe, probe_key)
+    own_salt = salt_col is None
+    if own_salt:
+        probe = add_row_salt(probe, salts, "_row_salt_j")
+        salt_col = "_row_salt_j"
     is_hot = F.col(probe_key).isNull()
     if hot:
         is_hot = is_hot | F.col(probe_key).isin(hot)
-    salted_probe = probe.withColumn(
-        "_salt", F.when(is_hot, F.pmod(F.monotonically_increasing_id(), F.lit(salts))).otherwise(F.lit(0)))
+    salted_probe = probe.withColumn("_salt", F.when(is_hot, F.col(salt_col)).otherwise(F.lit(0)))
     build_hot = F.col(build_key).isin(hot) if hot else F.lit(False)
     salted_build = build.withColumn(
         "_bsalt", F.explode(F.when(build_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))))
     cond = (F.col(probe_key) == F.col(build_key)) & (F.col("_salt") == F.col("_bsalt"))
-    return salted_probe.join(salted_build, cond, "left").drop("_salt", "_bsalt")
+    out = salted_probe.join(salted_build, cond, "left").drop("_salt", "_bsalt")
+    return out.drop(salt_col) if own_salt else out

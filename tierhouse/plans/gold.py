@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.rules import resolve_gender
 from tierhouse.operators.history import filter_current_version
-from tierhouse.operators.joins import left_join
+from tierhouse.operators.joins import SALTS, add_row_salt, hot_keys, left_join, salted_left_join
 from tierhouse.operators.numbering import number_rows
 
 CUSTOMER_ATTRIBUTES = ["customer_id", "customer_number", "first_name", "last_name", "country",
                        "marital_status", "gender", "birthdate", "create_date"]
+CATEGORY_BROADCAST_ROWS = 1_000_000
 PRODUCT_ATTRIBUTES = ["product_id", "product_number", "product_name", "category_id", "category",
                       "subcategory", "maintenance", "cost", "product_line", "start_date"]
 
@@ -49,7 +50,9 @@ def product_attributes(products: DataFrame, categories: DataFrame) -> DataFrame:
     current = filter_current_version(products, "prd_end_dt")
     cats = categories.select(F.col("id").alias("_cat_id"), F.col("cat").alias("_cat"),
                              F.col("subcat").alias("_subcat"), F.col("maintenance").alias("_maint"))
-    joined = left_join(current, cats, "cat_id", "_cat_id")
+    # the category list is a fixed-size reference table: broadcast it once
+    # a bounded count proves it small
+    joined = left_join(current, cats, "cat_id", "_cat_id", broadcast_max_rows=CATEGORY_BROADCAST_ROWS)
     return joined.select(
         F.col("prd_id").alias("product_id"),
         F.col("prd_key").alias("product_number"),
@@ -96,25 +99,34 @@ def enrich_sales(sales: DataFrame, products: DataFrame, customers: DataFrame,
                  product_cols: list[str], customer_cols: list[str]) -> DataFrame:
     """Pair each silver sales line with every dimension row of its product
     number and of its customer id (none: one pairing with NULLs).  The
-    product is the current version whatever the order date."""
+    product is the current version whatever the order date.
+
+    Hot product numbers and customer ids are found from a sample of the
+    sales lines, and each line's salt is fixed once, before either lookup."""
     prod = products.select(*[F.col(c).alias(f"p_{c}") for c in product_cols])
     cust = customers.select(*[F.col(c).alias(f"c_{c}") for c in customer_cols])
-    joined = left_join(sales, prod, "sls_prd_key", "p_product_number")
-    return left_join(joined, cust, "sls_cust_id", "c_customer_id")
+    hot_products = hot_keys(sales, "sls_prd_key")
+    hot_customers = hot_keys(sales, "sls_cust_id")
+    salted = add_row_salt(sales, SALTS)
+    joined = salted_left_join(salted, prod, "sls_prd_key", "p_product_number",
+                              hot=hot_products, salt_col="_row_salt")
+    joined = salted_left_join(joined, cust, "sls_cust_id", "c_customer_id",
+                              hot=hot_customers, salt_col="_row_salt")
+    return joined.drop("_row_salt")
 
 
 def pair_products(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Sales lines with the attributes (``p_`` prefixed) of every current
     product row of their product number."""
     prod = products.select(*[F.col(c).alias(f"p_{c}") for c in PRODUCT_ATTRIBUTES])
-    return left_join(sales, prod, "sls_prd_key", "p_product_number")
+    return salted_left_join(sales, prod, "sls_prd_key", "p_product_number")
 
 
 def pair_customers(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Sales lines with the attributes (``c_`` prefixed) of every customer
     dimension row of their customer id."""
     cust = customers.select(*[F.col(c).alias(f"c_{c}") for c in CUSTOMER_ATTRIBUTES])
-    return left_join(sales, cust, "sls_cust_id", "c_customer_id")
+    return salted_left_join(sales, cust, "sls_cust_id", "c_customer_id")
 
 
 def fact_sales(sales: DataFrame, dim_prod: DataFrame, dim_cust: DataFrame) -> DataFrame:
