@@ -19,6 +19,8 @@ from tierhouse.operators.numbering import number_rows
 CUSTOMER_ATTRIBUTES = ["customer_id", "customer_number", "first_name", "last_name", "country",
                        "marital_status", "gender", "birthdate", "create_date"]
 CATEGORY_BROADCAST_ROWS = 1_000_000
+# Largest pinned dimension broadcast to a stream's micro-batches.
+DIM_BROADCAST_ROWS = 5_000_000
 PRODUCT_ATTRIBUTES = ["product_id", "product_number", "product_name", "category_id", "category",
                       "subcategory", "maintenance", "cost", "product_line", "start_date"]
 
@@ -129,10 +131,25 @@ def pair_customers(sales: DataFrame, customers: DataFrame) -> DataFrame:
     return salted_left_join(sales, cust, "sls_cust_id", "c_customer_id")
 
 
-def fact_sales(sales: DataFrame, dim_prod: DataFrame, dim_cust: DataFrame) -> DataFrame:
+def lookup_keys(sales: DataFrame, dim_prod: DataFrame, dim_cust: DataFrame,
+                salted: bool = True) -> DataFrame:
+    """Sales lines with the surrogate keys of every matching dimension row.
+    ``salted=False`` gives plain joins, for streams (a stream cannot be
+    sampled for hot keys; each micro-batch joins the static dimensions)."""
+    if salted:
+        return enrich_sales(sales, dim_prod, dim_cust, ["product_number", "product_key"],
+                            ["customer_id", "customer_key"])
+    prod = dim_prod.select(F.col("product_number").alias("p_product_number"),
+                           F.col("product_key").alias("p_product_key"))
+    cust = dim_cust.select(F.col("customer_id").alias("c_customer_id"),
+                           F.col("customer_key").alias("c_customer_key"))
+    joined = left_join(sales, prod, "sls_prd_key", "p_product_number", broadcast_max_rows=DIM_BROADCAST_ROWS)
+    return left_join(joined, cust, "sls_cust_id", "c_customer_id", broadcast_max_rows=DIM_BROADCAST_ROWS)
+
+
+def fact_sales(sales: DataFrame, dim_prod: DataFrame, dim_cust: DataFrame, salted: bool = True) -> DataFrame:
     """Sales fact at order-line grain with surrogate keys."""
-    joined = enrich_sales(sales, dim_prod, dim_cust, ["product_number", "product_key"],
-                          ["customer_id", "customer_key"])
+    joined = lookup_keys(sales, dim_prod, dim_cust, salted)
     return joined.select(
         F.col("sls_ord_num").alias("order_number"),
         F.col("p_product_key").alias("product_key"),
