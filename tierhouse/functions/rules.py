@@ -105,12 +105,19 @@ def default_cost(c: Column | str) -> Column:
 def parse_int_date(c: Column | str) -> Column:
     """A ``yyyymmdd`` integer as a date.  NULL, 0, or a decimal text (sign
     included) that is not 8 characters long gives NULL; an 8-character value
-    that is no real date fails the query (ANSI ``to_date``)."""
+    that is no real date fails the query (ANSI ``make_date``).
+
+    The date is assembled arithmetically (no text formatting or parsing per
+    row); an 8-character decimal text is exactly a value in
+    [10000000, 99999999] or [-9999999, -1000000]."""
     c = _col(c)
-    text = c.cast("string")
-    return F.when(c.isNull() | (c == 0) | (F.length(text) != 8), F.lit(None).cast("date")).otherwise(
-        F.to_date(text, "yyyyMMdd")
-    )
+    eight_chars = c.between(10_000_000, 99_999_999) | c.between(-9_999_999, -1_000_000)
+    year = F.call_function("div", c, F.lit(10_000)).cast("int")
+    month = F.pmod(F.call_function("div", c, F.lit(100)), F.lit(100)).cast("int")
+    day = F.pmod(c, F.lit(100)).cast("int")
+    # a negative value has no valid month: force the error the parse gives
+    month = F.when(c > 0, month).otherwise(F.lit(13))
+    return F.when(c.isNull() | ~eight_chars, F.lit(None).cast("date")).otherwise(F.make_date(year, month, day))
 
 
 def null_future_dates(c: Column | str, as_of: _dt.date | Column | None = None) -> Column:

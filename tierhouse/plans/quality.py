@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tierhouse.functions import rules as R
-from tierhouse.operators.joins import left_join, salted_left_join
+from tierhouse.operators.joins import SALTS, add_row_salt, hot_keys, left_join, salted_left_join
 from tierhouse.params import PINNED, LoadParams
 from tierhouse.plans.model import Model
 from tierhouse.schemas import BRONZE_TABLES
@@ -181,7 +181,10 @@ def gender_conflicts(spark: SparkSession, source_dir: str, params: LoadParams =
 def orphans(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     numbers = products.select(F.col("product_number").alias("_pn")).where(F.col("_pn").isNotNull()).distinct()
     ids = customers.select(F.col("customer_id").alias("_cid")).where(F.col("_cid").isNotNull()).distinct()
-    flagged = salted_left_join(salted_left_join(sales, numbers, "sls_prd_key", "_pn"), ids, "sls_cust_id", "_cid")
+    hot_products, hot_customers = hot_keys(sales, "sls_prd_key"), hot_keys(sales, "sls_cust_id")
+    salted = add_row_salt(sales, SALTS)
+    flagged = salted_left_join(salted, numbers, "sls_prd_key", "_pn", hot=hot_products, salt_col="_row_salt")
+    flagged = salted_left_join(flagged, ids, "sls_cust_id", "_cid", hot=hot_customers, salt_col="_row_salt")
     out = flagged.select(
         F.col("sls_ord_num").alias("order_number"), F.col("sls_prd_key").alias("product_number"),
         F.col("sls_cust_id").alias("customer_id"), F.col("sls_order_dt").alias("order_date"),
