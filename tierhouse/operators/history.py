@@ -45,12 +45,44 @@ def next_in_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], v
 
 
 def version_end_date(df: DataFrame, keys: Sequence[str], start_col: str, out_col: str,
-                     tiebreak: Sequence[Column] | None = None) -> DataFrame:
+                     tiebreak: Sequence[Column] | None = None, skew_safe: bool = True) -> DataFrame:
     """Each version ends the day before the next version of its key starts
     (starts ascending, NULL starts last); the last version, or one followed
-    by a NULL start, stays open (NULL)."""
+    by a NULL start, stays open (NULL).
+
+    A ``lead`` window puts every version of a key in one task.  With
+    ``skew_safe``, a sample of the keys is checked first; when some key
+    holds a large share of the rows, :func:`next_by_sorted_order` is used
+    instead, which spreads one key's versions over many tasks."""
     if tiebreak is None:
         tiebreak = tiebreak_columns(df, [*keys, start_col])
     order = [F.col(start_col).asc_nulls_last(), *tiebreak]
+    if skew_safe and len(keys) == 1:
+        from tierhouse.operators.joins import hot_keys
+        if hot_keys(df, keys[0]):
+            nxt = next_by_sorted_order(df, keys, order, start_col, "_next_start")
+            return nxt.withColumn(out_col, F.date_sub(F.col("_next_start").cast("date"), 1)).drop("_next_start")
     nxt = next_in_group(df, keys, order, F.col(start_col))
     return df.withColumn(out_col, F.date_sub(nxt.cast("date"), 1))
+
+
+def next_by_sorted_order(df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: str,
+                         out_col: str) -> DataFrame:
+    """``value`` of the next row of the same key group, without a per-group
+    window: all rows are numbered in (keys, order) with the parallel
+    numbering, and row ``i`` is paired with row ``i + 1`` by an equi-join on
+    that unique number (no key can be hot)."""
+    from tierhouse.operators.numbering import number_rows
+    full_order = [*(F.col(k).asc_nulls_last() for k in keys), *order]
+    numbered = number_rows(df, full_order, "_seq")
+    following = numbered.select(
+        *[F.col(k).alias(f"_nx_{k}") for k in keys],
+        F.col(value).alias("_nx_value"),
+        (F.col("_seq") - 1).alias("_nx_seq"),
+    )
+    joined = numbered.join(following, F.col("_seq") == F.col("_nx_seq"), "left")
+    same_group = None
+    for k in keys:
+        cond = F.col(k).eqNullSafe(F.col(f"_nx_{k}"))
+        same_group = cond if same_group is None else same_group & cond
+    return joined.withColumn(out_col, F.when(same_group, F.col("_nx_value"))).select(*df.columns, out_col)
