@@ -132,6 +132,12 @@ class Warehouse:
             if cur:
                 self._point_views(layer, *cur)
 
+    def recreate_tables(self, layer: str, schemas: Mapping[str, T.StructType]) -> list[TableLoad]:
+        """Publish empty tables with the given schemas as the layer's current
+        run (the typed tables exist, hold nothing, and can be reloaded)."""
+        builders = {name: (lambda s=schema: self.spark.createDataFrame([], s)) for name, schema in schemas.items()}
+        return self.load_layer(layer, builders)
+
     # ---------------------------------------------------------------- reading
 
     def read(self, layer: str, table: str) -> DataFrame:
