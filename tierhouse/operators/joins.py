@@ -21,6 +21,9 @@ SALTS = 32
 # Share of probe rows sampled to find hot keys (only for choosing salts; no
 # row is dropped from the join).
 SAMPLE_FRACTION = 0.02
+# A key must also occur this often in the sample: in a small sample a single
+# occurrence can exceed HOT_SHARE without the key being hot.
+MIN_SAMPLED = 20
 
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
@@ -29,6 +32,15 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def pin(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` with a reliable checkpoint (in the session's
+    checkpoint folder): later uses read the stored rows, and its size can be
+    checked cheaply."""
+    from tierhouse.session import checkpoint_root
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE,
              fraction: float = SAMPLE_FRACTION, seed: int = 17) -> list:
     """Values of ``key`` holding at least ``share`` of a sample of the rows.
@@ -40,7 +52,7 @@ def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE,
     if total == 0:
         return []
     limit = int(1 / share) + 1
-    rows = counts.where(F.col("n") >= share * total).limit(limit).collect()
+    rows = counts.where((F.col("n") >= share * total) & (F.col("n") >= MIN_SAMPLED)).limit(limit).collect()
     return [r["k"] for r in rows]
 
 

@@ -13,7 +13,16 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.rules import resolve_gender
 from tierhouse.operators.history import filter_current_version
-from tierhouse.operators.joins import SALTS, add_row_salt, hot_keys, left_join, salted_left_join
+from tierhouse.operators.joins import (
+    BROADCAST_MAX_ROWS,
+    SALTS,
+    add_row_salt,
+    has_at_most,
+    hot_keys,
+    left_join,
+    pin,
+    salted_left_join,
+)
 from tierhouse.operators.numbering import number_rows
 
 CUSTOMER_ATTRIBUTES = ["customer_id", "customer_number", "first_name", "last_name", "country",
@@ -98,37 +107,59 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 def enrich_sales(sales: DataFrame, products: DataFrame, customers: DataFrame,
-                 product_cols: list[str], customer_cols: list[str]) -> DataFrame:
+                 product_cols: list[str], customer_cols: list[str], pinned: bool = False) -> DataFrame:
     """Pair each silver sales line with every dimension row of its product
     number and of its customer id (none: one pairing with NULLs).  The
     product is the current version whatever the order date.
 
-    Hot product numbers and customer ids are found from a sample of the
-    sales lines, and each line's salt is fixed once, before either lookup."""
+    The dimension sides are pinned (unless ``pinned`` says they already
+    are), so a bounded count decides cheaply: a dimension of at most
+    ``BROADCAST_MAX_ROWS`` rows is broadcast and the sales lines are not
+    shuffled at all; a larger one is joined by a salted shuffle, hot product
+    numbers and customer ids found from a sample of the lines, each line's
+    salt fixed once from its scan position, before either lookup."""
     prod = products.select(*[F.col(c).alias(f"p_{c}") for c in product_cols])
     cust = customers.select(*[F.col(c).alias(f"c_{c}") for c in customer_cols])
-    hot_products = hot_keys(sales, "sls_prd_key")
-    hot_customers = hot_keys(sales, "sls_cust_id")
-    salted = add_row_salt(sales, SALTS)
-    joined = salted_left_join(salted, prod, "sls_prd_key", "p_product_number",
-                              hot=hot_products, salt_col="_row_salt")
-    joined = salted_left_join(joined, cust, "sls_cust_id", "c_customer_id",
-                              hot=hot_customers, salt_col="_row_salt")
+    if not pinned:
+        prod, cust = pin(prod), pin(cust)
+    small_prod = has_at_most(prod, BROADCAST_MAX_ROWS)
+    small_cust = has_at_most(cust, BROADCAST_MAX_ROWS)
+    joined = sales.withColumn("_row_salt", F.lit(0)) if small_prod and small_cust else add_row_salt(sales, SALTS)
+    if small_prod:
+        joined = joined.join(F.broadcast(prod), F.col("sls_prd_key") == F.col("p_product_number"), "left")
+    else:
+        joined = salted_left_join(joined, prod, "sls_prd_key", "p_product_number",
+                                  hot=hot_keys(sales, "sls_prd_key"), salt_col="_row_salt")
+    if small_cust:
+        joined = joined.join(F.broadcast(cust), F.col("sls_cust_id") == F.col("c_customer_id"), "left")
+    else:
+        joined = salted_left_join(joined, cust, "sls_cust_id", "c_customer_id",
+                                  hot=hot_keys(sales, "sls_cust_id"), salt_col="_row_salt")
     return joined.drop("_row_salt")
 
 
+def dimension_join(sales: DataFrame, dim: DataFrame, probe_key: str, build_key: str) -> DataFrame:
+    """One dimension lookup for sales lines: the dimension is pinned, then
+    broadcast when a bounded count proves it small, else joined by a salted
+    shuffle."""
+    dim = pin(dim)
+    if has_at_most(dim, BROADCAST_MAX_ROWS):
+        return sales.join(F.broadcast(dim), F.col(probe_key) == F.col(build_key), "left")
+    return salted_left_join(sales, dim, probe_key, build_key)
+
+
 def pair_products(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Sales lines with the attributes (``p_`` prefixed) of every current
     product row of their product number."""
     prod = products.select(*[F.col(c).alias(f"p_{c}") for c in PRODUCT_ATTRIBUTES])
-    return salted_left_join(sales, prod, "sls_prd_key", "p_product_number")
+    return dimension_join(sales, prod, "sls_prd_key", "p_product_number")
 
 
 def pair_customers(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Sales lines with the attributes (``c_`` prefixed) of every customer
     dimension row of their customer id."""
     cust = customers.select(*[F.col(c).alias(f"c_{c}") for c in CUSTOMER_ATTRIBUTES])
-    return salted_left_join(sales, cust, "sls_cust_id", "c_customer_id")
+    return dimension_join(sales, cust, "sls_cust_id", "c_customer_id")
 
 
 def lookup_keys(sales: DataFrame, dim_prod: DataFrame, dim_cust: DataFrame,
@@ -138,7 +169,7 @@ def lookup_keys(sales: DataFrame, dim_prod: DataFrame, dim_cust: DataFrame,
     sampled for hot keys; each micro-batch joins the static dimensions)."""
     if salted:
         return enrich_sales(sales, dim_prod, dim_cust, ["product_number", "product_key"],
-                            ["customer_id", "customer_key"])
+                            ["customer_id", "customer_key"], pinned=True)
     prod = dim_prod.select(F.col("product_number").alias("p_product_number"),
                            F.col("product_key").alias("p_product_key"))
     cust = dim_cust.select(F.col("customer_id").alias("c_customer_id"),
