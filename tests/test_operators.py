@@ -86,3 +86,17 @@ def test_strictly_ahead_counts_equal_rank(spark):
     got = {r["x"]: r["_ahead"] for r in strictly_ahead_counts(vals, "x", larger_first=False).collect()}
     ranked = vals.where("x is not null").withColumn("r", F.rank().over(Window.orderBy("x"))).collect()
     assert got == {r["x"]: r["r"] - 1 for r in ranked}
+
+
+def test_salted_join_with_hot_build_key(spark):
+    rnd = random.Random(9)
+    probe = spark.createDataFrame(
+        [(i, rnd.choice(["HOT", "x", "y", None, "none"])) for i in range(60)], "i long, k string")
+    build = spark.createDataFrame(
+        [("HOT", j) for j in range(200)] + [("x", 1000), ("x", 1001), (None, 5)], "bk string, v long")
+    got = salted_left_join(probe, build, "k", "bk", salts=8, hot=[], hot_build=["HOT"]).select("i", "v")
+    want = probe.join(build, F.col("k") == F.col("bk"), "left").select("i", "v")
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+    # sampled detection finds the hot build key by itself
+    auto = salted_left_join(probe, build, "k", "bk", salts=8).select("i", "v")
+    assert sorted(map(tuple, auto.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)

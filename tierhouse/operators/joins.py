@@ -84,28 +84,56 @@ def add_row_salt(df: DataFrame, salts: int = SALTS, name: str = "_row_salt") ->
 
 def salted_left_join(probe: DataFrame, build: DataFrame, probe_key: str, build_key: str,
                      salts: int = SALTS, hot: list | None = None,
-                     salt_col: str | None = None) -> DataFrame:
-    """Left join for a probe side whose keys may be hot (sales lines per
-    product or customer): hot probe keys, and NULL probe keys, are spread
-    over ``salts`` tasks, and the build rows of hot keys are copied to each
-    salt.  If the build side turns out small, adaptive execution still
-    broadcasts it; the salt is then just one more equality.
-
-    ``hot`` defaults to a sample of the probe's keys; ``salt_col`` names a
-    salt column from :func:`add_row_salt` (default: taken here)."""
+                     salt_col: str | None = None, hot_build: list | None = None) -> DataFrame:
+    """``probe LEFT JOIN build`` that stays balanced when keys are hot on
+    either side.
+
+    * A key hot on the probe side (many sales lines of one product), and the
+      NULL probe key (which never matches), is spread over ``salts`` tasks by
+      each probe row's salt; the build rows of such keys are copied to every
+      salt.
+    * A key hot on the build side (many ERP rows for one customer) is spread
+      the other way: build rows take their position salt and the probe rows
+      of that key are copied to every salt.  A copy that finds no build row
+      in its salt is dropped afterwards: the key exists on the build side, so
+      the original probe row has its matches in other salts.
+
+    ``hot`` (probe side) and ``hot_build`` default to samples of each side;
+    ``salt_col`` names a probe salt column from :func:`add_row_salt`
+    (default: taken here).  If the build side turns out small, adaptive
+    execution still broadcasts it; the salt is then one more equality."""
     if hot is None:
         hot = hot_keys(probe, probe_key)
+    if hot_build is None:
+        hot_build = hot_keys(build, build_key)
+    hot_build = [k for k in hot_build if k is not None]
+    hot_probe_only = [k for k in hot if k not in set(hot_build)]
     own_salt = salt_col is None
     if own_salt:
         probe = add_row_salt(probe, salts, "_row_salt_j")
         salt_col = "_row_salt_j"
-    is_hot = F.col(probe_key).isNull()
-    if hot:
-        is_hot = is_hot | F.col(probe_key).isin(hot)
-    salted_probe = probe.withColumn("_salt", F.when(is_hot, F.col(salt_col)).otherwise(F.lit(0)))
-    build_hot = F.col(build_key).isin(hot) if hot else F.lit(False)
-    salted_build = build.withColumn(
-        "_bsalt", F.explode(F.when(build_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))))
-    cond = (F.col(probe_key) == F.col(build_key)) & (F.col("_salt") == F.col("_bsalt"))
-    out = salted_probe.join(salted_build, cond, "left").drop("_salt", "_bsalt")
+    every_salt = F.sequence(F.lit(0), F.lit(salts - 1))
+
+    p_key = F.col(probe_key)
+    p_spread = p_key.isNull() | (p_key.isin(hot_probe_only) if hot_probe_only else F.lit(False))
+    p_copied = p_key.isin(hot_build) if hot_build else F.lit(False)
+    salted_probe = probe.withColumn("_salt", F.explode(
+        F.when(p_copied, every_salt)
+        .when(p_spread, F.array(F.col(salt_col)))
+        .otherwise(F.array(F.lit(0)))))
+
+    b_key = F.col(build_key)
+    b_copied = b_key.isin(hot_probe_only) if hot_probe_only else F.lit(False)
+    b_spread = b_key.isin(hot_build) if hot_build else F.lit(False)
+    salted_build = build.withColumn("_bsalt", F.explode(
+        F.when(b_copied, every_salt)
+        .when(b_spread, F.array(F.pmod(F.monotonically_increasing_id(), F.lit(salts)).cast("int")))
+        .otherwise(F.array(F.lit(0)))))
+
+    cond = (p_key == b_key) & (F.col("_salt") == F.col("_bsalt"))
+    out = salted_probe.join(salted_build, cond, "left")
+    if hot_build:
+        copied_unmatched = F.coalesce(p_key.isin(hot_build), F.lit(False)) & F.col("_bsalt").isNull()
+        out = out.where(~copied_unmatched)
+    out = out.drop("_salt", "_bsalt")
     return out.drop(salt_col) if own_salt else out

@@ -40,8 +40,11 @@ def customer_attributes(customers: DataFrame, demographics: DataFrame, locations
     demo = demographics.select(F.col("cid").alias("_demo_cid"), F.col("bdate").alias("_bdate"),
                                F.col("gen").alias("_erp_gen"))
     loc = locations.select(F.col("cid").alias("_loc_cid"), F.col("cntry").alias("_cntry"))
-    joined = left_join(customers, demo, "cst_key", "_demo_cid")
-    joined = left_join(joined, loc, "cst_key", "_loc_cid")
+    # customer numbers are unique per customer, but one ERP id may hold many
+    # rows: hot ERP ids are spread over several tasks (NULL numbers too)
+    salted = add_row_salt(customers, SALTS)
+    joined = salted_left_join(salted, demo, "cst_key", "_demo_cid", hot=[], salt_col="_row_salt")
+    joined = salted_left_join(joined, loc, "cst_key", "_loc_cid", hot=[], salt_col="_row_salt")
     return joined.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
