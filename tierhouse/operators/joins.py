@@ -82,6 +82,13 @@ def add_row_salt(df: DataFrame, salts: int = SALTS, name: str = "_row_salt") ->
     return df.withColumn(name, F.pmod(F.monotonically_increasing_id(), F.lit(salts)).cast("int"))
 
 
+def add_hash_salt(df: DataFrame, columns: list[str], salts: int = SALTS, name: str = "_row_salt") -> DataFrame:
+    """A salt from the row's content (a hash of ``columns``): stable however
+    the rows were shuffled before.  Use it where ``columns`` tell rows apart,
+    e.g. a table with one row per id."""
+    return df.withColumn(name, F.pmod(F.xxhash64(*columns), F.lit(salts)).cast("int"))
+
+
 def salted_left_join(probe: DataFrame, build: DataFrame, probe_key: str, build_key: str,
                      salts: int = SALTS, hot: list | None = None,
                      salt_col: str | None = None, hot_build: list | None = None) -> DataFrame:

@@ -16,6 +16,7 @@ from tierhouse.operators.history import filter_current_version
 from tierhouse.operators.joins import (
     BROADCAST_MAX_ROWS,
     SALTS,
+    add_hash_salt,
     add_row_salt,
     has_at_most,
     hot_keys,
@@ -41,8 +42,10 @@ def customer_attributes(customers: DataFrame, demographics: DataFrame, locations
                                F.col("gen").alias("_erp_gen"))
     loc = locations.select(F.col("cid").alias("_loc_cid"), F.col("cntry").alias("_cntry"))
     # customer numbers are unique per customer, but one ERP id may hold many
-    # rows: hot ERP ids are spread over several tasks (NULL numbers too)
-    salted = add_row_salt(customers, SALTS)
+    # rows: hot ERP ids are spread over several tasks (NULL numbers too).
+    # Customers arrive shuffled (latest-version dedup), so the salt comes
+    # from the customer id, which is unique per row.
+    salted = add_hash_salt(customers, ["cst_id"], SALTS)
     joined = salted_left_join(salted, demo, "cst_key", "_demo_cid", hot=[], salt_col="_row_salt")
     joined = salted_left_join(joined, loc, "cst_key", "_loc_cid", hot=[], salt_col="_row_salt")
     return joined.select(

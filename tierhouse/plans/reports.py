@@ -17,7 +17,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tierhouse.operators.joins import left_join
+from tierhouse.operators.joins import left_join, pin
 from tierhouse.operators.ranking import strictly_ahead_counts
 from tierhouse.params import PINNED, LoadParams
 from tierhouse.plans.model import Model
@@ -126,16 +126,19 @@ def sales_by_product_line(spark: SparkSession, source_dir: str, params: LoadPara
 
 
 def country_share(base: DataFrame) -> DataFrame:
-    per_country = base.groupBy("country").agg(
+    """Per country: sales, orders, average order value and share of all
+    sales.  The per-country rows are pinned and the grand total is summed
+    from them (one small job), so no window gathers rows in one task."""
+    per_country = pin(base.groupBy("country").agg(
         _sum0("sales_amount").alias("sales_amount"),
         F.count_distinct("order_number").alias("orders"),
-    )
-    # One row per country: the total over them is a small window.
-    total = F.sum("sales_amount").over(Window.partitionBy())
+    ))
+    total = per_country.agg(F.sum("sales_amount").alias("t")).collect()[0]["t"]
     return per_country.select(
         "country", "sales_amount", "orders",
         F.when(F.col("orders") > 0, F.col("sales_amount") / F.col("orders")).alias("avg_order_value"),
-        (F.col("sales_amount") / total).alias("share"),
+        (F.col("sales_amount") / F.lit(total).cast("double")).alias("share") if total
+        else F.lit(None).cast("double").alias("share"),
     )
 
 
