@@ -43,14 +43,15 @@ def pin(df: DataFrame) -> DataFrame:
 
 def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE,
              fraction: float = SAMPLE_FRACTION, seed: int = 17) -> list:
-    """Values of ``key`` holding at least ``share`` of a sample of the rows.
-    At most ``1 / share`` values can qualify, so the list is bounded."""
+    """Values of ``key`` holding at least ``share`` of a sample of the rows
+    (and at least ``MIN_SAMPLED`` sampled rows).  At most ``1 / share``
+    values can qualify, so the list is bounded."""
     sample = df.select(F.col(key).alias("k")).where(F.col("k").isNotNull()).sample(
         withReplacement=False, fraction=fraction, seed=seed)
-    counts = sample.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
     total = sample.count()
-    if total == 0:
+    if total < MIN_SAMPLED:
         return []
+    counts = sample.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
     limit = int(1 / share) + 1
     rows = counts.where((F.col("n") >= share * total) & (F.col("n") >= MIN_SAMPLED)).limit(limit).collect()
     return [r["k"] for r in rows]
@@ -82,6 +83,18 @@ def add_row_salt(df: DataFrame, salts: int = SALTS, name: str = "_row_salt") ->
     return df.withColumn(name, F.pmod(F.monotonically_increasing_id(), F.lit(salts)).cast("int"))
 
 
+def skew_aware_left_join(probe: DataFrame, build: DataFrame, probe_key: str, build_key: str,
+                         hot: list | None = None, salt_col: str | None = None,
+                         broadcast_max_rows: int = BROADCAST_MAX_ROWS, salts: int = SALTS) -> DataFrame:
+    """Left join that broadcasts the build side when a bounded count proves
+    it has at most ``broadcast_max_rows`` rows (no shuffle, so no skew), and
+    otherwise joins by a shuffle with hot keys of either side salted."""
+    if has_at_most(build, broadcast_max_rows):
+        out = probe.join(F.broadcast(build), F.col(probe_key) == F.col(build_key), "left")
+        return out
+    return salted_left_join(probe, build, probe_key, build_key, salts=salts, hot=hot, salt_col=salt_col)
+
+
 def add_hash_salt(df: DataFrame, columns: list[str], salts: int = SALTS, name: str = "_row_salt") -> DataFrame:
     """A salt from the row's content (a hash of ``columns``): stable however
     the rows were shuffled before.  Use it where ``columns`` tell rows apart,

@@ -23,6 +23,7 @@ from tierhouse.operators.joins import (
     left_join,
     pin,
     salted_left_join,
+    skew_aware_left_join,
 )
 from tierhouse.operators.numbering import number_rows
 
@@ -46,8 +47,9 @@ def customer_attributes(customers: DataFrame, demographics: DataFrame, locations
     # Customers arrive shuffled (latest-version dedup), so the salt comes
     # from the customer id, which is unique per row.
     salted = add_hash_salt(customers, ["cst_id"], SALTS)
-    joined = salted_left_join(salted, demo, "cst_key", "_demo_cid", hot=[], salt_col="_row_salt")
-    joined = salted_left_join(joined, loc, "cst_key", "_loc_cid", hot=[], salt_col="_row_salt")
+    joined = skew_aware_left_join(salted, demo, "cst_key", "_demo_cid", hot=[], salt_col="_row_salt")
+    joined = skew_aware_left_join(joined, loc, "cst_key", "_loc_cid", hot=[], salt_col="_row_salt")
+    joined = joined.drop("_row_salt")
     return joined.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
