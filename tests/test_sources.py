@@ -68,3 +68,30 @@ def test_recreate_then_failed_load_keeps_tables(spark, scratch_dir):
     again.attach()
     assert spark.table("silver_t.crm_cust_info").count() == 1
     assert BRONZE_SCHEMAS["erp_loc_a101"].fieldNames() == ["cid", "cntry"]
+
+
+def _extract_folder(scratch_dir, sales_line="SO1,P1,7,20240101,20240102,20240103,10,2,5"):
+    # made-up extract files of the six tables, for this test
+    folder = f"{scratch_dir}/files-{uuid.uuid4().hex[:8]}"
+    _write(f"{folder}/source_crm", "cust_info.csv", "h\n7,CX1, Ann ,Lee,S,F,2020-01-01\n")
+    _write(f"{folder}/source_crm", "prd_info.csv", "h\r\n1,AB-CD-P1,Bike,10,R ,2020-01-01 00:00:00,\r\n")
+    _write(f"{folder}/source_crm", "sales_details.csv", f"h\n{sales_line}\n")
+    _write(f"{folder}/source_erp", "LOC_A101.csv", "CID,CNTRY\r\nCX-1,DE\r\n")
+    _write(f"{folder}/source_erp", "CUST_AZ12.csv", "CID,BDATE,GEN\r\nNASCX1,1980-05-05,F\r\n")
+    _write(f"{folder}/source_erp", "PX_CAT_G1V2.csv", "ID,CAT,SUBCAT,MAINTENANCE\r\nAB_CD,Bikes,Road,Yes")
+    return folder
+
+
+def test_bronze_from_files_all_or_nothing(spark, scratch_dir):
+    from tierhouse.plans import loads
+    wh = Warehouse(spark, f"{scratch_dir}/wh-{uuid.uuid4().hex[:8]}",
+                   namespaces={"bronze": f"bf_{uuid.uuid4().hex[:6]}"})
+    counts = {t.table: t.row_count for t in loads.load_bronze_files(wh, _extract_folder(scratch_dir))}
+    assert counts == {t: 1 for t in BRONZE_SCHEMAS}
+    assert [tuple(r) for r in wh.read("bronze", "crm_cust_info").collect()] == [
+        (7, "CX1", " Ann ", "Lee", "S", "F", dt.date(2020, 1, 1))]
+    bad = _extract_folder(scratch_dir, sales_line="SO1,P1,x,20240101,20240102,20240103,10,2,5")
+    with pytest.raises(LoadError) as err:
+        loads.load_bronze_files(wh, bad)
+    assert err.value.table == "crm_sales_details"
+    assert wh.read("bronze", "crm_sales_details").count() == 1

@@ -100,6 +100,32 @@ def _check_bronze_counts(wh: Warehouse, run_id: str, loads: list[TableLoad]) ->
                                f"report expects {expected.get(load.table)}")
 
 
+# Default extract files of the two source systems, relative to a source
+# folder, in load order: customers, products, sales, locations,
+# demographics, categories.
+SOURCE_FILES = {
+    "crm_cust_info": "source_crm/cust_info.csv",
+    "crm_prd_info": "source_crm/prd_info.csv",
+    "crm_sales_details": "source_crm/sales_details.csv",
+    "erp_loc_a101": "source_erp/LOC_A101.csv",
+    "erp_cust_az12": "source_erp/CUST_AZ12.csv",
+    "erp_px_cat_g1v2": "source_erp/PX_CAT_G1V2.csv",
+}
+
+
+def load_bronze_files(wh: Warehouse, source_dir: str,
+                      files: dict[str, str] | None = None) -> list[TableLoad]:
+    """Reload the six bronze tables from CSV extract files under
+    ``source_dir`` (paths relative to it; see ``SOURCE_FILES``).  A missing
+    file, a malformed line or a value that cannot be typed stops the load
+    with a :class:`LoadError` naming the table; nothing is published then."""
+    from tierhouse.sources.csv_files import read_csv_extract
+    files = {**SOURCE_FILES, **(files or {})}
+    root = source_dir.rstrip("/")
+    builders = {t: (lambda t=t: read_csv_extract(wh.spark, f"{root}/{files[t]}", t)) for t in BRONZE_TABLES}
+    return wh.load_layer("bronze", builders)
+
+
 def bronze_file_report(wh: Warehouse) -> DataFrame:
     """The per-file report of the current bronze run."""
     return wh.read("bronze", FILE_REPORT_TABLE)
