@@ -9,7 +9,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tierhouse.operators.history import dedup_latest, next_by_sorted_order, version_end_date
+from tierhouse.operators.history import dedup_latest, next_by_sorted_order, previous_value, version_end_date
 from tierhouse.operators.joins import salted_left_join
 from tierhouse.operators.numbering import number_rows
 from tierhouse.operators.ranking import strictly_ahead_counts
@@ -100,3 +100,11 @@ def test_salted_join_with_hot_build_key(spark):
     # sampled detection finds the hot build key by itself
     auto = salted_left_join(probe, build, "k", "bk", salts=8).select("i", "v")
     assert sorted(map(tuple, auto.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_previous_value_skew_safe_equals_lag(spark):
+    df = _versions(spark)
+    order = [F.col("start").asc_nulls_last(), F.col("id").asc_nulls_last()]
+    skew = previous_value(df, ["k"], order, "start", "prev")
+    plain = previous_value(df, ["k"], order, "start", "prev", skew_safe=False)
+    assert sorted(map(tuple, skew.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)

@@ -67,22 +67,35 @@ def version_end_date(df: DataFrame, keys: Sequence[str], start_col: str, out_col
 
 
 def next_by_sorted_order(df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: str,
-                         out_col: str) -> DataFrame:
-    """``value`` of the next row of the same key group, without a per-group
-    window: all rows are numbered in (keys, order) with the parallel
-    numbering, and row ``i`` is paired with row ``i + 1`` by an equi-join on
-    that unique number (no key can be hot)."""
+                         out_col: str, step: int = 1) -> DataFrame:
+    """``value`` of the row ``step`` places later (``-1``: earlier) in the
+    same key group, without a per-group window: all rows are numbered in
+    (keys, order) with the parallel numbering, and row ``i`` is paired with
+    row ``i + step`` by an equi-join on that unique number (no key can be
+    hot)."""
     from tierhouse.operators.numbering import number_rows
     full_order = [*(F.col(k).asc_nulls_last() for k in keys), *order]
     numbered = number_rows(df, full_order, "_seq")
-    following = numbered.select(
+    other = numbered.select(
         *[F.col(k).alias(f"_nx_{k}") for k in keys],
         F.col(value).alias("_nx_value"),
-        (F.col("_seq") - 1).alias("_nx_seq"),
+        (F.col("_seq") - step).alias("_nx_seq"),
     )
-    joined = numbered.join(following, F.col("_seq") == F.col("_nx_seq"), "left")
+    joined = numbered.join(other, F.col("_seq") == F.col("_nx_seq"), "left")
     same_group = None
     for k in keys:
         cond = F.col(k).eqNullSafe(F.col(f"_nx_{k}"))
         same_group = cond if same_group is None else same_group & cond
     return joined.withColumn(out_col, F.when(same_group, F.col("_nx_value"))).select(*df.columns, out_col)
+
+
+def previous_value(df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: str,
+                   out_col: str, skew_safe: bool = True) -> DataFrame:
+    """``value`` of the previous row of the same key group under ``order``
+    (NULL for the first): a ``lag`` window, or the sorted pairing when a
+    sample finds a hot key."""
+    if skew_safe and len(keys) == 1:
+        from tierhouse.operators.joins import hot_keys
+        if hot_keys(df, keys[0]):
+            return next_by_sorted_order(df, keys, order, value, out_col, step=-1)
+    return df.withColumn(out_col, F.lag(F.col(value)).over(Window.partitionBy(*keys).orderBy(*order)))

@@ -17,6 +17,8 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tierhouse.functions import rules as R
+from tierhouse.operators.history import previous_value
 from tierhouse.operators.joins import left_join, pin
 from tierhouse.operators.ranking import strictly_ahead_counts
 from tierhouse.params import PINNED, LoadParams
@@ -374,6 +376,30 @@ def rfm_scores(spark: SparkSession, source_dir: str, params: LoadParams = PINNED
     return rfm(Model(spark, source_dir, params).silver("crm_sales_details"), params.as_of)
 
 
+# ------------------------------------------------------------ product history
+
+
+def cost_history(products: DataFrame) -> DataFrame:
+    """Every raw product version with the cost of the version before it
+    (versions of a raw key ordered by start, NULL starts last, as the end
+    dates of silver products are derived)."""
+    costed = products.select(
+        "prd_id", "prd_key", "prd_start_dt", "prd_nm", "prd_line", "prd_end_dt",
+        F.col("prd_cost").alias("_raw_cost"), R.default_cost("prd_cost").alias("cost"))
+    order = [F.col("prd_start_dt").asc_nulls_last(), F.col("prd_id").asc_nulls_last(),
+             F.col("prd_nm").asc_nulls_last(), F.col("_raw_cost").asc_nulls_last(),
+             F.col("prd_line").asc_nulls_last(), F.col("prd_end_dt").asc_nulls_last()]
+    with_prev = previous_value(costed, ["prd_key"], order, "cost", "previous_cost")
+    return with_prev.select(
+        "prd_id", "prd_key", F.col("prd_start_dt").cast("date").alias("start_date"), "cost",
+        "previous_cost", (F.col("cost") - F.col("previous_cost")).alias("cost_change"))
+
+
+def product_cost_history(spark: SparkSession, source_dir: str, params: LoadParams = PINNED) -> DataFrame:
+    """Every product version with the previous version's cost and the change."""
+    return cost_history(Model(spark, source_dir, params).bronze("crm_prd_info"))
+
+
 # ------------------------------------------------------------ approximations
 
 
