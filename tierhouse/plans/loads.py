@@ -25,6 +25,8 @@ from tierhouse.sources.tables import read_typed
 from tierhouse.warehouse import TableLoad, Warehouse
 
 GOLD_TABLES = ("dim_customers", "dim_products", "fact_sales")
+# Tables of one layer written at the same time (independent Spark jobs).
+LAYER_PARALLELISM = 3
 QUARANTINE_TABLE = "extract_quarantine"
 FILE_REPORT_TABLE = "extract_files"
 
@@ -79,7 +81,8 @@ def load_bronze_layer(wh: Warehouse, lines: DataFrame, run_id: str | None = None
     builders: dict[str, Callable[[], DataFrame]] = {t: table_rows(t) for t in BRONZE_TABLES}
     builders[QUARANTINE_TABLE] = lambda: extracts.quarantine(staged)
     builders[FILE_REPORT_TABLE] = lambda: report
-    loads = wh.load_layer("bronze", builders, run_id=run_id, check=_check_bronze_counts)
+    loads = wh.load_layer("bronze", builders, run_id=run_id, check=_check_bronze_counts,
+                          parallel=LAYER_PARALLELISM)
     return loads
 
 
@@ -123,7 +126,7 @@ def load_bronze_files(wh: Warehouse, source_dir: str,
     files = {**SOURCE_FILES, **(files or {})}
     root = source_dir.rstrip("/")
     builders = {t: (lambda t=t: read_csv_extract(wh.spark, f"{root}/{files[t]}", t)) for t in BRONZE_TABLES}
-    return wh.load_layer("bronze", builders)
+    return wh.load_layer("bronze", builders, parallel=LAYER_PARALLELISM)
 
 
 def bronze_file_report(wh: Warehouse) -> DataFrame:
@@ -135,12 +138,13 @@ def bronze_file_report(wh: Warehouse) -> DataFrame:
 
 
 def load_silver_layer(wh: Warehouse, bronze: Callable[[str], DataFrame],
-                      params: LoadParams = PINNED, refresh_gold: bool = True) -> list[TableLoad]:
+                      params: LoadParams = PINNED, refresh_gold: bool = True,
+                      parallel: int = LAYER_PARALLELISM) -> list[TableLoad]:
     """Rebuild the six silver tables from ``bronze(table)``.  Each table
     reads only its own bronze table.  When gold has been published, it is
     re-derived from the new silver state so the gold views follow."""
     builders = {t: (lambda t=t: silver.transform(t, bronze(t), params)) for t in BRONZE_TABLES}
-    loads = wh.load_layer("silver", builders)
+    loads = wh.load_layer("silver", builders, parallel=parallel)
     if refresh_gold and wh.current("gold") is not None:
         publish_gold_layer(wh)
     return loads
@@ -149,41 +153,35 @@ def load_silver_layer(wh: Warehouse, bronze: Callable[[str], DataFrame],
 # --------------------------------------------------------------------- gold
 
 
-def build_gold(read_silver: Callable[[str], DataFrame]) -> dict[str, Callable[[], DataFrame]]:
-    """Builders of the three gold tables from one silver state.  The
-    dimensions are numbered once and the fact's keys are looked up in those
-    same numbered rows, so facts and dimensions always agree."""
-    cache: dict[str, DataFrame] = {}
-
-    def dim_customers() -> DataFrame:
-        if "c" not in cache:
-            cache["c"] = gold.dim_customers(read_silver("crm_cust_info"), read_silver("erp_cust_az12"),
-                                            read_silver("erp_loc_a101"))
-        return cache["c"]
-
-    def dim_products() -> DataFrame:
-        if "p" not in cache:
-            cache["p"] = gold.dim_products(read_silver("crm_prd_info"), read_silver("erp_px_cat_g1v2"))
-        return cache["p"]
-
-    def fact_sales() -> DataFrame:
-        return gold.fact_sales(read_silver("crm_sales_details"), dim_products(), dim_customers())
-
-    return {"dim_customers": dim_customers, "dim_products": dim_products, "fact_sales": fact_sales}
-
-
-def publish_gold_layer(wh: Warehouse) -> list[TableLoad]:
+def publish_gold_layer(wh: Warehouse, parallel: int = 2) -> list[TableLoad]:
     """Store the three gold outputs from the current silver state and point
-    the gold views at them."""
+    the gold views at them.  The two dimensions are numbered and written
+    (concurrently), then the fact looks up its keys in those stored rows, so
+    every fact key names a stored dimension row."""
     run = wh.current("silver")
     if run is None:
         raise RuntimeError("silver has not been loaded")
-    run_id = run[0]
+    silver_run = run[0]
 
     def read_silver(table: str) -> DataFrame:
-        return wh.spark.read.parquet(wh.table_path("silver", run_id, table))
-
-    return wh.load_layer("gold", build_gold(read_silver))
+        return wh.spark.read.parquet(wh.table_path("silver", silver_run, table))
+
+    gold_run = new_run_id()
+    dims = wh.write_tables("gold", gold_run, {
+        "dim_customers": lambda: gold.dim_customers(read_silver("crm_cust_info"), read_silver("erp_cust_az12"),
+                                                    read_silver("erp_loc_a101")),
+        "dim_products": lambda: gold.dim_products(read_silver("crm_prd_info"), read_silver("erp_px_cat_g1v2")),
+    }, parallel=parallel)
+
+    def stored(table: str) -> DataFrame:
+        return wh.spark.read.parquet(wh.table_path("gold", gold_run, table))
+
+    fact = wh.write_tables("gold", gold_run, {
+        "fact_sales": lambda: gold.fact_sales(read_silver("crm_sales_details"), stored("dim_products"),
+                                              stored("dim_customers")),
+    })
+    wh.commit("gold", gold_run, list(GOLD_TABLES))
+    return dims + fact
 
 
 # -------------------------------------------------------------- whole runs

@@ -158,20 +158,49 @@ class Warehouse:
         seconds = time.perf_counter() - start
         return TableLoad(layer, table, int(obs.get["rows"]), seconds)
 
+    def write_tables(self, layer: str, run_id: str, builders: Mapping[str, Callable[[], DataFrame]],
+                     parallel: int = 1) -> list[TableLoad]:
+        """Write tables of a run, up to ``parallel`` at a time (independent
+        Spark jobs share the cluster).  If any table fails, a
+        :class:`LoadError` names the first failing table in ``builders``
+        order; the run is then left uncommitted."""
+        def one(table: str) -> TableLoad:
+            return self.write_table(layer, run_id, table, builders[table]())
+
+        tables = list(builders)
+        outcomes: dict[str, TableLoad | BaseException] = {}
+        if parallel <= 1:
+            for table in tables:
+                try:
+                    outcomes[table] = one(table)
+                except PySparkException as exc:
+                    outcomes[table] = exc
+                    break
+        else:
+            from concurrent.futures import ThreadPoolExecutor
+            with ThreadPoolExecutor(max_workers=parallel) as pool:
+                futures = {t: pool.submit(one, t) for t in tables}
+                for table, future in futures.items():
+                    try:
+                        outcomes[table] = future.result()
+                    except PySparkException as exc:
+                        outcomes[table] = exc
+        for table in tables:
+            outcome = outcomes.get(table)
+            if isinstance(outcome, PySparkException):
+                condition = outcome.getCondition() if hasattr(outcome, "getCondition") else None
+                raise LoadError(layer, table, str(outcome).splitlines()[0], condition) from outcome
+        return [outcomes[t] for t in tables]
+
     def load_layer(self, layer: str, builders: Mapping[str, Callable[[], DataFrame]],
                    run_id: str | None = None,
-                   check: Callable[["Warehouse", str, list[TableLoad]], None] | None = None) -> list[TableLoad]:
+                   check: Callable[["Warehouse", str, list[TableLoad]], None] | None = None,
+                   parallel: int = 1) -> list[TableLoad]:
         """Write every table of a layer into a new run and publish it only
-        when all succeeded.  The first failure stops the load with a
+        when all succeeded.  A failure stops the load with a
         :class:`LoadError` naming the table; nothing is published."""
         run_id = run_id or new_run_id()
-        loads = []
-        for table, build in builders.items():
-            try:
-                loads.append(self.write_table(layer, run_id, table, build()))
-            except PySparkException as exc:
-                condition = exc.getCondition() if hasattr(exc, "getCondition") else None
-                raise LoadError(layer, table, str(exc).splitlines()[0], condition) from exc
+        loads = self.write_tables(layer, run_id, builders, parallel)
         if check is not None:
             check(self, run_id, loads)
         self.commit(layer, run_id, list(builders))
