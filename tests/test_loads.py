@@ -47,3 +47,22 @@ def test_gold_views_follow_silver_reload(spark, data_dir, scratch_dir):
     assert spark.table(view).count() == Model(spark, first).dim_products.count()
     loads.load_silver_layer(wh, lambda t: read_typed(spark, second, t))
     assert spark.table(view).count() == Model(spark, second).dim_products.count()
+
+
+def test_reports_over_stored_layers_equal_recomputed(spark, data_dir, scratch_dir):
+    from tierhouse.plans import reports
+    from tierhouse.plans.model import StoredModel
+    wh = _wh(spark, scratch_dir)
+    src = f"{data_dir}/odd"
+    loads.load_silver_layer(wh, lambda t: read_typed(spark, src, t), refresh_gold=False)
+    loads.publish_gold_layer(wh)
+    stored, fresh = StoredModel(wh), Model(spark, src)
+    for report in (reports.by_year_country_category, reports.monthly, reports.by_customer_segment):
+        got = sorted(map(tuple, report(stored.sales_base).collect()), key=repr)
+        want = sorted(map(tuple, report(fresh.sales_base).collect()), key=repr)
+        assert got == want
+    got = sorted(map(tuple, reports.lifetime(stored.sales_with_products, stored.dim_customers)
+                     .drop("customer_key").collect()), key=repr)
+    want = sorted(map(tuple, reports.lifetime(fresh.sales_with_products, fresh.dim_customers)
+                      .drop("customer_key").collect()), key=repr)
+    assert got == want

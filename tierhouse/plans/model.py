@@ -68,3 +68,64 @@ class Model:
         """Silver sales lines paired with every customer dimension row of their
         customer id: the fact before the product lookup."""
         return gold.pair_customers(self.silver("crm_sales_details"), self.customer_attributes)
+
+
+class StoredModel:
+    """Layers read from a warehouse's committed runs: the way reports run in
+    production, where silver and gold are computed once per load and every
+    report reads the stored tables.
+
+    ``sales_base`` joins the stored fact back to the stored dimensions on
+    their surrogate keys (unique per dimension row), broadcasting a
+    dimension behind a bounded count and salting hot keys otherwise."""
+
+    def __init__(self, warehouse):
+        self.wh = warehouse
+        self.spark = warehouse.spark
+
+    def silver(self, table: str) -> DataFrame:
+        return self.wh.read("silver", table)
+
+    @cached_property
+    def dim_customers(self) -> DataFrame:
+        return self.wh.read("gold", "dim_customers")
+
+    @cached_property
+    def dim_products(self) -> DataFrame:
+        return self.wh.read("gold", "dim_products")
+
+    @cached_property
+    def fact_sales(self) -> DataFrame:
+        return self.wh.read("gold", "fact_sales")
+
+    @cached_property
+    def customer_attributes(self) -> DataFrame:
+        return self.dim_customers.drop("customer_key")
+
+    @cached_property
+    def product_attributes(self) -> DataFrame:
+        return self.dim_products.drop("product_key")
+
+    @cached_property
+    def sales_base(self) -> DataFrame:
+        from pyspark.sql import functions as F
+
+        from tierhouse.operators.joins import skew_aware_left_join
+        fact = self.fact_sales
+        prod = self.dim_products.select(*[F.col(c).alias(f"p_{c}") for c in self.dim_products.columns])
+        cust = self.dim_customers.select(*[F.col(c).alias(f"c_{c}") for c in self.dim_customers.columns])
+        joined = skew_aware_left_join(fact, prod, "product_key", "p_product_key")
+        joined = skew_aware_left_join(joined, cust, "customer_key", "c_customer_key")
+        return joined.select(
+            "order_number", "order_date", "shipping_date", "due_date", "sales_amount", "quantity", "price",
+            *[F.col(f"p_{c}").alias(c) for c in gold.PRODUCT_ATTRIBUTES],
+            *[F.col(f"c_{c}").alias(c) for c in gold.CUSTOMER_ATTRIBUTES],
+        )
+
+    @cached_property
+    def sales_with_products(self) -> DataFrame:
+        return gold.pair_products(self.silver("crm_sales_details"), self.product_attributes)
+
+    @cached_property
+    def sales_with_customers(self) -> DataFrame:
+        return gold.pair_customers(self.silver("crm_sales_details"), self.customer_attributes)
