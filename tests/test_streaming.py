@@ -84,3 +84,26 @@ def test_extract_stream_matches_batch_load(spark, data_dir, scratch_dir):
     assert _rows(ingest.read_report()) == _rows(loads.bronze_file_report(wh))
     for t in ("crm_cust_info", "crm_sales_details"):
         assert _rows(ingest.read_table(t)) == _rows(wh.read("bronze", t))
+
+
+def test_fact_stream_salted_path(spark, data_dir, scratch_dir, monkeypatch):
+    """With the broadcast bound at zero rows, the stream takes the salted
+    shuffle path and still gives the fact rows."""
+    from tierhouse.plans import gold
+    monkeypatch.setattr(gold, "DIM_BROADCAST_ROWS", 0)
+    src = f"{data_dir}/odd"
+    run = f"{scratch_dir}/fact-salted-{uuid.uuid4().hex[:8]}"
+    m = Model(spark, src)
+    dims = {}
+    for name, df in (("dim_products", m.dim_products), ("dim_customers", m.dim_customers)):
+        df.write.parquet(f"{run}/{name}")
+        dims[name] = spark.read.parquet(f"{run}/{name}")
+    read_typed(spark, src, "crm_sales_details").write.parquet(f"{run}/landing/a")
+    hot_p, hot_c = sales_stream.hot_keys_of_present_lines(spark, f"{run}/landing/a")
+    lines = sales_stream.read_sales_stream(spark, f"{run}/landing/*")
+    sales_stream.start_fact_stream(lines, dims["dim_products"], dims["dim_customers"], f"{run}/fact",
+                                   f"{run}/ckpt", None, hot_products=hot_p + ["NOT-A-KEY"],
+                                   hot_customers=hot_c).awaitTermination()
+    got = spark.read.parquet(f"{run}/fact")
+    assert _rows(got.drop("product_key", "customer_key")) == _rows(m.fact_sales.drop("product_key", "customer_key"))
+    assert got.count() == m.fact_sales.count()

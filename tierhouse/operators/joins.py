@@ -104,7 +104,8 @@ def add_hash_salt(df: DataFrame, columns: list[str], salts: int = SALTS, name: s
 
 def salted_left_join(probe: DataFrame, build: DataFrame, probe_key: str, build_key: str,
                      salts: int = SALTS, hot: list | None = None,
-                     salt_col: str | None = None, hot_build: list | None = None) -> DataFrame:
+                     salt_col: str | None = None, hot_build: list | None = None,
+                     build_salt: str = "position") -> DataFrame:
     """``probe LEFT JOIN build`` that stays balanced when keys are hot on
     either side.
 
@@ -120,7 +121,9 @@ def salted_left_join(probe: DataFrame, build: DataFrame, probe_key: str, build_k
 
     ``hot`` (probe side) and ``hot_build`` default to samples of each side;
     ``salt_col`` names a probe salt column from :func:`add_row_salt`
-    (default: taken here).  If the build side turns out small, adaptive
+    (default: taken here).  ``build_salt`` is ``"position"`` (a build row's
+    place in its scan partition) or ``"content"`` (a hash of the row, for
+    joins inside a stream, where positions are not available).  If the build side turns out small, adaptive
     execution still broadcasts it; the salt is then one more equality."""
     if hot is None:
         hot = hot_keys(probe, probe_key)
@@ -147,7 +150,9 @@ def salted_left_join(probe: DataFrame, build: DataFrame, probe_key: str, build_k
     b_spread = b_key.isin(hot_build) if hot_build else F.lit(False)
     salted_build = build.withColumn("_bsalt", F.explode(
         F.when(b_copied, every_salt)
-        .when(b_spread, F.array(F.pmod(F.monotonically_increasing_id(), F.lit(salts)).cast("int")))
+        .when(b_spread, F.array(F.pmod(
+            F.xxhash64(*[F.col(c) for c in build.columns]) if build_salt == "content"
+            else F.monotonically_increasing_id(), F.lit(salts)).cast("int")))
         .otherwise(F.array(F.lit(0)))))
 
     cond = (p_key == b_key) & (F.col("_salt") == F.col("_bsalt"))

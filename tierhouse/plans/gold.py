@@ -171,10 +171,15 @@ def pair_customers(sales: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def lookup_keys(sales: DataFrame, dim_prod: DataFrame, dim_cust: DataFrame,
-                salted: bool = True) -> DataFrame:
+                salted: bool = True, hot_products: list | None = None,
+                hot_customers: list | None = None) -> DataFrame:
     """Sales lines with the surrogate keys of every matching dimension row.
-    ``salted=False`` gives plain joins, for streams (a stream cannot be
-    sampled for hot keys; each micro-batch joins the static dimensions)."""
+
+    ``salted=False`` is the form for streams, which cannot be sampled or
+    numbered by position: a stored dimension is broadcast behind a bounded
+    count; past the bound, the hot keys given (sampled by the caller from
+    lines already present) are salted by a hash of each line's content and
+    source file, which a replayed micro-batch computes again the same way."""
     if salted:
         return enrich_sales(sales, dim_prod, dim_cust, ["product_number", "product_key"],
                             ["customer_id", "customer_key"], pinned=True)
@@ -182,13 +187,22 @@ def lookup_keys(sales: DataFrame, dim_prod: DataFrame, dim_cust: DataFrame,
                            F.col("product_key").alias("p_product_key"))
     cust = dim_cust.select(F.col("customer_id").alias("c_customer_id"),
                            F.col("customer_key").alias("c_customer_key"))
-    joined = left_join(sales, prod, "sls_prd_key", "p_product_number", broadcast_max_rows=DIM_BROADCAST_ROWS)
-    return left_join(joined, cust, "sls_cust_id", "c_customer_id", broadcast_max_rows=DIM_BROADCAST_ROWS)
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in sales.columns], F.input_file_name()), F.lit(SALTS)).cast("int")
+    joined = sales.withColumn("_row_salt", salt)
+    for probe_key, build, build_key, hot in (("sls_prd_key", prod, "p_product_number", hot_products),
+                                             ("sls_cust_id", cust, "c_customer_id", hot_customers)):
+        if has_at_most(build, DIM_BROADCAST_ROWS):
+            joined = joined.join(F.broadcast(build), F.col(probe_key) == F.col(build_key), "left")
+        else:
+            joined = salted_left_join(joined, build, probe_key, build_key, hot=hot or [],
+                                      salt_col="_row_salt", build_salt="content")
+    return joined.drop("_row_salt")
 
 
-def fact_sales(sales: DataFrame, dim_prod: DataFrame, dim_cust: DataFrame, salted: bool = True) -> DataFrame:
+def fact_sales(sales: DataFrame, dim_prod: DataFrame, dim_cust: DataFrame, salted: bool = True,
+               hot_products: list | None = None, hot_customers: list | None = None) -> DataFrame:
     """Sales fact at order-line grain with surrogate keys."""
-    joined = lookup_keys(sales, dim_prod, dim_cust, salted)
+    joined = lookup_keys(sales, dim_prod, dim_cust, salted, hot_products, hot_customers)
     return joined.select(
         F.col("sls_ord_num").alias("order_number"),
         F.col("p_product_key").alias("product_key"),

@@ -43,15 +43,30 @@ def read_sales_stream(spark: SparkSession, folder: str, file_glob: str | None =
 
 def start_fact_stream(lines: DataFrame, dim_products: DataFrame, dim_customers: DataFrame,
                       sink: str, checkpoint: str, loaded_at: _dt.datetime | None,
-                      available_now: bool = True) -> StreamingQuery:
+                      available_now: bool = True, hot_products: list | None = None,
+                      hot_customers: list | None = None) -> StreamingQuery:
     """Clean each arriving line as silver does and append its fact rows
-    (keys looked up in the static, pinned dimensions) to a Parquet sink."""
-    facts = gold.fact_sales(silver.silver_sales(lines, loaded_at), dim_products, dim_customers, salted=False)
+    (keys looked up in the static, stored dimensions) to a Parquet sink.
+    ``hot_products`` / ``hot_customers``: keys to salt when a dimension is
+    too large to broadcast (see :func:`hot_keys_of_present_lines`)."""
+    facts = gold.fact_sales(silver.silver_sales(lines, loaded_at), dim_products, dim_customers, salted=False,
+                            hot_products=hot_products, hot_customers=hot_customers)
     writer = facts.writeStream.format("parquet").option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start(sink)
 
 
+def hot_keys_of_present_lines(spark: SparkSession, folder: str, file_glob: str | None = None) -> tuple[list, list]:
+    """Hot product numbers and customer ids in a sample of the sales lines
+    already in ``folder`` (read as a batch): the keys a stream salts."""
+    from tierhouse.operators.joins import hot_keys
+    reader = spark.read.schema(BRONZE_SCHEMAS["crm_sales_details"])
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    present = reader.parquet(folder)
+    return hot_keys(present, "sls_prd_key"), hot_keys(present, "sls_cust_id")
+
+
 def sales_stream_to_fact(spark: SparkSession, source_dir: str, params: LoadParams = PINNED) -> DataFrame:
     """Stream the CRM sales lines into the sales fact; the fact rows after
     the whole table has arrived."""
@@ -63,9 +78,12 @@ def sales_stream_to_fact(spark: SparkSession, source_dir: str, params: LoadParam
     for name, df in (("dim_products", m.dim_products), ("dim_customers", m.dim_customers)):
         df.write.mode("errorifexists").parquet(f"{run}/{name}")
         dims[name] = spark.read.schema(GOLD_SCHEMAS[name]).parquet(f"{run}/{name}")
-    lines = read_sales_stream(spark, source_dir, file_glob="crm_sales_details.parquet")
+    glob = "crm_sales_details.parquet"
+    hot_products, hot_customers = hot_keys_of_present_lines(spark, source_dir, glob)
+    lines = read_sales_stream(spark, source_dir, file_glob=glob)
     query = start_fact_stream(lines, dims["dim_products"], dims["dim_customers"], f"{run}/fact",
-                              f"{run}/_checkpoint", params.loaded_at)
+                              f"{run}/_checkpoint", params.loaded_at,
+                              hot_products=hot_products, hot_customers=hot_customers)
     query.awaitTermination()
     return spark.read.schema(GOLD_SCHEMAS["fact_sales"]).parquet(f"{run}/fact")
 
