@@ -109,7 +109,7 @@ def brute_force(rows):
     return quarantine, data_lines, delivery_bad, typed
 
 
-@pytest.fixture(scope="module", params=["sf0.001", "sf0.01"])
+@pytest.fixture(scope="module", params=["sf0.001", "sf0.01", "odd"])
 def source_dir(request, data_dir):
     return f"{data_dir}/{request.param}"
 
