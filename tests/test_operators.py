@@ -108,3 +108,20 @@ def test_previous_value_skew_safe_equals_lag(spark):
     skew = previous_value(df, ["k"], order, "start", "prev")
     plain = previous_value(df, ["k"], order, "start", "prev", skew_safe=False)
     assert sorted(map(tuple, skew.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
+
+
+def test_numbering_with_a_hot_group_of_copies(spark):
+    from tierhouse.operators.numbering import has_hot_copies, number_rows_with_copies
+    rows = [(7, "same")] * 3000 + [(i, f"r{i % 50}") for i in range(2000)] + [(None, None)] * 3
+    df = spark.createDataFrame(rows, "a long, b string")
+    assert has_hot_copies(df)
+    order = [F.col("a").asc_nulls_last(), F.col("b").asc_nulls_last()]
+    out = number_rows_with_copies(df, order, "n", chunk=700).collect()
+    assert sorted(r["n"] for r in out) == list(range(1, len(rows) + 1))
+    assert sorted(((r["a"], r["b"]) for r in out), key=repr) == sorted(rows, key=repr)
+    ranked = sorted(out, key=lambda r: r["n"])
+    keys = [(r["a"] is None, r["a"] or 0, r["b"] or "") for r in ranked]
+    assert keys == sorted(keys)
+    # the dispatching numbering takes this path by itself and agrees
+    auto = number_rows(df, order, "n").collect()
+    assert sorted(map(tuple, auto), key=repr) == sorted(map(tuple, out), key=repr)
