@@ -9,7 +9,6 @@ from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from tierhouse.schemas import BRONZE_SCHEMAS, BRONZE_TABLES
 from tierhouse.sources import extracts
