@@ -31,12 +31,18 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str, check_copies:
     """Append ``name``: 1..N following ``order`` (give a total order for a
     repeatable numbering).  Keeps ``df``'s columns and adds ``name`` last.
 
-    Range partitioning cannot split identical rows, so when a sample shows
-    a group of copies holding a large share of the rows,
-    :func:`number_rows_with_copies` is used instead."""
-    if check_copies and has_hot_copies(df):
-        return number_rows_with_copies(df, order, name)
-    return number_sorted_rows(df, order, name)
+    The input is pinned first, so its plan runs once however many passes
+    follow (a sample, the range bounds, the sort).  Range partitioning cannot
+    split identical rows, so when a sample shows a group of copies holding a
+    large share of the rows, :func:`number_rows_with_copies` is used
+    instead."""
+    if not check_copies:
+        return number_sorted_rows(df, order, name)
+    checkpoint_root(df.sparkSession)
+    base = df.checkpoint(eager=True)
+    if has_hot_copies(base):
+        return number_rows_with_copies(base, order, name)
+    return number_sorted_rows(base, order, name)
 
 
 def has_hot_copies(df: DataFrame) -> bool:
