@@ -178,3 +178,17 @@ def test_field_rules_on_made_up_lines(spark):
     assert [tuple(r) for r in typed] == [("SO1", "P1", 7, 20240101, 20240102, 20240103, 5, 1, 5)]
     kept = extracts.typed_rows(extracts.parse_lines(df), "erp_loc_a101").collect()
     assert ("CX-5", "x" * 50) in [tuple(r) for r in kept]
+
+
+def test_timestamps_keep_wall_clock_in_any_time_zone(spark):
+    # made-up product line with a start inside a daylight-saving gap
+    df = spark.createDataFrame(
+        [("d1/source_crm/prd_info.csv", 2, "1,AB-CD-1,n,1,M ,2020-03-08 02:30:00,\r")],
+        "file_name string, line_no bigint, line string")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        rows = extracts.typed_rows(extracts.parse_lines(df), "crm_prd_info").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert rows[0]["prd_start_dt"] == dt.datetime(2020, 3, 8, 2, 30)

@@ -181,5 +181,7 @@ def conform(df: DataFrame, schema: T.StructType, table: str = "table") -> DataFr
 def audit_stamp(df: DataFrame, loaded_at: _dt.datetime | None = None) -> DataFrame:
     """Stamp each row with ``dwh_create_date``: ``loaded_at`` when given, else
     the local time the query starts (one value per query)."""
-    stamp = F.lit(loaded_at).cast(T.TimestampNTZType()) if loaded_at is not None else F.localtimestamp()
+    # from text, so the wall-clock value does not depend on any time zone
+    stamp = (F.lit(loaded_at.isoformat(sep=" ")).cast(T.TimestampNTZType())
+             if loaded_at is not None else F.localtimestamp())
     return df.withColumn(AUDIT_COLUMN, stamp)
