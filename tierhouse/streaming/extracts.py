@@ -21,6 +21,16 @@ from tierhouse.plans.incremental import BatchLedger
 from tierhouse.schemas import BRONZE_SCHEMAS, BRONZE_TABLES
 from tierhouse.session import warehouse_root
 from tierhouse.sources import extracts
+from tierhouse.warehouse import path_exists
+
+# Hash buckets of staged lines, by delivery.
+STAGE_BUCKETS = 64
+_BUCKET = "_dbucket"
+
+
+def _delivery_bucket(delivery):
+    return F.pmod(F.xxhash64(delivery), F.lit(STAGE_BUCKETS)).cast("int")
+
 
 LINE_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
@@ -75,7 +85,10 @@ class ExtractIngest:
         bid = f"{epoch_id:012d}"
         if bid not in self.staged_lines.applied():
             folder = self.staged_lines.new_folder(bid)
-            extracts.parse_lines(batch).write.mode("errorifexists").parquet(folder)
+            # in hash buckets of the delivery, so handling a delivery reads
+            # only its bucket's lines, not every line staged so far
+            parsed = extracts.parse_lines(batch).withColumn(_BUCKET, _delivery_bucket(F.col("delivery")))
+            parsed.write.mode("errorifexists").partitionBy(_BUCKET).parquet(folder)
             self.staged_lines.commit(bid, folder, "append")
         if bid not in self.staged_files.applied():
             folder = self.staged_files.new_folder(bid)
@@ -93,7 +106,7 @@ class ExtractIngest:
         ready = [r["delivery"] for r in complete.collect() if r["delivery"] not in done]
         if not ready:
             return
-        lines = self.staged_lines.read(_PARSED_SCHEMA).where(F.col("delivery").isin(ready))
+        lines = self._staged_lines_of(ready)
         status = {r["delivery"]: r["accepted"] for r in extracts.delivery_status(lines).collect()}
         for delivery in ready:
             accepted = status.get(delivery, True)
@@ -115,6 +128,16 @@ class ExtractIngest:
             report.write.mode("errorifexists").parquet(folder)
             self.report.commit(delivery, folder, "append")
 
+    def _staged_lines_of(self, deliveries: list[str]) -> DataFrame:
+        """Staged lines of ``deliveries``, read from their buckets only."""
+        wanted = self.spark.createDataFrame([(d,) for d in deliveries], "d string")
+        buckets = sorted({r["b"] for r in wanted.select(_delivery_bucket(F.col("d")).alias("b")).collect()})
+        paths = [f"{folder}/{_BUCKET}={b}" for folder in self.staged_lines.folders() for b in buckets
+                 if path_exists(self.spark, f"{folder}/{_BUCKET}={b}")]
+        if not paths:
+            return self.spark.createDataFrame([], _PARSED_SCHEMA)
+        return self.spark.read.schema(_PARSED_SCHEMA).parquet(*paths).where(F.col("delivery").isin(deliveries))
+
     def read_report(self) -> DataFrame:
         return self.report.read(REPORT_SCHEMA)
 
