@@ -31,6 +31,7 @@ from tierhouse.session import new_run_id, warehouse_root
 LAYERS = ("bronze", "silver", "gold")
 
 _COMMIT_SCHEMA = T.StructType([
+    T.StructField("seq", T.LongType()),
     T.StructField("run_id", T.StringType()),
     T.StructField("tables", T.ArrayType(T.StringType())),
     T.StructField("committed_at", T.TimestampNTZType()),
@@ -112,15 +113,19 @@ class Warehouse:
         if not path_exists(self.spark, self._commits_path(layer)):
             return None
         log = self.spark.read.schema(_COMMIT_SCHEMA).json(self._commits_path(layer))
-        latest = log.agg(F.max_by(F.struct("run_id", "tables"), F.struct("committed_at", "run_id")).alias("c"))
+        latest = log.agg(F.max_by(F.struct("run_id", "tables"), F.struct("seq", "committed_at")).alias("c"))
         row = latest.collect()[0]["c"]
         return None if row is None else (row["run_id"], list(row["tables"]))
 
     def commit(self, layer: str, run_id: str, tables: list[str]) -> None:
-        """Publish a fully written run: one small append to the commit log,
-        then the catalog views."""
+        """Publish a fully written run: one small append to the commit log
+        (numbered after the entries before it; one writer per layer), then
+        the catalog views."""
+        seq = 0
+        if path_exists(self.spark, self._commits_path(layer)):
+            seq = self.spark.read.schema(_COMMIT_SCHEMA).json(self._commits_path(layer)).count()
         record = self.spark.createDataFrame(
-            [(run_id, tables, _dt.datetime.now())], _COMMIT_SCHEMA)
+            [(seq, run_id, tables, _dt.datetime.now())], _COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").json(self._commits_path(layer))
         self._point_views(layer, run_id, tables)
 
