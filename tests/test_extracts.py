@@ -192,3 +192,20 @@ def test_timestamps_keep_wall_clock_in_any_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert rows[0]["prd_start_dt"] == dt.datetime(2020, 3, 8, 2, 30)
+
+
+def test_delivery_summary_matches_line_parser(spark, source_dir):
+    quarantine, data_lines, bad, _ = brute_force(_rows(source_dir))
+    got = {r["delivery"]: r for r in
+           extracts.delivery_summary(spark.read.parquet(f"{source_dir}/extract_lines.parquet")).collect()}
+    files = {}
+    for f in data_lines:
+        files.setdefault(f.split("/", 1)[0], set()).add(f)
+    for delivery, row in got.items():
+        failing = [reason for (f, _), (_, reason) in quarantine.items() if f.split("/", 1)[0] == delivery]
+        assert row["failing_lines"] == len(failing)
+        assert row["accepted"] == (not bad[delivery])
+        assert row["data_lines"] == sum(n for f, n in data_lines.items() if f.split("/", 1)[0] == delivery)
+        for reason in extracts.REASONS:
+            assert row[reason] == failing.count(reason)
+    assert set(got) == {d for d in bad}

@@ -243,6 +243,12 @@ def extract_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.read("bronze", QUARANTINE_TABLE)
 
 
+def delivery_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per delivery of extracts: files, data lines, failing lines per reason
+    and whether the delivery loads."""
+    return extracts.delivery_summary(_lines(spark, source_dir))
+
+
 def load_silver(spark: SparkSession, source_dir: str, params: LoadParams = PINNED) -> DataFrame:
     """Rebuild silver from the typed raw tables; rows written per table."""
     wh = Warehouse(spark)
