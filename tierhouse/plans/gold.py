@@ -29,11 +29,12 @@ from tierhouse.operators.numbering import number_rows
 
 CUSTOMER_ATTRIBUTES = ["customer_id", "customer_number", "first_name", "last_name", "country",
                        "marital_status", "gender", "birthdate", "create_date"]
-CATEGORY_BROADCAST_ROWS = 1_000_000
-# Largest pinned dimension broadcast to a stream's micro-batches.
-DIM_BROADCAST_ROWS = 5_000_000
 PRODUCT_ATTRIBUTES = ["product_id", "product_number", "product_name", "category_id", "category",
                       "subcategory", "maintenance", "cost", "product_line", "start_date"]
+# Largest category list broadcast to every task (checked by a bounded count).
+CATEGORY_BROADCAST_ROWS = 1_000_000
+# Largest stored dimension broadcast to a stream's micro-batches.
+DIM_BROADCAST_ROWS = 5_000_000
 
 
 def customer_attributes(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
