@@ -66,3 +66,14 @@ def test_reports_over_stored_layers_equal_recomputed(spark, data_dir, scratch_di
     want = sorted(map(tuple, reports.lifetime(fresh.sales_with_products, fresh.dim_customers)
                       .drop("customer_key").collect()), key=repr)
     assert got == want
+
+
+def test_load_report_counts_and_seconds(spark, data_dir, scratch_dir):
+    wh = _wh(spark, scratch_dir)
+    lines = spark.read.parquet(f"{data_dir}/sf0.001/extract_lines.parquet")
+    result = loads.refresh_warehouse(wh, lines)
+    timed = [t for t in result.loads if t.layer in ("bronze", "silver")]
+    assert len(timed) == 12
+    for t in timed:
+        assert t.seconds >= 0
+        assert t.row_count == wh.read(t.layer, t.table).count()
