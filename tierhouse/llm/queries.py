@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierhouse.llm import multiset_hash, simhash, token_files
+from tierhouse.llm import multiset_hash, repeated_spans, simhash, token_files, toxicity, warc
 from tierhouse.llm.texts import read_table, scratch_path
 
 
@@ -26,3 +26,28 @@ def simhash_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and near-duplicate group."""
     return simhash.near_duplicate_groups(read_table(spark, source_dir, "documents")).select(
         "doc_id", simhash.fingerprint_hex().alias("fingerprint"), "component_id")
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document without passages that occur again."""
+    return repeated_spans.without_repeated_passages(
+        read_table(spark, source_dir, "documents"), keep_text=False)
+
+
+def web_archive(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every page, as read back from web archives written for it."""
+    path = scratch_path(spark, "archives")
+    index = warc.write_archives(read_table(spark, source_dir, "pages"), path)
+    return warc.read_records(index, path, payload=False).drop("url")
+
+
+def learned_lexicon(spark: SparkSession, source_dir: str) -> toxicity.Lexicon:
+    """A lexicon from the labelled documents that aren't held out."""
+    labels = read_table(spark, source_dir, "labels").filter(~toxicity.held_out())
+    return toxicity.learn(read_table(spark, source_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's toxicity."""
+    return toxicity.score_documents(read_table(spark, source_dir, "documents"),
+                                    learned_lexicon(spark, source_dir))
