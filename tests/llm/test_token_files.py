@@ -21,11 +21,15 @@ def contents():
     return tf.vocabulary()
 
 
-def test_pieces_give_the_same_ids(contents):
+@pytest.mark.parametrize("known, part", [(600_000, 1 << 20), (5, 40)])
+def test_pieces_give_the_same_ids(contents, monkeypatch, known, part):
+    monkeypatch.setattr(tf, "_KNOWN_PIECES", known)
+    monkeypatch.setattr(tf, "_PART_CHARS", part)
     plain, encoder = Tokenizer.from_str(contents), tf.Encoder(contents)
-    for text in [*ODD_TEXTS, " ".join(words(300, 1)), "\n".join(words(50, 2))]:
+    punctuated = "One, two. three?! (four) five) it's. né| x**** 7, ж. 漢, a.b c,, \u0250. é,\n\nB. "
+    for text in [*ODD_TEXTS, " ".join(words(300, 1)), "\n".join(words(50, 2)), punctuated * 3]:
         ids = plain.encode(text, add_special_tokens=False).ids
-        assert np.frombuffer(encoder.encode(text), dtype="<u4").tolist() == ids, repr(text)
+        assert np.frombuffer(encoder.encode([text])[0], dtype="<u4").tolist() == ids, repr(text)
 
 
 def test_round_trip(spark, scratch_dir, contents):

@@ -9,9 +9,11 @@ order over all files.
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,9 +24,10 @@ from pyspark.sql import functions as F
 END_ID = 2
 ROW_GROUP_BYTES = 16 << 20
 PAGE_ROWS = 2_000
-_CACHED_PIECES = 400_000
+_KNOWN_PIECES = 1_000_000
+_PART_CHARS = 1 << 20
+_PUNCTUATION = ".,;:!?|*$%&#()"
 _GAP = re.compile(r"(?<=\S) (?=\S)")
-_UNEVEN = re.compile(r"\s | \s|\A | \Z")
 
 
 def vocabulary(path: str | None = None) -> str:
@@ -40,7 +43,8 @@ class Encoder:
 
     Such a tokenizer never merges across a single space between two visible
     characters, so a text's ids are those of its pieces, cut there, in a row.
-    Texts that name an added token go through the tokenizer whole.
+    Texts that name an added token go through the tokenizer whole.  The pieces
+    met first stay remembered, up to a fixed number.
     """
 
     def __init__(self, contents: str) -> None:
@@ -49,36 +53,89 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(contents)
         added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.added = re.compile("|".join(map(re.escape, added))) if added else None
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}  # by piece, with the space before it
+        self.tails: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
-
-    def encode(self, text: str) -> bytes:
-        """The text's ids as little-endian unsigned 32-bit integers."""
-        if not text:
-            return b""
-        if self.added and self.added.search(text):
-            return self._ids([text])[0]
-        pieces = _GAP.split(text) if _UNEVEN.search(text) else text.split(" ")
-        pieces[1:] = [" " + p for p in pieces[1:]]
-        known = self.known
-        try:
-            return b"".join([known[p] for p in pieces])
-        except KeyError:
-            if len(known) > _CACHED_PIECES:
-                known.clear()
-            fresh = [p for p in dict.fromkeys(pieces) if p not in known]
-            known.update(zip(fresh, self._ids(fresh), strict=True))
-            return b"".join([known[p] for p in pieces])
+        return [array("I", e.ids).tobytes() for e in found]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit integers."""
+        out = []
+        for text in texts:
+            if self.added and self.added.search(text):
+                out += self._ids([text])
+            else:
+                out.append(b"".join(self._encode_part(p) for p in _parts(text)))
+        return out
+
+    def _encode_part(self, text: str) -> bytes:
+        first, *pieces = text.split(" ")
+        ids = list(map(self.known.get, pieces))
+        missing = [i for i, known in enumerate(ids) if known is None] if None in ids else []
+        last: list[str] = []
+        if _uneven(first) or any(_uneven(pieces[i]) for i in missing):
+            # white space beside a space stays with it, and is not remembered
+            first, *pieces = _GAP.split(text)
+            last = [" " + piece for piece in pieces[-1:]]
+            pieces = pieces[:-1]
+            ids = list(map(self.known.get, pieces))
+            missing = [i for i, known in enumerate(ids) if known is None]
+        if missing:
+            found = self._learn({pieces[i] for i in missing})
+            for i in missing:
+                ids[i] = found[pieces[i]]
+        return b"".join([*self._ids([first]), *ids, *self._ids(last)])
+
+    def _learn(self, pieces: set[str]) -> dict[str, bytes]:
+        """Ids of pieces that follow a space.  Punctuation after a Latin letter
+        is encoded apart, so that each word is encoded once for all of it."""
+        parts = []
+        for piece in pieces:
+            word = piece.rstrip(_PUNCTUATION)
+            whole = not word or not ("A" <= word[-1] < "\u0250" and word[-1].isalpha())
+            parts.append((piece, piece, "") if whole else (piece, word, piece[len(word):]))
+        known, tails = self.known, self.tails
+        fresh = list({word for _, word, _ in parts if word not in known})
+        own = dict(zip(fresh, self._ids([" " + w for w in fresh]), strict=True))
+        new = list({tail for _, _, tail in parts if tail not in tails})
+        tails.update(zip(new, self._ids(new), strict=True))
+        found = {piece: (own.get(word) or known[word]) + tails[tail]
+                 for piece, word, tail in parts}
+        if len(known) < _KNOWN_PIECES:
+            known.update(own)
+            known.update(found)
+        if len(tails) > _KNOWN_PIECES:
+            tails.clear()
+        return found
+
+
+def _uneven(piece: str) -> bool:
+    return not piece or piece[0].isspace() or piece[-1].isspace()
+
+
+def _parts(text: str) -> Iterator[str]:
+    """A long text in parts of about a million characters, cut between words."""
+    start = 0
+    while len(text) - start > _PART_CHARS and (gap := _GAP.search(text, start + _PART_CHARS)):
+        yield text[start:gap.start()]
+        start = gap.start()
+    if start < len(text):
+        yield text[start:]
+
+
+@functools.cache
+def _encoder(contents: str) -> Encoder:
+    """One encoder for all tasks of a Python process."""
+    return Encoder(contents)
 
 
 _SCHEMA = "doc_id long, first long, n_tokens long, tokens array<int>"
 
 
 def write_token_files(docs: DataFrame, path: str, contents: str, end_id: int = END_ID,
-                      rows_per_file: int = 100_000) -> None:
+                      rows_per_file: int = 10_000) -> None:
     """Writes ``doc_id``, ``first`` (ids before the document in its file),
     ``n_tokens`` and ``tokens`` to ``path``, which must not exist yet.
 
@@ -88,13 +145,14 @@ def write_token_files(docs: DataFrame, path: str, contents: str, end_id: int = E
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(contents)
+        encoder = _encoder(contents)
         end = np.array([end_id], dtype="<u4").tobytes()
         before = 0
         for batch in batches:
             for at in range(0, batch.num_rows, 1_000):
                 part = batch.slice(at, 1_000)
-                ids = [encoder.encode(t or "") + end for t in part.column(1).to_pylist()]
+                texts = [t or "" for t in part.column(1).to_pylist()]
+                ids = [i + end for i in encoder.encode(texts)]
                 sizes = np.array([len(i) // 4 for i in ids], dtype=np.int64)
                 ends = np.cumsum(sizes)
                 tokens = pa.ListArray.from_arrays(
