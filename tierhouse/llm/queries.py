@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierhouse.llm import multiset_hash, repeated_spans, simhash, token_files, toxicity, warc
+from tierhouse.llm import (
+    decontaminate,
+    html_text,
+    line_chunks,
+    mixture,
+    multiset_hash,
+    repeated_spans,
+    simhash,
+    token_files,
+    toxicity,
+    warc,
+)
 from tierhouse.llm.texts import read_table, scratch_path
 
 
@@ -51,3 +62,26 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's toxicity."""
     return toxicity.score_documents(read_table(spark, source_dir, "documents"),
                                     learned_lexicon(spark, source_dir))
+
+
+def benchmark_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document that holds a passage of a benchmark item."""
+    return decontaminate.overlaps(read_table(spark, source_dir, "documents"),
+                                  read_table(spark, source_dir, "benchmark")).drop("row_key")
+
+
+def source_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often every document is taken to reach the sources' weights."""
+    mixed = mixture.mix(read_table(spark, source_dir, "documents"))
+    return mixed.select("doc_id", F.col("_domain").alias("domain"), "lang", "source",
+                        F.col("_tokens").alias("n_tokens"), F.col("_epochs").alias("epochs"))
+
+
+def repeated_line_chunks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document without blocks of lines that stand elsewhere before."""
+    return line_chunks.without_repeated_chunks(read_table(spark, source_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every page's main text."""
+    return html_text.main_texts(read_table(spark, source_dir, "pages"))

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierhouse.session import checkpoint_root
@@ -40,6 +40,12 @@ def with_row_key(df: DataFrame, name: str) -> DataFrame:
     return df.withColumn(name, F.monotonically_increasing_id())
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once per row, also where ``use``
+    names it inside a function over array elements."""
+    return F.transform(F.array(value), use)[0]
+
+
 def byte_values(column: pa.Array) -> list[bytes]:
     """The column's strings as UTF-8; NULL is the empty text."""
     return [v or b"" for v in column.cast(pa.binary()).to_pylist()]
