@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tierhouse.schemas import BRONZE_SCHEMAS, BRONZE_TABLES
 from tierhouse.sources import extracts
@@ -209,3 +210,23 @@ def test_delivery_summary_matches_line_parser(spark, source_dir):
         for reason in extracts.REASONS:
             assert row[reason] == failing.count(reason)
     assert set(got) == {d for d in bad}
+
+
+def test_quotes_are_read_from_left_to_right(spark):
+    # made-up lines: an open quote, quotes inside a field, and very many quotes
+    cases = {'a,b,c,"d': 4, 'a,"b,c': 2, 'a"x,y"b,c': 2, ",": 2, '"a""b",': 2, '"",""': 2,
+             "x," + '"",' * 100_000: 100_002, "": 1}
+    df = spark.createDataFrame([(k,) for k in cases], "line string")
+    got = df.select("line", F.size(extracts.split_fields(F.col("line"))).alias("n")).collect()
+    assert {r.line: r.n for r in got} == cases
+
+
+def test_only_one_final_carriage_return_is_dropped(spark):
+    # made-up lines that end in two carriage returns
+    lines = [("d1/source_erp/CUST_AZ12.csv", 2, "NAS1,2023-02-01,F\r"),
+             ("d1/source_crm/sales_details.csv", 2, "SO1,P1,7,20240101,20240102,20240103,5,1,5\r\r"),
+             ("d1/source_crm/prd_info.csv", 2, "1,AB-CD-1,n,1,M,2020-01-01 10:00:00,2020-01-01 10:00:00\r\r"),
+             ("d1/notes.txt", 2, "")]
+    df = spark.createDataFrame(lines, "file_name string, line_no bigint, line string")
+    got = {r.table_name: r.reason for r in extracts.parse_lines(df).collect()}
+    assert got == {"erp_cust_az12": None, "crm_sales_details": "integer", "crm_prd_info": "timestamp"}

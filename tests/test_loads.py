@@ -4,6 +4,7 @@ later silver reload without being published again."""
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from tierhouse.plans import loads
 from tierhouse.plans.model import Model
@@ -77,3 +78,28 @@ def test_load_report_counts_and_seconds(spark, data_dir, scratch_dir):
     for t in timed:
         assert t.seconds >= 0
         assert t.row_count == wh.read(t.layer, t.table).count()
+
+
+def test_loading_one_table_keeps_the_others(spark, data_dir, scratch_dir):
+    wh = _wh(spark, scratch_dir)
+    first, second = f"{data_dir}/sf0.001", f"{data_dir}/odd"
+    wh.load_layer("bronze", {t: (lambda t=t: read_typed(spark, first, t)) for t in BRONZE_TABLES})
+    wh.load_layer("bronze", {"erp_loc_a101": lambda: read_typed(spark, second, "erp_loc_a101")})
+    for t in BRONZE_TABLES:
+        source = second if t == "erp_loc_a101" else first
+        assert wh.read("bronze", t).count() == read_typed(spark, source, t).count()
+
+
+def test_loads_at_once_keep_apart(spark, data_dir, scratch_dir):
+    """Several loads of one layer all succeed, and each reads its own rows."""
+    wh = _wh(spark, scratch_dir)
+    small = read_typed(spark, f"{data_dir}/sf0.001", "erp_px_cat_g1v2").select("id")
+
+    def load(n: int) -> int:
+        run_id = f"run-{n}"
+        wh.load_layer("silver", {"t": lambda: small.limit(n)}, run_id=run_id)
+        return wh.read_run("silver", run_id, "t").count()
+
+    with ThreadPoolExecutor(4) as pool:
+        assert list(pool.map(load, range(1, 9))) == list(range(1, 9))
+    assert wh.current("silver")["t"].startswith("run-")

@@ -107,3 +107,14 @@ def test_fact_stream_salted_path(spark, data_dir, scratch_dir, monkeypatch):
     got = spark.read.parquet(f"{run}/fact")
     assert _rows(got.drop("product_key", "customer_key")) == _rows(m.fact_sales.drop("product_key", "customer_key"))
     assert got.count() == m.fact_sales.count()
+
+
+def test_tables_may_be_files_or_folders(spark, data_dir, scratch_dir):
+    run = f"{scratch_dir}/folders-{uuid.uuid4().hex[:8]}"
+    src = f"{data_dir}/sf0.001"
+    for table in ("crm_sales_details", "extract_lines"):
+        spark.read.parquet(f"{src}/{table}.parquet").repartition(3).write.parquet(f"{run}/{table}.parquet")
+    daily = sales_stream.streaming_daily_revenue
+    assert _rows(daily(spark, run)) == _rows(daily(spark, src)) != []
+    ingest = extract_stream.extract_stream_ingest
+    assert _rows(ingest(spark, run)) == _rows(ingest(spark, src)) != []

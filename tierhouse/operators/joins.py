@@ -27,9 +27,9 @@ MIN_SAMPLED = 20
 
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most
-    ``max_rows + 1`` of them."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows.  Each task sends only
+    its count."""
+    return df.count() <= max_rows
 
 
 def pin(df: DataFrame) -> DataFrame:

@@ -128,6 +128,13 @@ def load_bronze_files(wh: Warehouse, source_dir: str,
     return wh.load_layer("bronze", builders, parallel=LAYER_PARALLELISM)
 
 
+def _loaded_bronze(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    """Load the extracts into bronze; what this load wrote to ``table``."""
+    wh, run_id = Warehouse(spark), new_run_id()
+    load_bronze_layer(wh, _lines(spark, source_dir), run_id)
+    return wh.read_run("bronze", run_id, table)
+
+
 def bronze_file_report(wh: Warehouse) -> DataFrame:
     """The per-file report of the current bronze run."""
     return wh.read("bronze", FILE_REPORT_TABLE)
@@ -138,13 +145,13 @@ def bronze_file_report(wh: Warehouse) -> DataFrame:
 
 def load_silver_layer(wh: Warehouse, bronze: Callable[[str], DataFrame],
                       params: LoadParams = PINNED, refresh_gold: bool = True,
-                      parallel: int = LAYER_PARALLELISM) -> list[TableLoad]:
+                      parallel: int = LAYER_PARALLELISM, run_id: str | None = None) -> list[TableLoad]:
     """Rebuild the six silver tables from ``bronze(table)``.  Each table
     reads only its own bronze table.  When gold has been published, it is
     re-derived from the new silver state so the gold views follow."""
     builders = {t: (lambda t=t: silver.transform(t, bronze(t), params)) for t in BRONZE_TABLES}
-    loads = wh.load_layer("silver", builders, parallel=parallel)
-    if refresh_gold and wh.current("gold") is not None:
+    loads = wh.load_layer("silver", builders, run_id=run_id, parallel=parallel)
+    if refresh_gold and wh.current("gold"):
         publish_gold_layer(wh)
     return loads
 
@@ -152,18 +159,18 @@ def load_silver_layer(wh: Warehouse, bronze: Callable[[str], DataFrame],
 # --------------------------------------------------------------------- gold
 
 
-def publish_gold_layer(wh: Warehouse, parallel: int = 2) -> list[TableLoad]:
-    """Store the three gold outputs from the current silver state and point
+def publish_gold_layer(wh: Warehouse, parallel: int = 2, silver_run: str | None = None) -> list[TableLoad]:
+    """Store the three gold outputs from the current silver tables (or those
+    of ``silver_run``) and point
     the gold views at them.  The two dimensions are numbered and written
     (concurrently), then the fact looks up its keys in those stored rows, so
     every fact key names a stored dimension row."""
-    run = wh.current("silver")
-    if run is None:
+    runs = dict.fromkeys(BRONZE_TABLES, silver_run) if silver_run else wh.current("silver")
+    if not set(BRONZE_TABLES) <= set(runs):
         raise RuntimeError("silver has not been loaded")
-    silver_run = run[0]
 
     def read_silver(table: str) -> DataFrame:
-        return wh.spark.read.parquet(wh.table_path("silver", silver_run, table))
+        return wh.read_run("silver", runs[table], table)
 
     gold_run = new_run_id()
     dims = wh.write_tables("gold", gold_run, {
@@ -191,10 +198,12 @@ def refresh_warehouse(wh: Warehouse, lines: DataFrame, params: LoadParams = PINN
     layer starts only after the one before succeeded."""
     wh.create_namespaces()
     result = RefreshResult()
-    bronze_loads = load_bronze_layer(wh, lines)
+    run_id = new_run_id()
+    bronze_loads = load_bronze_layer(wh, lines, run_id)
     result.loads += [t for t in bronze_loads if t.table in BRONZE_TABLES]
-    result.loads += load_silver_layer(wh, lambda t: wh.read("bronze", t), params, refresh_gold=False)
-    result.loads += publish_gold_layer(wh)
+    result.loads += load_silver_layer(wh, lambda t: wh.read_run("bronze", run_id, t), params,
+                                      refresh_gold=False, run_id=run_id)
+    result.loads += publish_gold_layer(wh, silver_run=run_id)
     return result
 
 
@@ -212,16 +221,12 @@ def _lines(spark: SparkSession, source_dir: str) -> DataFrame:
 def load_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load every delivery of the extracts into the bronze tables; one row
     per file with its delivery's verdict and the rows it loaded."""
-    wh = Warehouse(spark)
-    load_bronze_layer(wh, _lines(spark, source_dir))
-    return bronze_file_report(wh)
+    return _loaded_bronze(spark, source_dir, FILE_REPORT_TABLE)
 
 
 def _bronze_table_job(table: str) -> Callable[[SparkSession, str], DataFrame]:
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        wh = Warehouse(spark)
-        load_bronze_layer(wh, _lines(spark, source_dir))
-        return wh.read("bronze", table)
+        return _loaded_bronze(spark, source_dir, table)
     job.__name__ = f"bronze_{table}"
     job.__doc__ = f"Load the extracts and return the typed rows of bronze {table}."
     return job
@@ -238,9 +243,7 @@ bronze_categories = _bronze_table_job("erp_px_cat_g1v2")
 def extract_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every extract data line that cannot load into its bronze table, with
     the first reason found (also kept as a table of the bronze run)."""
-    wh = Warehouse(spark)
-    load_bronze_layer(wh, _lines(spark, source_dir))
-    return wh.read("bronze", QUARANTINE_TABLE)
+    return _loaded_bronze(spark, source_dir, QUARANTINE_TABLE)
 
 
 def delivery_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -259,18 +262,18 @@ def load_silver(spark: SparkSession, source_dir: str, params: LoadParams = PINNE
 def publish_gold(spark: SparkSession, source_dir: str, params: LoadParams = PINNED) -> DataFrame:
     """Load silver from the typed raw tables, publish the gold views and
     report their rows as read through the views."""
-    wh = Warehouse(spark)
-    load_silver_layer(wh, lambda t: read_typed(spark, source_dir, t), params, refresh_gold=False)
-    publish_gold_layer(wh)
+    wh, run_id = Warehouse(spark), new_run_id()
+    load_silver_layer(wh, lambda t: read_typed(spark, source_dir, t), params, refresh_gold=False, run_id=run_id)
+    publish_gold_layer(wh, silver_run=run_id)
     rows = [(t, spark.table(wh.view_name("gold", t)).count()) for t in GOLD_TABLES]
     return _rows_frame(spark, rows, "view_name string, row_count bigint")
 
 
 def gold_materialize(spark: SparkSession, source_dir: str, params: LoadParams = PINNED) -> DataFrame:
     """Store the three gold tables from one silver state; rows per table."""
-    wh = Warehouse(spark)
-    load_silver_layer(wh, lambda t: read_typed(spark, source_dir, t), params, refresh_gold=False)
-    loads = publish_gold_layer(wh)
+    wh, run_id = Warehouse(spark), new_run_id()
+    load_silver_layer(wh, lambda t: read_typed(spark, source_dir, t), params, refresh_gold=False, run_id=run_id)
+    loads = publish_gold_layer(wh, silver_run=run_id)
     return _rows_frame(spark, [(t.table, t.row_count) for t in loads], "table_name string, row_count bigint")
 
 

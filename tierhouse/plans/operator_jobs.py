@@ -15,7 +15,8 @@ from tierhouse.params import PINNED, LoadParams
 from tierhouse.plans import gold
 from tierhouse.plans.model import Model
 from tierhouse.schemas import BRONZE_SCHEMAS, BRONZE_TABLES, audit_stamp, conform
-from tierhouse.warehouse import Warehouse
+from tierhouse.session import new_run_id, warehouse_root
+from tierhouse.warehouse import LAYERS, Warehouse
 
 
 def _m(spark: SparkSession, source_dir: str, params: LoadParams = PINNED) -> Model:
@@ -38,11 +39,18 @@ def audit_timestamp(spark: SparkSession, source_dir: str, params: LoadParams = P
     return audit_stamp(_m(spark, source_dir, params).bronze("erp_px_cat_g1v2"), params.loaded_at)
 
 
+def _own_warehouse(spark: SparkSession) -> Warehouse:
+    """A warehouse for this call alone, which no other load can change."""
+    own = new_run_id().replace("-", "_")
+    return Warehouse(spark, f"{warehouse_root(spark)}/single/{own}",
+                     {layer: f"{layer}_{own}" for layer in LAYERS})
+
+
 def full_refresh(spark: SparkSession, source_dir: str, params: LoadParams = PINNED) -> DataFrame:
     """Load the raw locations into a stored table, then load the cleaned
     locations into it: only the second load's rows remain."""
     m = _m(spark, source_dir, params)
-    wh = Warehouse(spark)
+    wh = _own_warehouse(spark)
     wh.load_layer("bronze", {"erp_loc_a101": lambda: m.bronze("erp_loc_a101")})
     wh.load_layer("bronze", {"erp_loc_a101": lambda: m.silver("erp_loc_a101").select("cid", "cntry")})
     return wh.read("bronze", "erp_loc_a101")
@@ -52,7 +60,7 @@ def view_publish(spark: SparkSession, source_dir: str, params: LoadParams = PINN
     """Publish the categories as a view, reload the table behind it, and read
     the view: it shows the reloaded rows."""
     m = _m(spark, source_dir, params)
-    wh = Warehouse(spark)
+    wh = _own_warehouse(spark)
     wh.load_layer("silver", {"erp_px_cat_g1v2": lambda: m.bronze("erp_px_cat_g1v2")})
     view = wh.view_name("silver", "erp_px_cat_g1v2")
     wh.load_layer("silver", {"erp_px_cat_g1v2": lambda: m.silver("erp_px_cat_g1v2")})

@@ -19,3 +19,9 @@ def read_typed(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     schema = BRONZE_SCHEMAS[name]
     df = spark.read.parquet(table_path(source_dir, name))
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def stream_path(source_dir: str, table: str) -> str:
+    """Path that a stream reads a table from, be it one file or a folder of
+    files.  A stream takes a single file only by a pattern."""
+    return f"{source_dir.rstrip('/')}/{table}.parque[t]"

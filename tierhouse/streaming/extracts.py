@@ -21,6 +21,7 @@ from tierhouse.plans.incremental import BatchLedger
 from tierhouse.schemas import BRONZE_SCHEMAS, BRONZE_TABLES
 from tierhouse.session import warehouse_root
 from tierhouse.sources import extracts
+from tierhouse.sources.tables import stream_path
 from tierhouse.warehouse import path_exists
 
 # Hash buckets of staged lines, by delivery.
@@ -146,11 +147,9 @@ class ExtractIngest:
 
 
 def start_extract_stream(spark: SparkSession, folder: str, ingest: ExtractIngest, checkpoint: str,
-                         file_glob: str | None = None, available_now: bool = True) -> StreamingQuery:
-    """Watch ``folder`` for Parquet files of extract lines."""
+                         available_now: bool = True) -> StreamingQuery:
+    """Watch ``folder`` (or a ``stream_path``) for Parquet files of extract lines."""
     reader = spark.readStream.schema(LINE_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     writer = reader.parquet(folder).writeStream.option("checkpointLocation", checkpoint).foreachBatch(ingest.stage)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
@@ -161,6 +160,6 @@ def extract_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     report row per file after all files have arrived."""
     run = f"{warehouse_root(spark)}/streams/extracts-{uuid.uuid4().hex[:12]}"
     ingest = ExtractIngest(spark, run)
-    start_extract_stream(spark, source_dir, ingest, f"{run}/_checkpoint",
-                         file_glob="extract_lines.parquet").awaitTermination()
+    start_extract_stream(spark, stream_path(source_dir, "extract_lines"), ingest,
+                         f"{run}/_checkpoint").awaitTermination()
     return ingest.read_report()

@@ -21,6 +21,7 @@ from tierhouse.plans.incremental import BatchLedger
 from tierhouse.plans.model import Model
 from tierhouse.schemas import BRONZE_SCHEMAS, GOLD_SCHEMAS
 from tierhouse.session import warehouse_root
+from tierhouse.sources.tables import stream_path
 
 DAILY_SCHEMA = T.StructType([
     T.StructField("order_date", T.DateType()),
@@ -30,12 +31,11 @@ DAILY_SCHEMA = T.StructType([
 ])
 
 
-def read_sales_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
+def read_sales_stream(spark: SparkSession, folder: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw CRM sales lines arriving as Parquet files in ``folder``."""
+    """Raw CRM sales lines arriving as Parquet files in ``folder`` (a folder,
+    or a :func:`stream_path`)."""
     reader = spark.readStream.schema(BRONZE_SCHEMAS["crm_sales_details"])
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
@@ -56,14 +56,11 @@ def start_fact_stream(lines: DataFrame, dim_products: DataFrame, dim_customers:
     return writer.start(sink)
 
 
-def hot_keys_of_present_lines(spark: SparkSession, folder: str, file_glob: str | None = None) -> tuple[list, list]:
+def hot_keys_of_present_lines(spark: SparkSession, folder: str) -> tuple[list, list]:
     """Hot product numbers and customer ids in a sample of the sales lines
     already in ``folder`` (read as a batch): the keys a stream salts."""
     from tierhouse.operators.joins import hot_keys
-    reader = spark.read.schema(BRONZE_SCHEMAS["crm_sales_details"])
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    present = reader.parquet(folder)
+    present = spark.read.schema(BRONZE_SCHEMAS["crm_sales_details"]).parquet(folder)
     return hot_keys(present, "sls_prd_key"), hot_keys(present, "sls_cust_id")
 
 
@@ -78,9 +75,9 @@ def sales_stream_to_fact(spark: SparkSession, source_dir: str, params: LoadParam
     for name, df in (("dim_products", m.dim_products), ("dim_customers", m.dim_customers)):
         df.write.mode("errorifexists").parquet(f"{run}/{name}")
         dims[name] = spark.read.schema(GOLD_SCHEMAS[name]).parquet(f"{run}/{name}")
-    glob = "crm_sales_details.parquet"
-    hot_products, hot_customers = hot_keys_of_present_lines(spark, source_dir, glob)
-    lines = read_sales_stream(spark, source_dir, file_glob=glob)
+    arriving = stream_path(source_dir, "crm_sales_details")
+    hot_products, hot_customers = hot_keys_of_present_lines(spark, arriving)
+    lines = read_sales_stream(spark, arriving)
     query = start_fact_stream(lines, dims["dim_products"], dims["dim_customers"], f"{run}/fact",
                               f"{run}/_checkpoint", params.loaded_at,
                               hot_products=hot_products, hot_customers=hot_customers)
@@ -131,6 +128,6 @@ def streaming_daily_revenue(spark: SparkSession, source_dir: str, params: LoadPa
     stream; the stored totals after the whole table has arrived."""
     run = f"{warehouse_root(spark)}/streams/daily-{uuid.uuid4().hex[:12]}"
     ledger = BatchLedger(spark, f"{run}/daily")
-    lines = read_sales_stream(spark, source_dir, file_glob="crm_sales_details.parquet")
+    lines = read_sales_stream(spark, stream_path(source_dir, "crm_sales_details"))
     start_daily_revenue(lines, ledger, f"{run}/_checkpoint", params.loaded_at).awaitTermination()
     return ledger.read(DAILY_SCHEMA)

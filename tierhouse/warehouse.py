@@ -2,7 +2,7 @@
 
 Every load of a layer writes all of its tables into a fresh run folder
 (``<root>/<layer>/runs/<run_id>/<table>``) and only then publishes the run:
-a commit record is appended to ``<root>/<layer>/_commits`` and the catalog
+a commit record is added to ``<root>/<layer>/_commits`` and the catalog
 views ``<layer>.<table>`` are pointed at the run's tables.  A reader
 therefore never sees a partly written table, a failed or stopped load leaves
 the layer exactly as the last committed run left it, and a new session
@@ -10,17 +10,22 @@ finds the current tables again from the commit log (``attach``).
 
 Repointing the six views of a layer is not one atomic catalog step; a reader
 that resolves two views during a publish may see one old and one new table.
-The commit log, which decides what a new session reads, is written in one
-step.
+The commit log, which decides what a new session reads, gets one new file
+per commit, so loads that run at once don't touch each other's.  A table's
+current run is the latest commit that names it: loading one table leaves the
+others of its layer as they are.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import json
+import threading
 import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +34,7 @@ from pyspark.sql import types as T
 from tierhouse.session import new_run_id, warehouse_root
 
 LAYERS = ("bronze", "silver", "gold")
+_SPARK_ERRORS = (PySparkException, Py4JError)
 
 _COMMIT_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
@@ -46,6 +52,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def write_new_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that readers see whole or not at all: it gets its
+    name (which must be new) after it is complete."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    part = jvm.org.apache.hadoop.fs.Path(target.getParent(), f"_{target.getName()}")
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(part, False)
+    out.write(text.encode())
+    out.close()
+    if not fs.rename(part, target):
+        raise OSError(f"cannot write {path}")
+
+
+# Views of one session are replaced by one load at a time.
+_VIEWS = threading.Lock()
+
+
 class LoadError(RuntimeError):
     """A table load failed; the layer keeps its previous rows."""
 
@@ -96,46 +120,45 @@ class Warehouse:
         for layer in LAYERS:
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.namespaces[layer]}")
 
-    def _point_views(self, layer: str, run_id: str, tables: list[str]) -> None:
-        self.create_namespaces()
-        for table in tables:
-            path = self.table_path(layer, run_id, table)
-            self.spark.sql(f"CREATE OR REPLACE VIEW {self.view_name(layer, table)} AS "
-                           f"SELECT * FROM parquet.`{path}`")
+    def _point_views(self, layer: str, runs: Mapping[str, str]) -> None:
+        with _VIEWS:
+            self.create_namespaces()
+            for table, run_id in runs.items():
+                path = self.table_path(layer, run_id, table)
+                self.spark.sql(f"CREATE OR REPLACE VIEW {self.view_name(layer, table)} AS "
+                               f"SELECT * FROM parquet.`{path}`")
 
     # ---------------------------------------------------------------- commits
 
     def _commits_path(self, layer: str) -> str:
         return f"{self.layer_dir(layer)}/_commits"
 
-    def current(self, layer: str) -> tuple[str, list[str]] | None:
-        """(run id, tables) of the layer's latest committed run, if any."""
+    def _log(self, layer: str) -> DataFrame:
         if not path_exists(self.spark, self._commits_path(layer)):
-            return None
-        log = self.spark.read.schema(_COMMIT_SCHEMA).json(self._commits_path(layer))
-        latest = log.agg(F.max_by(F.struct("run_id", "tables"), F.struct("seq", "committed_at")).alias("c"))
-        row = latest.collect()[0]["c"]
-        return None if row is None else (row["run_id"], list(row["tables"]))
+            return self.spark.createDataFrame([], _COMMIT_SCHEMA)
+        return self.spark.read.schema(_COMMIT_SCHEMA).json(self._commits_path(layer))
+
+    def current(self, layer: str) -> dict[str, str]:
+        """The run that holds each published table of the layer."""
+        runs = self._log(layer).select(F.explode("tables").alias("table"), "seq", "committed_at", "run_id")
+        latest = runs.groupBy("table").agg(F.max(F.struct("seq", "committed_at", "run_id")).alias("c"))
+        return {r["table"]: r["c"]["run_id"] for r in latest.collect()}
 
     def commit(self, layer: str, run_id: str, tables: list[str]) -> None:
-        """Publish a fully written run: one small append to the commit log
-        (numbered after the entries before it; one writer per layer), then
-        the catalog views."""
-        seq = 0
-        if path_exists(self.spark, self._commits_path(layer)):
-            seq = self.spark.read.schema(_COMMIT_SCHEMA).json(self._commits_path(layer)).count()
-        record = self.spark.createDataFrame(
-            [(seq, run_id, tables, _dt.datetime.now())], _COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("append").json(self._commits_path(layer))
-        self._point_views(layer, run_id, tables)
+        """Publish fully written tables of a run: one new file in the commit
+        log, numbered after the commits before it, then the catalog views."""
+        seq = self._log(layer).agg(F.coalesce(F.max("seq") + 1, F.lit(0))).first()[0]
+        record = {"seq": seq, "run_id": run_id, "tables": tables,
+                  "committed_at": _dt.datetime.now().isoformat()}
+        write_new_file(self.spark, f"{self._commits_path(layer)}/{seq:012d}-{run_id}.json",
+                       json.dumps(record) + "\n")
+        self._point_views(layer, dict.fromkeys(tables, run_id))
 
     def attach(self) -> None:
         """Point the catalog views at every layer's committed run (for a new
         session, or after a stop)."""
         for layer in LAYERS:
-            cur = self.current(layer)
-            if cur:
-                self._point_views(layer, *cur)
+            self._point_views(layer, self.current(layer))
 
     def recreate_tables(self, layer: str, schemas: Mapping[str, T.StructType]) -> list[TableLoad]:
         """Publish empty tables with the given schemas as the layer's current
@@ -147,10 +170,14 @@ class Warehouse:
 
     def read(self, layer: str, table: str) -> DataFrame:
         """The current rows of a published table."""
-        cur = self.current(layer)
-        if cur is None or table not in cur[1]:
+        run_id = self.current(layer).get(table)
+        if run_id is None:
             raise KeyError(f"{layer}.{table} has not been published")
-        return self.spark.read.parquet(self.table_path(layer, cur[0], table))
+        return self.read_run(layer, run_id, table)
+
+    def read_run(self, layer: str, run_id: str, table: str) -> DataFrame:
+        """The rows that one run wrote, whatever was published since."""
+        return self.spark.read.parquet(self.table_path(layer, run_id, table))
 
     # ---------------------------------------------------------------- loading
 
@@ -178,7 +205,7 @@ class Warehouse:
             for table in tables:
                 try:
                     outcomes[table] = one(table)
-                except PySparkException as exc:
+                except _SPARK_ERRORS as exc:
                     outcomes[table] = exc
                     break
         else:
@@ -188,11 +215,11 @@ class Warehouse:
                 for table, future in futures.items():
                     try:
                         outcomes[table] = future.result()
-                    except PySparkException as exc:
+                    except _SPARK_ERRORS as exc:
                         outcomes[table] = exc
         for table in tables:
             outcome = outcomes.get(table)
-            if isinstance(outcome, PySparkException):
+            if isinstance(outcome, _SPARK_ERRORS):
                 condition = outcome.getCondition() if hasattr(outcome, "getCondition") else None
                 raise LoadError(layer, table, str(outcome).splitlines()[0], condition) from outcome
         return [outcomes[t] for t in tables]
