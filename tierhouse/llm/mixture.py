@@ -122,7 +122,8 @@ def mix(docs: DataFrame, budget_share: float = 1.0, max_epochs: int = 4, seed: i
                                                   F.col("stop").alias("_stop"))
     marked = docs.withColumns({"_own_leaf": leaf, "_place": order, "_tokens": counted})
     extra = F.coalesce((F.col("_place") < F.col("_stop")).cast("int"), F.lit(0))
-    return marked.join(plan, marked["_own_leaf"] == plan["_leaf"]).select(
+    # one row per source and language, as many as the driver holds already
+    return marked.join(F.broadcast(plan), marked["_own_leaf"] == plan["_leaf"]).select(
         *[marked[f"`{c}`"] for c in docs.columns], "_tokens", "_domain",
         (F.col("_whole") + extra).alias("_epochs"))
 
