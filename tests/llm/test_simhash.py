@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
+import numpy as np
 import xxhash
 
 from tests.llm.rows import documents, stored, words
@@ -94,3 +95,22 @@ def test_groups_of_documents(spark, scratch_dir):
 
 def test_empty_table(spark):
     assert simhash.near_duplicate_groups(documents(spark, [])).count() == 0
+
+
+def test_small_and_large_buckets_link_alike(monkeypatch):
+    pick = random.Random(4)
+    core = pick.getrandbits(64)
+    near = {core ^ sum(1 << b for b in pick.sample(range(64), pick.randint(0, 5))) for _ in range(300)}
+    marks = np.array([*near, *(set(scattered(200, 8)) - near)], dtype=np.uint64)
+    group = np.array([0] * 300 + [1] * (len(marks) - 300))
+    parts = [dict(enumerate(marks[group == g].tolist())) for g in (0, 1)]
+    want = plain_components(parts[0]) | {i + 300: c + 300 for i, c in
+                                         plain_components(parts[1]).items()}
+    for small in (0, 64, 1_000):
+        monkeypatch.setattr(simhash, "SMALL_BUCKET", small)
+        links = simhash._bucket_links(group, marks, 4)
+        assert len(links) == len(marks) - len(set(want.values()))  # a forest
+        forest = simhash._Forest(len(marks))
+        for a, b in links:
+            forest.join(a, b)
+        assert {i: forest.root(i) for i in range(len(marks))} == want

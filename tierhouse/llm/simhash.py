@@ -34,6 +34,8 @@ PIVOTS = np.random.default_rng(20).integers(0, 2**64, 24, dtype=np.uint64)
 # Buckets above this many distinct fingerprints are dealt out by a finer cut.
 BUCKET_LIMIT = 20_000
 FINE_BLOCKS = 12
+# Up to this size, buckets are compared together, above it one by one.
+SMALL_BUCKET = 64
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -118,23 +120,65 @@ class _Forest:
         return a != b
 
 
-def _bucket_links(group: np.ndarray, marks: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
-    """Positions of linked rows in equal groups: a spanning forest per group.
-    ``group`` is sorted; rows of a group are compared at growing distance."""
-    table = np.bitwise_count(marks[None, :] ^ PIVOTS[:, None]).astype(np.int16)
+def _near(marks: np.ndarray, table: np.ndarray, at: np.ndarray | int, others: np.ndarray,
+          max_bits: int) -> np.ndarray:
+    """Which of ``others`` are within ``max_bits`` of their counterpart in
+    ``at`` (or of the one position ``at``), as places in ``others``."""
+    places = np.arange(len(others))
+    for distances in table:
+        mine = distances[at] if np.isscalar(at) else distances[at[places]]
+        places = places[np.abs(distances[others[places]] - mine) <= max_bits]
+    mine = marks[at] if np.isscalar(at) else marks[at[places]]
+    return places[np.bitwise_count(marks[others[places]] ^ mine) <= max_bits]
+
+
+def _links_of_small(group: np.ndarray, marks: np.ndarray, table: np.ndarray, left: np.ndarray,
+                    max_bits: int) -> list[tuple[int, int]]:
+    """Compares the rows ``left`` with the rows of their group at growing
+    distance, all groups at once."""
     forest = _Forest(len(marks))
     links = []
-    left = np.arange(len(marks))
     step = 0
     while len(left):
         step += 1
         left = left[left + step < len(marks)]
         left = left[group[left] == group[left + step]]
-        near = left
-        for distances in table:
-            near = near[np.abs(distances[near] - distances[near + step]) <= max_bits]
-        near = near[np.bitwise_count(marks[near] ^ marks[near + step]) <= max_bits]
-        links += [(i, i + step) for i in near.tolist() if forest.join(i, i + step)]
+        found = left[_near(marks, table, left, left + step, max_bits)]
+        links += [(i, i + step) for i in found.tolist() if forest.join(i, i + step)]
+    return links
+
+
+def _links_of_large(marks: np.ndarray, table: np.ndarray, rest: np.ndarray,
+                    max_bits: int) -> list[tuple[int, int]]:
+    """Walks from row to row of one group.  A row that was reached leaves
+    ``rest``, so many near copies cost little more than one look at each."""
+    links = []
+    reached: list[int] = []
+    while len(rest):
+        if reached:
+            at = reached.pop()
+        else:
+            at, rest = int(rest[0]), rest[1:]
+        places = _near(marks, table, at, rest, max_bits)
+        if len(places):
+            found = rest[places].tolist()
+            links += [(at, other) for other in found]
+            reached += found
+            rest = np.delete(rest, places)
+    return links
+
+
+def _bucket_links(group: np.ndarray, marks: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
+    """Positions of linked rows in equal groups (``group`` is sorted): a
+    spanning forest per group."""
+    table = np.bitwise_count(marks[None, :] ^ PIVOTS[:, None]).astype(np.int16)
+    starts = np.flatnonzero(np.concatenate(([True], group[1:] != group[:-1])))
+    sizes = np.diff(np.append(starts, len(group)))
+    small = np.flatnonzero(np.repeat(sizes <= SMALL_BUCKET, sizes))
+    links = _links_of_small(group, marks, table, small, max_bits)
+    for start, size in zip(starts.tolist(), sizes.tolist(), strict=True):
+        if size > SMALL_BUCKET:
+            links += _links_of_large(marks, table, np.arange(start, start + size), max_bits)
     return links
 
 
