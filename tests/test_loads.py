@@ -6,9 +6,9 @@ from __future__ import annotations
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from tierhouse.plans import loads
+from tierhouse.plans import loads, operator_jobs
 from tierhouse.plans.model import Model
-from tierhouse.schemas import BRONZE_TABLES
+from tierhouse.schemas import BRONZE_SCHEMAS, BRONZE_TABLES, SILVER_SCHEMAS
 from tierhouse.sources.tables import read_typed
 from tierhouse.warehouse import Warehouse
 
@@ -103,3 +103,26 @@ def test_loads_at_once_keep_apart(spark, data_dir, scratch_dir):
     with ThreadPoolExecutor(4) as pool:
         assert list(pool.map(load, range(1, 9))) == list(range(1, 9))
     assert wh.current("silver")["t"].startswith("run-")
+
+
+def test_single_table_reload_reaches_gold(spark, data_dir):
+    source_dir = f"{data_dir}/sf0.001"
+    rows = {(r.layer, r.table_name): (r.rows_before, r.rows_after)
+            for r in operator_jobs.single_table_reload(spark, source_dir).collect()}
+    model = Model(spark, source_dir)
+    assert len(rows) == 9
+    for table in BRONZE_TABLES:
+        count = model.silver(table).count()
+        assert rows["silver", table] == (0 if table == "erp_loc_a101" else count, count)
+    assert rows["gold", "dim_customers"][1] == model.customer_attributes.count()
+    assert rows["gold", "fact_sales"][1] == model.fact_sales.count()
+
+
+def test_recreated_tables_are_empty_and_typed(spark, data_dir):
+    rows = operator_jobs.recreate_typed_tables(spark, f"{data_dir}/sf0.001").collect()
+    assert len(rows) == 12
+    for r in rows:
+        schema = (BRONZE_SCHEMAS if r.layer == "bronze" else SILVER_SCHEMAS)[r.table_name]
+        assert r.column_names == schema.names
+        assert r.column_types == [f.dataType.simpleString() for f in schema]
+        assert r.rows_before > 0 and r.rows_after == 0

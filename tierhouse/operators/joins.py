@@ -45,16 +45,14 @@ def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE,
              fraction: float = SAMPLE_FRACTION, seed: int = 17) -> list:
     """Values of ``key`` holding at least ``share`` of a sample of the rows
     (and at least ``MIN_SAMPLED`` sampled rows).  At most ``1 / share``
-    values can qualify, so the list is bounded."""
+    values can qualify, so the list is bounded.  One pass over ``df`` gives
+    the values' counts and, under NULL, their total."""
     sample = df.select(F.col(key).alias("k")).where(F.col("k").isNotNull()).sample(
         withReplacement=False, fraction=fraction, seed=seed)
-    total = sample.count()
-    if total < MIN_SAMPLED:
-        return []
-    counts = sample.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
-    limit = int(1 / share) + 1
-    rows = counts.where((F.col("n") >= share * total) & (F.col("n") >= MIN_SAMPLED)).limit(limit).collect()
-    return [r["k"] for r in rows]
+    rows = sample.rollup("k").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n")).limit(
+        int(1 / share) + 2).collect()
+    least = max(MIN_SAMPLED, share * max((r["n"] for r in rows), default=0))
+    return [r["k"] for r in rows if r["k"] is not None and r["n"] >= least]
 
 
 def left_join(probe: DataFrame, build: DataFrame, probe_key: str, build_key: str,

@@ -8,7 +8,7 @@ are observed during the writes, never by reading a table back.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -145,11 +145,13 @@ def bronze_file_report(wh: Warehouse) -> DataFrame:
 
 def load_silver_layer(wh: Warehouse, bronze: Callable[[str], DataFrame],
                       params: LoadParams = PINNED, refresh_gold: bool = True,
-                      parallel: int = LAYER_PARALLELISM, run_id: str | None = None) -> list[TableLoad]:
-    """Rebuild the six silver tables from ``bronze(table)``.  Each table
-    reads only its own bronze table.  When gold has been published, it is
+                      parallel: int = LAYER_PARALLELISM, run_id: str | None = None,
+                      tables: Sequence[str] = BRONZE_TABLES) -> list[TableLoad]:
+    """Rebuild the silver ``tables`` (default: all six) from
+    ``bronze(table)``; the others keep their rows.  Each table reads only its
+    own bronze table.  When gold has been published, it is
     re-derived from the new silver state so the gold views follow."""
-    builders = {t: (lambda t=t: silver.transform(t, bronze(t), params)) for t in BRONZE_TABLES}
+    builders = {t: (lambda t=t: silver.transform(t, bronze(t), params)) for t in tables}
     loads = wh.load_layer("silver", builders, run_id=run_id, parallel=parallel)
     if refresh_gold and wh.current("gold"):
         publish_gold_layer(wh)

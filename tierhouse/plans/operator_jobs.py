@@ -13,8 +13,9 @@ from tierhouse.operators.joins import left_join
 from tierhouse.operators.projection import project_rename
 from tierhouse.params import PINNED, LoadParams
 from tierhouse.plans import gold
+from tierhouse.plans.loads import GOLD_TABLES, load_silver_layer, publish_gold_layer
 from tierhouse.plans.model import Model
-from tierhouse.schemas import BRONZE_SCHEMAS, BRONZE_TABLES, audit_stamp, conform
+from tierhouse.schemas import BRONZE_SCHEMAS, BRONZE_TABLES, SILVER_SCHEMAS, audit_stamp, conform
 from tierhouse.session import new_run_id, warehouse_root
 from tierhouse.warehouse import LAYERS, Warehouse
 
@@ -67,6 +68,43 @@ def view_publish(spark: SparkSession, source_dir: str, params: LoadParams = PINN
     return spark.table(view)
 
 
+def single_table_reload(spark: SparkSession, source_dir: str, params: LoadParams = PINNED) -> DataFrame:
+    """Load silver without any locations and publish gold, then reload the
+    locations alone; rows of each silver table and gold view before and after."""
+    m = _m(spark, source_dir, params)
+    wh = _own_warehouse(spark)
+    late = "erp_loc_a101"
+    views = [("silver", t) for t in BRONZE_TABLES] + [("gold", t) for t in GOLD_TABLES]
+
+    def rows() -> list[int]:
+        return [spark.table(wh.view_name(*view)).count() for view in views]
+
+    load_silver_layer(wh, lambda t: m.bronze(t).limit(0) if t == late else m.bronze(t), params)
+    publish_gold_layer(wh)
+    before = rows()
+    load_silver_layer(wh, m.bronze, params, tables=[late])
+    return spark.createDataFrame([(*view, b, a) for view, b, a in zip(views, before, rows(), strict=True)],
+                                 "layer string, table_name string, rows_before bigint, rows_after bigint")
+
+
+def recreate_typed_tables(spark: SparkSession, source_dir: str, params: LoadParams = PINNED) -> DataFrame:
+    """Load the bronze and silver tables, then create all of them anew: empty,
+    with their declared columns."""
+    m = _m(spark, source_dir, params)
+    wh = _own_warehouse(spark)
+    wh.load_layer("bronze", {t: (lambda t=t: m.bronze(t)) for t in BRONZE_TABLES}, parallel=3)
+    load_silver_layer(wh, lambda t: wh.read("bronze", t), params)
+    found = []
+    for layer, schemas in (("bronze", BRONZE_SCHEMAS), ("silver", SILVER_SCHEMAS)):
+        before = {t: spark.table(wh.view_name(layer, t)).count() for t in schemas}
+        wh.recreate_tables(layer, schemas)
+        for table, count in before.items():
+            new = spark.table(wh.view_name(layer, table))
+            found.append((layer, table, new.columns, [kind for _, kind in new.dtypes], count, new.count()))
+    return spark.createDataFrame(found, "layer string, table_name string, column_names array<string>, "
+                                 "column_types array<string>, rows_before bigint, rows_after bigint")
+
+
 def load_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the six typed tables as a bronze run; rows of each table as
     counted during its write."""

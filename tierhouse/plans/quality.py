@@ -183,8 +183,10 @@ def orphans(sales: DataFrame, products: DataFrame, customers: DataFrame) -> Data
     ids = customers.select(F.col("customer_id").alias("_cid")).where(F.col("_cid").isNotNull()).distinct()
     hot_products, hot_customers = hot_keys(sales, "sls_prd_key"), hot_keys(sales, "sls_cust_id")
     salted = add_row_salt(sales, SALTS)
-    flagged = salted_left_join(salted, numbers, "sls_prd_key", "_pn", hot=hot_products, salt_col="_row_salt")
-    flagged = salted_left_join(flagged, ids, "sls_cust_id", "_cid", hot=hot_customers, salt_col="_row_salt")
+    flagged = salted_left_join(salted, numbers, "sls_prd_key", "_pn", hot=hot_products, hot_build=[],
+                               salt_col="_row_salt")
+    flagged = salted_left_join(flagged, ids, "sls_cust_id", "_cid", hot=hot_customers, hot_build=[],
+                               salt_col="_row_salt")
     out = flagged.select(
         F.col("sls_ord_num").alias("order_number"), F.col("sls_prd_key").alias("product_number"),
         F.col("sls_cust_id").alias("customer_id"), F.col("sls_order_dt").alias("order_date"),

@@ -353,11 +353,11 @@ def rfm(sales: DataFrame, as_of: _dt.date) -> DataFrame:
         F.count_distinct("sls_ord_num").alias("frequency"),
         F.coalesce(_sum("sls_sales"), F.lit(0).cast("long")).alias("monetary"),
     ).where(F.col("_last").isNotNull())
-    measures = buyers.select(
+    measures = pin(buyers.select(
         F.col("sls_cust_id").alias("customer_id"),
         F.datediff(F.lit(as_of), F.col("_last")).alias("recency_days"),
         "frequency", "monetary",
-    )
+    ))
     n = measures.count()
     scored = measures
     for value, worse_is_larger, score in (("recency_days", True, "r_score"),

@@ -181,11 +181,12 @@ class Warehouse:
 
     # ---------------------------------------------------------------- loading
 
-    def write_table(self, layer: str, run_id: str, table: str, df: DataFrame) -> TableLoad:
-        """Write one table of a run, counting its rows during the write."""
+    def write_table(self, layer: str, run_id: str, table: str, build: Callable[[], DataFrame]) -> TableLoad:
+        """Build and write one table of a run, counting its rows during the
+        write.  The time includes what ``build`` runs itself."""
         obs = Observation(f"{layer}.{table}.{run_id}")
         start = time.perf_counter()
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(
+        build().observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(
             self.table_path(layer, run_id, table))
         seconds = time.perf_counter() - start
         return TableLoad(layer, table, int(obs.get["rows"]), seconds)
@@ -197,7 +198,7 @@ class Warehouse:
         :class:`LoadError` names the first failing table in ``builders``
         order; the run is then left uncommitted."""
         def one(table: str) -> TableLoad:
-            return self.write_table(layer, run_id, table, builders[table]())
+            return self.write_table(layer, run_id, table, builders[table])
 
         tables = list(builders)
         outcomes: dict[str, TableLoad | BaseException] = {}
