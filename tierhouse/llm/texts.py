@@ -14,6 +14,7 @@ from tierhouse.session import checkpoint_root
 
 _SPACE = re.compile(rb"[\x20\x09-\x0D]")
 _BLOCK_BYTES = 1 << 22
+_LEAST_PARTITIONS = "spark.sql.files.minPartitionNum"
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -36,7 +37,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def with_row_key(df: DataFrame, name: str) -> DataFrame:
     """Adds a unique number per row.  Two reads of one stored table number its
     rows alike, so the key joins what was derived from a row back to it even
-    where ids repeat or are NULL."""
+    where ids repeat or are NULL.
+
+    Spark cuts files by the number of cores unless told otherwise, and cores
+    come and go with executors.  So the session's least number of scan
+    partitions is fixed here, if it isn't yet."""
+    session = df.sparkSession
+    if session.conf.get(_LEAST_PARTITIONS, None) is None:
+        session.conf.set(_LEAST_PARTITIONS, str(session.sparkContext.defaultParallelism))
     return df.withColumn(name, F.monotonically_increasing_id())
 
 
