@@ -34,3 +34,11 @@ def test_repeated_rows_keep_one_copy(spark, scratch_dir):
     rows = without_repeated_chunks(docs).collect()
     assert sorted(r.n_removed > 0 for r in rows) == [False, True, True]
     assert without_repeated_chunks(stored(spark, documents(spark, []), scratch_dir, "d")).count() == 0
+
+
+def test_a_text_of_very_many_lines(spark, scratch_dir):
+    long = "\n".join(f"line {i}" for i in range(60_000))
+    docs = stored(spark, documents(spark, {1: long, 2: "before\n" + long}), scratch_dir, "docs")
+    rows = {r.doc_id: r for r in without_repeated_chunks(docs).collect()}
+    assert rows[1].n_removed == 0 and rows[1].text == long
+    assert rows[2].n_lines == 60_001 and rows[2].n_removed > 40_000

@@ -47,11 +47,16 @@ def without_repeated_chunks(docs: DataFrame, mean_lines: int = MEAN_LINES) -> Da
     rows = with_row_key(docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit(""))
                                     .alias("text")), "row_key")
     lines = F.split("text", "\n")
-    content = F.array_join(F.slice("all_lines", F.col("first") + 1, F.col("lines")), "\n")
+
+    def content(chunk: Column) -> Column:
+        return F.array_join(F.slice("all_lines", chunk["first"] + 1, chunk["lines"]), "\n")
+
+    # chunks become rows only with what they need, never with all lines of a long text
     split = rows.select("row_key", "doc_id", lines.alias("all_lines"))
-    noted = stored(
-        split.select("row_key", "doc_id", "all_lines", F.inline(_chunks(F.col("all_lines"), mean_lines)))
-        .select("row_key", "doc_id", "first", "lines", F.xxhash64(content).alias("mark")), "chunks")
+    noted = stored(split.select("row_key", "doc_id", F.inline(F.transform(
+        _chunks(F.col("all_lines"), mean_lines),
+        lambda chunk: F.struct(chunk["first"].alias("first"), chunk["lines"].alias("lines"),
+                               F.xxhash64(content(chunk)).alias("mark"))))), "chunks")
     again = (noted.groupBy("mark")
              .agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "row_key", "first")).alias("kept"))
              .filter("n > 1").select("mark", "kept"))
@@ -60,9 +65,8 @@ def without_repeated_chunks(docs: DataFrame, mean_lines: int = MEAN_LINES) -> Da
                  ((F.col("kept.row_key") == F.col("row_key")) & (F.col("kept.first") == F.col("first")))
                  .alias("is_first"))).alias("met"))
     texts = stored(
-        split.join(met, split.row_key == met.owner).select("row_key", "all_lines", F.inline("met"))
-        .select("row_key", "mark", "first", "lines", "is_first", content.alias("content")),
-        "repeated-chunks")
+        split.join(met, split.row_key == met.owner).select("row_key", F.inline(F.transform(
+            "met", lambda chunk: chunk.withField("content", content(chunk))))), "repeated-chunks")
     first = texts.filter("is_first").select("mark", F.col("content").alias("first_content"))
     removed = (texts.filter("NOT is_first").join(first, "mark").filter("content = first_content")
                .groupBy(F.col("row_key").alias("owner"))
