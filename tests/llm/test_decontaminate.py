@@ -23,7 +23,8 @@ def test_overlaps(spark, scratch_dir):
         6: " ".join(lead * 20), 7: None, 8: "", 9: " ".join(ITEM * 50),
     }
     items = spark.createDataFrame(
-        [(1, " ".join(ITEM)), (2, None), (3, "two words"), (None, "a b c")], "item_id long, text string")
+        [(1, " ".join(ITEM)), (1, " ".join(ITEM)), (2, None), (3, "two words"), (None, "a b c")],
+        "item_id long, text string")
     docs = stored(spark, documents(spark, [*texts.items(), (1, texts[1])]).selectExpr("*", "1 AS item_id"),
                   scratch_dir, "docs")
     rows = overlaps(docs, items).collect()
@@ -35,3 +36,13 @@ def test_overlaps(spark, scratch_dir):
     assert sorted(r.doc_id for r in kept.collect()) == [3, 5, 6, 7, 8]
     nothing = stored(spark, documents(spark, []), scratch_dir, "docs")
     assert overlaps(nothing, items).count() == 0 == overlaps(docs, items.limit(0)).count()
+
+
+def test_items_without_an_id_or_with_a_repeated_one(spark, scratch_dir):
+    other = words(25, 5)
+    docs = stored(spark, documents(spark, {1: " ".join(ITEM), 2: " ".join(other), 3: "clean"}),
+                  scratch_dir, "docs")
+    items = spark.createDataFrame([(None, " ".join(ITEM)), (7, " ".join(other)), (7, " ".join(words(9, 6)))],
+                                  "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.overlap) for r in overlaps(docs, items).collect()}
+    assert found == {(1, None, 1.0), (2, 7, 1.0)}

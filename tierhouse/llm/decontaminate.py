@@ -17,7 +17,7 @@ from tierhouse.llm.texts import bound, with_row_key
 MASKS = ("110110101", "101011011")
 OVERLAP_WORDS = 13
 SIMILARITY = 0.8
-BROADCAST_SEEDS = 1_000_000  # 24 bytes each
+BROADCAST_SEEDS = 1_000_000  # 32 bytes each
 
 
 def words(text: Column) -> Column:
@@ -54,27 +54,33 @@ def overlaps(docs: DataFrame, items: DataFrame, overlap_words: int = OVERLAP_WOR
 
     A passage is a run of ``overlap_words`` aligned words (all of a shorter
     item) of which at least ``similarity`` are equal.  Items shorter than a
-    mask match nothing; NULL texts have no words.  ``docs`` must be a stored
-    table (see ``with_row_key``).
+    mask match nothing; NULL texts have no words; items without an id are
+    found as item NULL.  ``docs`` must be a stored table (see ``with_row_key``).
     """
     rows = with_row_key(docs.select(F.col("doc_id"), F.col("text")), "row_key")
     marks = rows.select("row_key", _hashes(words(F.col("text"))).alias("marks"))
-    theirs = items.select("item_id", words(F.col("text")).alias("item_words")).filter(
-        F.size("item_words") > 0)
-    seeds = theirs.select("item_id", F.inline(_seeds(_hashes(F.col("item_words"))))).select(
-        "item_id", "seed", F.col("at").alias("item_at"))
+    theirs = (items.select("item_id", words(F.col("text")).alias("item_words"))
+              .filter(F.size("item_words") > 0).distinct()
+              .withColumn("item", F.xxhash64("item_id", "item_words")))
+    seeds = theirs.select("item", F.size("item_words").alias("length"),
+                          F.inline(_seeds(_hashes(F.col("item_words"))))).select(
+        "item", "length", "seed", F.col("at").alias("item_at"))
     if seeds.count() <= BROADCAST_SEEDS:
         seeds = F.broadcast(seeds)
     hits = (marks.select("row_key", F.inline(_seeds(F.col("marks")))).join(seeds, "seed")
-            .select("row_key", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct())
+            .select("row_key", "item", "length", (F.col("at") - F.col("item_at")).alias("shift"))
+            .distinct())
     held = hits.groupBy(F.col("row_key").alias("owner")).agg(
-        F.collect_set(F.struct("item_id", "shift")).alias("hits"))
+        F.collect_set(F.struct("item", "length", "shift")).alias("hits"))
+    # only the words beside the item go on, not the whole text for each hit
+    beside = F.transform("hits", lambda hit: F.struct(hit["item"].alias("item"), F.transform(
+        F.sequence(F.lit(0), hit["length"] - 1),
+        lambda i: F.get("own", hit["shift"] + i)).alias("beside")))
     aligned = (rows.join(held, rows.row_key == held.owner)
                .select("row_key", "doc_id", words(F.col("text")).alias("own"), "hits")
-               .select("row_key", "doc_id", "own", F.inline("hits")).join(theirs, "item_id"))
+               .select("row_key", "doc_id", F.inline(beside)).join(theirs, "item"))
     size = F.least(F.lit(overlap_words), F.size("item_words"))
-    equal = F.transform("item_words", lambda word, i: F.when(
-        F.get("own", F.col("shift") + i) == word, 1).otherwise(0))
+    equal = F.zip_with("beside", "item_words", lambda own, word: F.when(own == word, 1).otherwise(0))
     share = F.array_max(F.transform(
         F.sequence(F.lit(0), F.size("equal") - size),
         lambda at: F.aggregate(F.slice("equal", at + 1, size), F.lit(0), lambda a, b: a + b))) / size
