@@ -4,15 +4,17 @@ odd rows: NULL keys and dates, ties, repeated rows and one hot key."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tierhouse.operators.history import dedup_latest, next_by_sorted_order, previous_value, version_end_date
-from tierhouse.operators.joins import salted_left_join
+from tierhouse.operators.joins import fits_broadcast, has_hot_group, salted_left_join
 from tierhouse.operators.numbering import number_rows
 from tierhouse.operators.ranking import strictly_ahead_counts
+from tierhouse.session import is_default_folder
 
 
 def _versions(spark, n=400, seed=3):
@@ -125,3 +127,29 @@ def test_numbering_with_a_hot_group_of_copies(spark):
     # the dispatching numbering takes this path by itself and agrees
     auto = number_rows(df, order, "n").collect()
     assert sorted(map(tuple, auto), key=repr) == sorted(map(tuple, out), key=repr)
+
+
+def test_broadcasts_are_bound_by_bytes(spark):
+    wide = spark.createDataFrame([(i, "x" * 5_000) for i in range(20)], "id long, t string")
+    assert fits_broadcast(wide) and fits_broadcast(wide.limit(0))
+    assert not fits_broadcast(wide, max_bytes=50_000)
+    assert not fits_broadcast(wide, max_rows=19)
+    assert fits_broadcast(wide.select("id"), max_bytes=50_000)
+
+
+def test_end_dates_of_many_rows_without_a_key(spark):
+    start = dt.datetime(2020, 1, 1)
+    rows = [(None if i % 10 else f"k{i % 7}", start + dt.timedelta(hours=i), i) for i in range(4_000)]
+    df = spark.createDataFrame(rows, "k string, start timestamp_ntz, id long")
+    assert has_hot_group(df, "k") and not has_hot_group(df, "id")
+    spread = version_end_date(df, ["k"], "start", "end")
+    assert "lead(" not in spread._jdf.queryExecution().optimizedPlan().toString()
+    plain = version_end_date(df, ["k"], "start", "end", skew_safe=False)
+    assert sorted(map(tuple, spread.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
+
+
+def test_the_default_folder_is_told_from_shared_ones():
+    assert is_default_folder("spark-warehouse")
+    assert is_default_folder("file:" + os.path.abspath("spark-warehouse"))
+    assert not is_default_folder("hdfs://store/spark-warehouse")
+    assert not is_default_folder("/shared/warehouse")

@@ -52,14 +52,14 @@ def version_end_date(df: DataFrame, keys: Sequence[str], start_col: str, out_col
 
     A ``lead`` window puts every version of a key in one task.  With
     ``skew_safe``, a sample of the keys is checked first; when some key
-    holds a large share of the rows, :func:`next_by_sorted_order` is used
+    (or NULL) holds a large share of the rows, :func:`next_by_sorted_order` is used
     instead, which spreads one key's versions over many tasks."""
     if tiebreak is None:
         tiebreak = tiebreak_columns(df, [*keys, start_col])
     order = [F.col(start_col).asc_nulls_last(), *tiebreak]
     if skew_safe and len(keys) == 1:
-        from tierhouse.operators.joins import hot_keys
-        if hot_keys(df, keys[0]):
+        from tierhouse.operators.joins import has_hot_group
+        if has_hot_group(df, keys[0]):
             nxt = next_by_sorted_order(df, keys, order, start_col, "_next_start")
             return nxt.withColumn(out_col, F.date_sub(F.col("_next_start").cast("date"), 1)).drop("_next_start")
     nxt = next_in_group(df, keys, order, F.col(start_col))
@@ -95,7 +95,7 @@ def previous_value(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     (NULL for the first): a ``lag`` window, or the sorted pairing when a
     sample finds a hot key."""
     if skew_safe and len(keys) == 1:
-        from tierhouse.operators.joins import hot_keys
-        if hot_keys(df, keys[0]):
+        from tierhouse.operators.joins import has_hot_group
+        if has_hot_group(df, keys[0]):
             return next_by_sorted_order(df, keys, order, value, out_col, step=-1)
     return df.withColumn(out_col, F.lag(F.col(value)).over(Window.partitionBy(*keys).orderBy(*order)))

@@ -1,7 +1,6 @@
 """Left outer equi-joins that stay balanced when a key is hot.
 
-A build side is broadcast only behind a size check: an explicit bounded
-count, or Spark's own estimate and run-time size.  Where the probe side may
+A build side is broadcast only behind a size check: its rows and bytes, or Spark's own estimate and run-time size.  Where the probe side may
 hold hot keys, the keys carrying a large share of the rows (and NULL keys,
 which never match) are salted across several tasks while the build side's
 rows for those keys are copied to each salt.
@@ -11,9 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Largest build side broadcast to every task.
+# Largest build side broadcast to every task: rows, and bytes in all.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 256 << 20
 # A probe key holding at least this share of sampled rows is salted.
 HOT_SHARE = 0.01
 # Tasks a hot key is spread over.
@@ -26,10 +27,16 @@ SAMPLE_FRACTION = 0.02
 MIN_SAMPLED = 20
 
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.  Each task sends only
-    its count."""
-    return df.count() <= max_rows
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                   max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows and they hold at most
+    ``max_bytes``: a row takes 16 bytes and 8 for each column, and texts take
+    their length besides.  Each task sends only its two totals."""
+    texts = [F.coalesce(F.octet_length(F.col(f"`{f.name}`")), F.lit(0)) for f in df.schema.fields
+             if isinstance(f.dataType, (T.StringType, T.BinaryType))]
+    size = sum(texts, F.lit(16 + 8 * len(df.columns)).cast("long"))
+    rows, held = df.agg(F.count(F.lit(1)), F.sum(size)).first()
+    return rows <= max_rows and (held or 0) <= max_bytes
 
 
 def pin(df: DataFrame) -> DataFrame:
@@ -55,21 +62,27 @@ def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE,
     return [r["k"] for r in rows if r["k"] is not None and r["n"] >= least]
 
 
+def has_hot_group(df: DataFrame, key: str) -> bool:
+    """Whether one value of ``key``, NULL included, holds a large share of a
+    sample of the rows."""
+    return bool(hot_keys(df.select(F.struct(key).alias("group")), "group"))
+
+
 def left_join(probe: DataFrame, build: DataFrame, probe_key: str, build_key: str,
               broadcast_max_rows: int | None = None) -> DataFrame:
     """``probe LEFT JOIN build ON probe_key = build_key``: every probe row
     kept, paired with every matching build row (NULL never matches).
 
-    With ``broadcast_max_rows`` the build side is broadcast once a bounded
-    count proves it has at most that many rows (use it where the build side
-    is cheap to count: a small source table or a pinned frame).  Otherwise
+    With ``broadcast_max_rows`` the build side is broadcast once its size is
+    known to fit (:func:`fits_broadcast`; use it where the build side is
+    cheap to read: a small source table or a pinned frame).  Otherwise
     Spark chooses from its size estimates, and adaptive execution re-plans
     with the real sizes: a small build side is broadcast at run time, and
     skewed shuffle partitions are split.
 
     Column names of the two sides must not collide."""
     cond = F.col(probe_key) == F.col(build_key)
-    if broadcast_max_rows is not None and has_at_most(build, broadcast_max_rows):
+    if broadcast_max_rows is not None and fits_broadcast(build, broadcast_max_rows):
         return probe.join(F.broadcast(build), cond, "left")
     return probe.join(build, cond, "left")
 
@@ -84,10 +97,10 @@ def add_row_salt(df: DataFrame, salts: int = SALTS, name: str = "_row_salt") ->
 def skew_aware_left_join(probe: DataFrame, build: DataFrame, probe_key: str, build_key: str,
                          hot: list | None = None, salt_col: str | None = None,
                          broadcast_max_rows: int = BROADCAST_MAX_ROWS, salts: int = SALTS) -> DataFrame:
-    """Left join that broadcasts the build side when a bounded count proves
-    it has at most ``broadcast_max_rows`` rows (no shuffle, so no skew), and
-    otherwise joins by a shuffle with hot keys of either side salted."""
-    if has_at_most(build, broadcast_max_rows):
+    """Left join that broadcasts the build side when it is known to fit (no
+    shuffle, so no skew), and otherwise joins by a shuffle with hot keys of
+    either side salted."""
+    if fits_broadcast(build, broadcast_max_rows):
         out = probe.join(F.broadcast(build), F.col(probe_key) == F.col(build_key), "left")
         return out
     return salted_left_join(probe, build, probe_key, build_key, salts=salts, hot=hot, salt_col=salt_col)

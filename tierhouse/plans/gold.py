@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 from tierhouse.functions.rules import resolve_gender
 from tierhouse.operators.history import filter_current_version
 from tierhouse.operators.joins import (
-    BROADCAST_MAX_ROWS,
     SALTS,
     add_hash_salt,
     add_row_salt,
-    has_at_most,
+    fits_broadcast,
     hot_keys,
     left_join,
     pin,
@@ -116,34 +115,39 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 def enrich_sales(sales: DataFrame, products: DataFrame, customers: DataFrame,
-                 product_cols: list[str], customer_cols: list[str], pinned: bool = False) -> DataFrame:
+                 product_cols: list[str], customer_cols: list[str], pinned: bool = False,
+                 product_on: tuple[str, str] = ("sls_prd_key", "product_number"),
+                 customer_on: tuple[str, str] = ("sls_cust_id", "customer_id")) -> DataFrame:
     """Pair each silver sales line with every dimension row of its product
     number and of its customer id (none: one pairing with NULLs).  The
     product is the current version whatever the order date.
 
     The dimension sides are pinned (unless ``pinned`` says they already
-    are), so a bounded count decides cheaply: a dimension of at most
-    ``BROADCAST_MAX_ROWS`` rows is broadcast and the sales lines are not
-    shuffled at all; a larger one is joined by a salted shuffle, hot product
+    are), so their size is cheap to check: a small dimension is broadcast
+    and the sales lines are not shuffled at all; a larger one is joined by a salted shuffle, hot product
     numbers and customer ids found from a sample of the lines, each line's
-    salt fixed once from its scan position, before either lookup."""
+    salt fixed once from its scan position, before either lookup.
+
+    ``product_on`` and ``customer_on`` name the columns of the lines and of
+    the dimension that pair them."""
+    (line_product, own_product), (line_customer, own_customer) = product_on, customer_on
     prod = products.select(*[F.col(c).alias(f"p_{c}") for c in product_cols])
     cust = customers.select(*[F.col(c).alias(f"c_{c}") for c in customer_cols])
     if not pinned:
         prod, cust = pin(prod), pin(cust)
-    small_prod = has_at_most(prod, BROADCAST_MAX_ROWS)
-    small_cust = has_at_most(cust, BROADCAST_MAX_ROWS)
+    small_prod = fits_broadcast(prod)
+    small_cust = fits_broadcast(cust)
     joined = sales.withColumn("_row_salt", F.lit(0)) if small_prod and small_cust else add_row_salt(sales, SALTS)
     if small_prod:
-        joined = joined.join(F.broadcast(prod), F.col("sls_prd_key") == F.col("p_product_number"), "left")
+        joined = joined.join(F.broadcast(prod), F.col(line_product) == F.col(f"p_{own_product}"), "left")
     else:
-        joined = salted_left_join(joined, prod, "sls_prd_key", "p_product_number",
-                                  hot=hot_keys(sales, "sls_prd_key"), salt_col="_row_salt")
+        joined = salted_left_join(joined, prod, line_product, f"p_{own_product}",
+                                  hot=hot_keys(sales, line_product), salt_col="_row_salt")
     if small_cust:
-        joined = joined.join(F.broadcast(cust), F.col("sls_cust_id") == F.col("c_customer_id"), "left")
+        joined = joined.join(F.broadcast(cust), F.col(line_customer) == F.col(f"c_{own_customer}"), "left")
     else:
-        joined = salted_left_join(joined, cust, "sls_cust_id", "c_customer_id",
-                                  hot=hot_keys(sales, "sls_cust_id"), salt_col="_row_salt")
+        joined = salted_left_join(joined, cust, line_customer, f"c_{own_customer}",
+                                  hot=hot_keys(sales, line_customer), salt_col="_row_salt")
     return joined.drop("_row_salt")
 
 
@@ -152,7 +156,7 @@ def dimension_join(sales: DataFrame, dim: DataFrame, probe_key: str, build_key:
     broadcast when a bounded count proves it small, else joined by a salted
     shuffle."""
     dim = pin(dim)
-    if has_at_most(dim, BROADCAST_MAX_ROWS):
+    if fits_broadcast(dim):
         return sales.join(F.broadcast(dim), F.col(probe_key) == F.col(build_key), "left")
     return salted_left_join(sales, dim, probe_key, build_key)
 
@@ -192,7 +196,7 @@ def lookup_keys(sales: DataFrame, dim_prod: DataFrame, dim_cust: DataFrame,
     joined = sales.withColumn("_row_salt", salt)
     for probe_key, build, build_key, hot in (("sls_prd_key", prod, "p_product_number", hot_products),
                                              ("sls_cust_id", cust, "c_customer_id", hot_customers)):
-        if has_at_most(build, DIM_BROADCAST_ROWS):
+        if fits_broadcast(build, DIM_BROADCAST_ROWS):
             joined = joined.join(F.broadcast(build), F.col(probe_key) == F.col(build_key), "left")
         else:
             joined = salted_left_join(joined, build, probe_key, build_key, hot=hot or [],

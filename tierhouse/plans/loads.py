@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierhouse.operators.joins import left_join
+from tierhouse.operators.joins import fits_broadcast, left_join
 from tierhouse.params import PINNED, LoadParams
 from tierhouse.plans import gold, silver
 from tierhouse.schemas import BRONZE_TABLES
@@ -72,7 +72,7 @@ def load_bronze_layer(wh: Warehouse, lines: DataFrame, run_id: str | None = None
     def table_rows(table: str) -> Callable[[], DataFrame]:
         def build() -> DataFrame:
             part = staged.where(F.col("table_name") == table)
-            kept = part.join(F.broadcast(accepted) if _small(accepted) else accepted,
+            kept = part.join(F.broadcast(accepted) if fits_broadcast(accepted) else accepted,
                              F.col("delivery") == F.col("_accepted_delivery"), "left_semi")
             return extracts.typed_rows(kept, table)
         return build
@@ -85,11 +85,6 @@ def load_bronze_layer(wh: Warehouse, lines: DataFrame, run_id: str | None = None
     return loads
 
 
-def _small(df: DataFrame, max_rows: int = 1_000_000) -> bool:
-    from tierhouse.operators.joins import has_at_most
-    return has_at_most(df, max_rows)
-
-
 def _check_bronze_counts(wh: Warehouse, run_id: str, loads: list[TableLoad]) -> None:
     """The rows observed in each table write must equal the loaded rows the
     per-file report gives for it."""

@@ -109,13 +109,11 @@ class StoredModel:
     @cached_property
     def sales_base(self) -> DataFrame:
         from pyspark.sql import functions as F
-
-        from tierhouse.operators.joins import skew_aware_left_join
-        fact = self.fact_sales
-        prod = self.dim_products.select(*[F.col(c).alias(f"p_{c}") for c in self.dim_products.columns])
-        cust = self.dim_customers.select(*[F.col(c).alias(f"c_{c}") for c in self.dim_customers.columns])
-        joined = skew_aware_left_join(fact, prod, "product_key", "p_product_key")
-        joined = skew_aware_left_join(joined, cust, "customer_key", "c_customer_key")
+        joined = gold.enrich_sales(
+            self.fact_sales, self.dim_products, self.dim_customers,
+            ["product_key", *gold.PRODUCT_ATTRIBUTES], ["customer_key", *gold.CUSTOMER_ATTRIBUTES],
+            pinned=True, product_on=("product_key", "product_key"),
+            customer_on=("customer_key", "customer_key"))
         return joined.select(
             "order_number", "order_date", "shipping_date", "due_date", "sales_amount", "quantity", "price",
             *[F.col(f"p_{c}").alias(c) for c in gold.PRODUCT_ATTRIBUTES],

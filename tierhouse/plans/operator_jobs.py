@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions import rules as R
 from tierhouse.operators.history import dedup_latest, filter_current_version, filter_null_keys, version_end_date
-from tierhouse.operators.joins import left_join
+from tierhouse.operators.joins import add_hash_salt, left_join, skew_aware_left_join
 from tierhouse.operators.projection import project_rename
 from tierhouse.params import PINNED, LoadParams
 from tierhouse.plans import gold
@@ -138,19 +138,27 @@ def filter_current_products(spark: SparkSession, source_dir: str, params: LoadPa
 # ------------------------------------------------------------------ joins
 
 
+def _with_erp_rows(customers: DataFrame, erp: DataFrame) -> DataFrame:
+    """Customers with every row of ``erp`` that has their number as ``cid``.
+    An ERP id with very many rows is spread over several tasks."""
+    salted = add_hash_salt(customers, ["cst_id"])
+    return skew_aware_left_join(salted, erp, "cst_key", "cid", hot=[],
+                                salt_col="_row_salt").drop("cid", "_row_salt")
+
+
 def join_customer_demographics(spark: SparkSession, source_dir: str, params: LoadParams = PINNED) -> DataFrame:
     """Silver customers with the birth date and gender of every matching
     ERP demographics row (none: NULLs)."""
     m = _m(spark, source_dir, params)
     demo = m.silver("erp_cust_az12").select(F.col("cid"), "bdate", "gen")
-    return left_join(m.silver("crm_cust_info").select("cst_id", "cst_key"), demo, "cst_key", "cid").drop("cid")
+    return _with_erp_rows(m.silver("crm_cust_info").select("cst_id", "cst_key"), demo)
 
 
 def join_customer_location(spark: SparkSession, source_dir: str, params: LoadParams = PINNED) -> DataFrame:
     """Silver customers with the country of every matching ERP location row."""
     m = _m(spark, source_dir, params)
     loc = m.silver("erp_loc_a101").select("cid", "cntry")
-    return left_join(m.silver("crm_cust_info").select("cst_id", "cst_key"), loc, "cst_key", "cid").drop("cid")
+    return _with_erp_rows(m.silver("crm_cust_info").select("cst_id", "cst_key"), loc)
 
 
 def join_product_category(spark: SparkSession, source_dir: str, params: LoadParams = PINNED) -> DataFrame:
@@ -292,5 +300,5 @@ def resolve_gender(spark: SparkSession, source_dir: str, params: LoadParams = PI
     dimension pairing."""
     m = _m(spark, source_dir, params)
     demo = m.silver("erp_cust_az12").select(F.col("cid"), F.col("gen"))
-    paired = left_join(m.silver("crm_cust_info").select("cst_id", "cst_key", "cst_gndr"), demo, "cst_key", "cid")
+    paired = _with_erp_rows(m.silver("crm_cust_info").select("cst_id", "cst_key", "cst_gndr"), demo)
     return paired.select("cst_id", "cst_gndr", "gen", R.resolve_gender("cst_gndr", "gen").alias("gender"))

@@ -49,14 +49,24 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def warehouse_root(spark: SparkSession) -> str:
     """Root folder for stored layers: ``tierhouse.warehouse.dir`` when set,
-    else a ``tierhouse`` folder under ``spark.sql.warehouse.dir``."""
+    else a ``tierhouse`` folder under ``spark.sql.warehouse.dir``.  On a
+    cluster one of the two must be set: Spark's default is a folder on the
+    driver's disk, where other machines' files would be missing."""
     explicit = spark.conf.get("tierhouse.warehouse.dir", None)
     if explicit:
         return explicit
     base = spark.conf.get("spark.sql.warehouse.dir")
+    if not spark.sparkContext.master.startswith("local") and is_default_folder(base):
+        raise ValueError(f"{base} is a local folder of the driver; set tierhouse.warehouse.dir "
+                         "or spark.sql.warehouse.dir to shared storage")
     return base.rstrip("/") + "/tierhouse"
 
 
+def is_default_folder(path: str) -> bool:
+    """Whether ``path`` is the warehouse folder Spark takes when none is set."""
+    return os.path.abspath(_strip_scheme(path)) == os.path.abspath("spark-warehouse")
+
+
 def new_run_id() -> str:
     """A fresh, sortable identifier for one load run."""
     import time
