@@ -8,6 +8,8 @@ fact swaps source ids for those keys.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -221,11 +223,19 @@ def fact_sales(sales: DataFrame, dim_prod: DataFrame, dim_cust: DataFrame, salte
     )
 
 
-def sales_base(sales: DataFrame, prod_attrs: DataFrame, cust_attrs: DataFrame) -> DataFrame:
+def sales_base(sales: DataFrame, prod_attrs: DataFrame, cust_attrs: DataFrame,
+               attributes: Sequence[str] = (*PRODUCT_ATTRIBUTES, *CUSTOMER_ATTRIBUTES)) -> DataFrame:
     """Fact rows with the attributes of their product and customer, without
     surrogate keys: the base of the sales reports.  Equal, row for row, to
-    joining ``fact_sales`` back to both dimensions on their keys."""
-    joined = enrich_sales(sales, prod_attrs, cust_attrs, PRODUCT_ATTRIBUTES, CUSTOMER_ATTRIBUTES)
+    joining ``fact_sales`` back to both dimensions on their keys.
+
+    Only the named ``attributes`` of the dimensions are stored and sent to
+    the lines, beside the numbers that pair them."""
+    product_cols = [c for c in PRODUCT_ATTRIBUTES if c in attributes]
+    customer_cols = [c for c in CUSTOMER_ATTRIBUTES if c in attributes]
+    joined = enrich_sales(sales, prod_attrs, cust_attrs,
+                          list(dict.fromkeys(["product_number", *product_cols])),
+                          list(dict.fromkeys(["customer_id", *customer_cols])))
     return joined.select(
         F.col("sls_ord_num").alias("order_number"),
         F.col("sls_order_dt").alias("order_date"),
@@ -234,6 +244,6 @@ def sales_base(sales: DataFrame, prod_attrs: DataFrame, cust_attrs: DataFrame) -
         F.col("sls_sales").alias("sales_amount"),
         F.col("sls_quantity").alias("quantity"),
         F.col("sls_price").alias("price"),
-        *[F.col(f"p_{c}").alias(c) for c in PRODUCT_ATTRIBUTES],
-        *[F.col(f"c_{c}").alias(c) for c in CUSTOMER_ATTRIBUTES],
+        *[F.col(f"p_{c}").alias(c) for c in product_cols],
+        *[F.col(f"c_{c}").alias(c) for c in customer_cols],
     )

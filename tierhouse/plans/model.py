@@ -56,6 +56,11 @@ class Model:
         return gold.sales_base(self.silver("crm_sales_details"), self.product_attributes,
                                self.customer_attributes)
 
+    def sales_with(self, *attributes: str) -> DataFrame:
+        """``sales_base`` with only these columns of the dimensions."""
+        return gold.sales_base(self.silver("crm_sales_details"), self.product_attributes,
+                               self.customer_attributes, attributes)
+
     @cached_property
     def sales_with_products(self) -> DataFrame:
         """Silver sales lines paired with every current product row of their

@@ -61,7 +61,7 @@ def sales_by_year_country_category(spark: SparkSession, source_dir: str,
                                    params: LoadParams = PINNED) -> DataFrame:
     """The warehouse's flagship report: sales by order year, customer
     country and product category."""
-    return by_year_country_category(Model(spark, source_dir, params).sales_base)
+    return by_year_country_category(Model(spark, source_dir, params).sales_with("country", "category"))
 
 
 def monthly(base: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def monthly(base: DataFrame) -> DataFrame:
 
 def monthly_sales(spark: SparkSession, source_dir: str, params: LoadParams = PINNED) -> DataFrame:
     """Monthly sales amount, quantity, orders and buying customers."""
-    return monthly(Model(spark, source_dir, params).sales_base)
+    return monthly(Model(spark, source_dir, params).sales_with("customer_id"))
 
 
 def by_customer_segment(base: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def by_customer_segment(base: DataFrame) -> DataFrame:
 
 def sales_by_customer_segment(spark: SparkSession, source_dir: str, params: LoadParams = PINNED) -> DataFrame:
     """Sales amount, orders and customers by customer gender and marital status."""
-    return by_customer_segment(Model(spark, source_dir, params).sales_base)
+    return by_customer_segment(Model(spark, source_dir, params).sales_with("customer_id", "gender", "marital_status"))
 
 
 def age_at(order_date: Column, birthdate: Column) -> Column:
@@ -111,7 +111,7 @@ def by_age_decade(base: DataFrame) -> DataFrame:
 def sales_by_age_decade(spark: SparkSession, source_dir: str, params: LoadParams = PINNED) -> DataFrame:
     """Sales amount, lines and customers by the buyer's age in decades at the
     order date."""
-    return by_age_decade(Model(spark, source_dir, params).sales_base)
+    return by_age_decade(Model(spark, source_dir, params).sales_with("customer_id", "birthdate"))
 
 
 def by_product_line(base: DataFrame) -> DataFrame:
@@ -124,7 +124,7 @@ def by_product_line(base: DataFrame) -> DataFrame:
 
 def sales_by_product_line(spark: SparkSession, source_dir: str, params: LoadParams = PINNED) -> DataFrame:
     """Sales amount, quantity and lines by product line and order year."""
-    return by_product_line(Model(spark, source_dir, params).sales_base)
+    return by_product_line(Model(spark, source_dir, params).sales_with("product_line"))
 
 
 def country_share(base: DataFrame) -> DataFrame:
@@ -147,7 +147,7 @@ def country_share(base: DataFrame) -> DataFrame:
 def revenue_share_by_country(spark: SparkSession, source_dir: str, params: LoadParams = PINNED) -> DataFrame:
     """Each customer country's sales amount, orders, average order value and
     share of all sales."""
-    return country_share(Model(spark, source_dir, params).sales_base)
+    return country_share(Model(spark, source_dir, params).sales_with("country"))
 
 
 def running_by_month(base: DataFrame) -> DataFrame:
@@ -160,7 +160,7 @@ def running_by_month(base: DataFrame) -> DataFrame:
 def running_sales_by_month(spark: SparkSession, source_dir: str, params: LoadParams = PINNED) -> DataFrame:
     """Monthly sales per product category with the running total since the
     category's first month."""
-    return running_by_month(Model(spark, source_dir, params).sales_base)
+    return running_by_month(Model(spark, source_dir, params).sales_with("category"))
 
 
 def yoy_by_category(base: DataFrame) -> DataFrame:
@@ -179,7 +179,7 @@ def yoy_by_category(base: DataFrame) -> DataFrame:
 def yoy_growth_by_category(spark: SparkSession, source_dir: str, params: LoadParams = PINNED) -> DataFrame:
     """Yearly sales per product category with the previous year's amount and
     the growth rate."""
-    return yoy_by_category(Model(spark, source_dir, params).sales_base)
+    return yoy_by_category(Model(spark, source_dir, params).sales_with("category"))
 
 
 def lifetime(sales_with_products: DataFrame, dim_customers: DataFrame) -> DataFrame:
@@ -431,7 +431,7 @@ def sales_amount_quantiles_by_category(spark: SparkSession, source_dir: str,
                                        params: LoadParams = PINNED) -> DataFrame:
     """Estimated median, 90th and 99th percentile of line sales amounts per
     product category."""
-    return quantiles_by_category(Model(spark, source_dir, params).sales_base)
+    return quantiles_by_category(Model(spark, source_dir, params).sales_with("category"))
 
 
 def heavy_products(lines: DataFrame, share: float = 0.01) -> DataFrame:
