@@ -42,3 +42,17 @@ def test_a_text_of_very_many_lines(spark, scratch_dir):
     rows = {r.doc_id: r for r in without_repeated_chunks(docs).collect()}
     assert rows[1].n_removed == 0 and rows[1].text == long
     assert rows[2].n_lines == 60_001 and rows[2].n_removed > 40_000
+
+
+def test_every_line_of_a_repeated_block_goes(spark, scratch_dir):
+    own = iter(" ".join(words(4, 7_000 + i)) for i in range(1_000))
+    blocks = {i: [next(own) for _ in range(2 + i % 4)] for i in range(40)}
+    texts, left = {0: "\n".join(line for block in blocks.values() for line in block)}, {}
+    for i, block in blocks.items():
+        before, after = next(own), next(own)
+        texts[i + 1] = "\n".join([before, *block, after])
+        left[i + 1] = f"{before}\n{after}"
+    texts |= {50: "\n".join(["again"] * 500), 51: "a\n\nb\n\nc", 52: "b\n\n\nd\na\n\ne", 53: "x\na\n\nb\ny"}
+    left |= {0: texts[0], 50: "again\nagain", 51: texts[51], 52: texts[52], 53: "x\ny"}
+    docs = stored(spark, documents(spark, texts), scratch_dir, "docs")
+    assert {r.doc_id: r.text for r in without_repeated_chunks(docs).collect()} == left

@@ -1,9 +1,10 @@
 """Removes blocks of lines that stand in the corpus more than once.
 
-Lines are grouped to chunks by content: a rolling hash over the hashes of
-neighbouring lines decides where a chunk ends, so that the same block is cut
-alike wherever it stands.  Chunks of several lines whose hash occurs again are
-compared byte by byte with their first occurrence, which alone is kept.
+A block is two or more lines in a row, so every repeated block, however long,
+is made of repeated pairs of neighbouring lines.  Each pair is looked up in the
+whole corpus by 128 bits of its SHA-256, and the lines of pairs that stand
+there before are removed.  This finds each block to its last line, wherever it
+begins and whatever surrounds it, and no text has to travel.
 """
 
 from __future__ import annotations
@@ -13,65 +14,50 @@ from pyspark.sql import functions as F
 
 from tierhouse.llm.texts import bound, stored, with_row_key
 
-ROLLING_LINES = 2
-MEAN_LINES = 4
+_DIGEST_HEX = 32
 
 
-def _chunks(lines: Column, mean_lines: int) -> Column:
-    """Structs of ``first`` line and number of ``lines``, for chunks of several."""
-    return bound(F.transform(lines, lambda line: F.xxhash64(line)),
-                 lambda marks: _chunks_by_hash(marks, mean_lines))
+def _pairs(lines: Column) -> Column:
+    """Structs of ``first`` and ``last`` line and ``mark`` for each line with
+    text and the next such line.  Blank lines between belong to the pair."""
 
+    def pair(own: Column, at: Column, first: Column, i: Column) -> Column:
+        last = F.get(at, i + 1)
+        content = F.array_join(F.slice(own, first + 1, last - first + 1), "\n")
+        return F.struct(first.alias("first"), last.alias("last"),
+                        F.unhex(F.substring(F.sha2(content, 256), 1, _DIGEST_HEX)).alias("mark"))
 
-def _chunks_by_hash(marks: Column, mean_lines: int) -> Column:
-    def ends(at: Column) -> Column:
-        rolling = F.xxhash64(*[F.get(marks, at - i) for i in range(ROLLING_LINES)])
-        return (F.pmod(rolling, F.lit(mean_lines)) == 0) | (at == F.size(marks) - 1)
+    def of_lines(own: Column) -> Column:
+        with_text = F.filter(F.sequence(F.lit(0), F.size(own) - 1),
+                             lambda i: F.get(own, i).rlike(r"\S"))
+        return bound(with_text, lambda at: F.transform(at, lambda first, i: pair(own, at, first, i)))
 
-    def between(last: Column) -> Column:
-        first = F.concat(F.array(F.lit(0)), F.transform(last, lambda at: at + 1))
-        return F.zip_with(first, last,
-                          lambda a, b: F.struct(a.alias("first"), (b - a + 1).alias("lines")))
+    return F.filter(bound(lines, of_lines), lambda found: found["last"].isNotNull())
 
-    last = F.filter(F.sequence(F.lit(0), F.size(marks) - 1), ends)
-    return F.filter(bound(last, between), lambda chunk: chunk["lines"] > 1)
 
-
-def without_repeated_chunks(docs: DataFrame, mean_lines: int = MEAN_LINES) -> DataFrame:
+def without_repeated_chunks(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_lines``, ``n_removed`` and ``text`` (what is left) per row.
 
     The first occurrence is that of the smallest id (NULL first), then of the
-    first row and line.  Single lines are never removed.  NULL texts count as
-    empty.  ``docs`` must be a stored table (see ``with_row_key``).
+    first row and line; each line stays where the corpus has it first.  Of a
+    long run of one line, the first two stay.  Single lines are never removed,
+    also not with blank lines beside them.  NULL texts count as empty.
+    ``docs`` must be a stored table (see ``with_row_key``).
     """
     rows = with_row_key(docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit(""))
                                     .alias("text")), "row_key")
     lines = F.split("text", "\n")
-
-    def content(chunk: Column) -> Column:
-        return F.array_join(F.slice("all_lines", chunk["first"] + 1, chunk["lines"]), "\n")
-
-    # chunks become rows only with what they need, never with all lines of a long text
-    split = rows.select("row_key", "doc_id", lines.alias("all_lines"))
-    noted = stored(split.select("row_key", "doc_id", F.inline(F.transform(
-        _chunks(F.col("all_lines"), mean_lines),
-        lambda chunk: F.struct(chunk["first"].alias("first"), chunk["lines"].alias("lines"),
-                               F.xxhash64(content(chunk)).alias("mark"))))), "chunks")
-    again = (noted.groupBy("mark")
-             .agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "row_key", "first")).alias("kept"))
-             .filter("n > 1").select("mark", "kept"))
-    met = noted.join(again, "mark").groupBy(F.col("row_key").alias("owner")).agg(F.collect_list(
-        F.struct("mark", "first", "lines",
-                 ((F.col("kept.row_key") == F.col("row_key")) & (F.col("kept.first") == F.col("first")))
-                 .alias("is_first"))).alias("met"))
-    texts = stored(
-        split.join(met, split.row_key == met.owner).select("row_key", F.inline(F.transform(
-            "met", lambda chunk: chunk.withField("content", content(chunk))))), "repeated-chunks")
-    first = texts.filter("is_first").select("mark", F.col("content").alias("first_content"))
-    removed = (texts.filter("NOT is_first").join(first, "mark").filter("content = first_content")
+    noted = stored(rows.select("row_key", "doc_id", F.inline(_pairs(lines))), "line-pairs")
+    # stored, so that Spark can split the rows of a very common pair in the join
+    again = stored(noted.groupBy("mark")
+                   .agg(F.count("*").alias("n"),
+                        F.min(F.struct("doc_id", "row_key", "first", "last")).alias("kept"))
+                   .filter("n > 1").select("mark", F.col("kept.row_key").alias("kept_row"),
+                                           F.col("kept.last").alias("kept_last")), "repeated-pairs")
+    # a pair that shares a line with its own first occurrence is no second one
+    removed = (noted.join(again, "mark").filter("row_key != kept_row OR first > kept_last")
                .groupBy(F.col("row_key").alias("owner"))
-               .agg(F.flatten(F.collect_list(F.sequence(
-                   F.col("first"), F.col("first") + F.col("lines") - 1))).alias("gone")))
+               .agg(F.array_distinct(F.flatten(F.collect_list(F.sequence("first", "last")))).alias("gone")))
     joined = rows.join(removed, rows.row_key == removed.owner, "left")
     left = bound(lines, lambda own: F.array_join(F.transform(
         F.array_except(F.sequence(F.lit(0), F.size(own) - 1), "gone"),
