@@ -50,3 +50,11 @@ def test_pages(spark):
     assert len(rows) == len(pages) and all(r.n_chars == len(r.text) for r in rows)
     assert rows[0].text == "A & B First part goes on Second part"
     assert rows[1].text == rows[2].text == "" and rows[4].text == " ".join(["long page"] * 20_000)
+
+
+def test_text_after_elements_without_an_end_tag_stays():
+    for odd in ('<svg viewBox="0 0 1 1" />', "<svg/>", "<svg-icon></svg-icon>", "<title-bar>", "<template-x/>",
+                "<svg><path d='M0'/><svg-a></svg-a>hidden</svg>", "<script>hidden</script foo>",
+                '<svg><use href="#a"/>hidden</svg>', '<svg title="a>b">hidden</svg >', "<iframe/>hidden</iframe>"):
+        text = "".join(t for _, t in parse(f"<p>before{odd}after</p><svg>hidden</svg><p>end</p>").texts)
+        assert text.split() == ["beforeafter", "end"], odd

@@ -17,8 +17,10 @@ from html import unescape
 
 import numpy as np
 
+# A self-closed svg has no end tag, and <svg-icon> is another element than <svg>.
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|svg|iframe|textarea)\b.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg(?=[\s/])(?:[^<>\"']|\"[^\"]*\"|'[^']*')*/>"
+    r"|<(script|style|noscript|template|title|svg|iframe|textarea)(?=[\s/>]|\Z).*?(?:</\1(?:[\s/][^>]*)?>|\Z)"
     r"|<[!?][^>]*>?|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
 _NAMES = re.compile(r"""\b(class|id|role|data-main)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|\d+")
