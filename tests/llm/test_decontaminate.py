@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from tests.llm.rows import documents, stored, words
 from tierhouse.llm.decontaminate import overlaps, without_overlaps
 
@@ -46,3 +48,15 @@ def test_items_without_an_id_or_with_a_repeated_one(spark, scratch_dir):
                                   "item_id long, text string")
     found = {(r.doc_id, r.item_id, r.overlap) for r in overlaps(docs, items).collect()}
     assert found == {(1, None, 1.0), (2, 7, 1.0)}
+
+
+def test_any_two_changed_words_of_a_passage(spark, scratch_dir):
+    texts, item_rows = {}, []
+    for size in (11, 12, 13):
+        own = words(size, size)
+        item_rows.append((size, " ".join(own)))
+        for pair in combinations(range(size), 2):
+            texts[len(texts)] = " ".join("changed" if i in pair else w for i, w in enumerate(own))
+    docs = stored(spark, documents(spark, texts), scratch_dir, "docs")
+    items = spark.createDataFrame(item_rows, "item_id long, text string")
+    assert {r.doc_id for r in overlaps(docs, items).collect()} == set(texts)

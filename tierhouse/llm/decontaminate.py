@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tierhouse.llm.texts import bound, with_row_key
 
-MASKS = ("110110101", "101011011")
+# Together they find any 11 or more words of which two are changed, and any 8 or 9 with one.
+MASKS = ("111111", "11011011", "11100111", "110101011")
 OVERLAP_WORDS = 13
 SIMILARITY = 0.8
 BROADCAST_SEEDS = 1_000_000  # 32 bytes each
@@ -53,9 +54,10 @@ def overlaps(docs: DataFrame, items: DataFrame, overlap_words: int = OVERLAP_WOR
     of equal words) for each document that holds a passage of an item.
 
     A passage is a run of ``overlap_words`` aligned words (all of a shorter
-    item) of which at least ``similarity`` are equal.  Items shorter than a
-    mask match nothing; NULL texts have no words; items without an id are
-    found as item NULL.  ``docs`` must be a stored table (see ``with_row_key``).
+    item) of which at least ``similarity`` are equal.  Items of under six words
+    match nothing.  With the default settings, only changed copies of items of
+    six, seven or ten words can be missed.  NULL texts have no words; items
+    without an id are found as item NULL.  ``docs`` must be a stored table (see ``with_row_key``).
     """
     rows = with_row_key(docs.select(F.col("doc_id"), F.col("text")), "row_key")
     marks = rows.select("row_key", _hashes(words(F.col("text"))).alias("marks"))
