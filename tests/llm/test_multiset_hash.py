@@ -70,3 +70,8 @@ def test_fingerprints(spark):
     rows = mh.fingerprints(documents(spark, {1: "a b\nc", 2: "c\na b", 3: None})).collect()
     marks = {r.doc_id: r.fingerprint for r in rows}
     assert marks[1] == marks[2] != marks[3]
+
+
+def test_likeness_of_long_repetitive_texts():
+    text = b"again and " * 32_760
+    assert mh.likeness(mh.vector(text), mh.vector(text + b"again and " * 20)) > 0.99

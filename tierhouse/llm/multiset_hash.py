@@ -2,7 +2,7 @@
 
 A document is the multiset of its paragraphs (its non-blank lines).  Each
 paragraph is hashed to a wide vector, and the document's fingerprint is the
-sum of these vectors modulo 2**16 per lane.  So the order of paragraphs does
+sum of these vectors modulo 2**32 per lane.  So the order of paragraphs does
 not matter, and a paragraph is inserted or deleted by adding or subtracting
 its vector, without reading the rest of the text again.
 
@@ -47,7 +47,7 @@ def _likeness(words: list[bytes], lengths: list[int]) -> np.ndarray:
 
 
 def vector(text: bytes) -> np.ndarray:
-    """Sum of the vectors of all paragraphs in ``text``, 16 bits a lane."""
+    """Sum of the vectors of all paragraphs in ``text``, 32 bits a lane."""
     total = np.zeros(_LANES, dtype=np.int64)
     identity: list[bytes] = []
     words: list[bytes] = []
@@ -71,7 +71,7 @@ def vector(text: bytes) -> np.ndarray:
             if len(words) > _PART_WORDS:
                 add_up()
     add_up()
-    return total.astype(np.uint16)
+    return total.astype(np.uint32)
 
 
 def insert(fingerprint: np.ndarray, paragraphs: np.ndarray) -> np.ndarray:
@@ -85,19 +85,19 @@ def delete(fingerprint: np.ndarray, paragraphs: np.ndarray) -> np.ndarray:
 
 
 def encode(fingerprint: np.ndarray) -> str:
-    return base64.b64encode(fingerprint.astype("<u2").tobytes()).decode()
+    return base64.b64encode(fingerprint.astype("<u4").tobytes()).decode()
 
 
 def decode(text: str) -> np.ndarray:
-    return np.frombuffer(base64.b64decode(text), dtype="<u2").astype(np.uint16)
+    return np.frombuffer(base64.b64decode(text), dtype="<u4").astype(np.uint32)
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
     """Shared wording of two fingerprints, 0 to 1; equal ones give 1."""
     if np.array_equal(a, b):
         return 1.0
-    x = a[IDENTITY_LANES:].view(np.int16).astype(np.float64)
-    y = b[IDENTITY_LANES:].view(np.int16).astype(np.float64)
+    x = a[IDENTITY_LANES:].view(np.int32).astype(np.float64)
+    y = b[IDENTITY_LANES:].view(np.int32).astype(np.float64)
     size = float(np.sqrt((x @ x) * (y @ y)))
     return min(1.0, max(0.0, float(x @ y) / size)) if size else 0.0
 
