@@ -6,6 +6,8 @@ import uuid
 import zlib
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
@@ -67,3 +69,11 @@ def test_counts_are_read_without_tokens(spark, scratch_dir, contents):
     tf.write_token_files(documents(spark, {1: "a b c"}), path, contents)
     plan = tf.read_token_files(spark, path).select("doc_id", "n_tokens")._jdf.queryExecution()
     assert "tokens:array" not in plan.executedPlan().toString()
+
+
+def test_offsets_follow_part_numbers_of_any_length(spark, tmp_path):
+    for part, doc_id, size in ((99_999, 1, 2), (10_001, 0, 3), (100_000, 2, 4)):
+        row = {"doc_id": doc_id, "first": 0, "n_tokens": size, "tokens": [5] * size}
+        pq.write_table(pa.Table.from_pylist([row]), tmp_path / f"part-{part:05}-x.parquet")
+    rows = tf.read_token_files(spark, str(tmp_path)).select("doc_id", "start").collect()
+    assert {r.doc_id: r.start for r in rows} == {0: 0, 1: 3, 2: 5}

@@ -187,8 +187,10 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     rows = spark.read.schema(_SCHEMA).parquet(path).withColumn(
         "file", F.col("_metadata.file_name"))
     sizes = rows.groupBy("file").agg(F.sum("n_tokens").alias("size"))
+    # names pad part numbers to five digits only, so they don't sort as text
+    part = F.regexp_extract("file", r"^part-(\d+)", 1).try_cast("long")
     before = sizes.select("file", (F.sum("size").over(
-        Window.orderBy("file").rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"))
+        Window.orderBy(part, "file").rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"))
         .alias("before"))
     # one row per file, and write_token_files bounds the number of files
     return rows.join(F.broadcast(before), "file").select(
