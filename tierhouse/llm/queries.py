@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.llm import (
     decontaminate,
+    filter_audit,
     html_text,
     line_chunks,
     mixture,
@@ -85,3 +86,17 @@ def repeated_line_chunks(spark: SparkSession, source_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every page's main text."""
     return html_text.main_texts(read_table(spark, source_dir, "pages"))
+
+
+def filter_interactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each text filter removes after every set of other filters, per
+    language and order.  An order is written in letters, A to E, for: few
+    words, repeated words, many capitals, odd symbols, copies."""
+    found = filter_audit.audit_documents(read_table(spark, source_dir, "documents"),
+                                         read_table(spark, source_dir, "labels"))
+    letters = F.create_map(*[F.lit(x) for pair in zip(
+        [*filter_audit.TEXT_CHECKS, filter_audit.COPIES], "ABCDE", strict=True) for x in pair])
+    return found.select(
+        "part", F.array_join(F.transform("order", lambda name: letters[name]), "").alias("filter_order"),
+        "step", "kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost",
+        F.col("over_orders").alias("shapley"))
