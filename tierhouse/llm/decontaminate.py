@@ -19,6 +19,7 @@ MASKS = ("111111", "11011011", "11100111", "110101011")
 OVERLAP_WORDS = 13
 SIMILARITY = 0.8
 BROADCAST_SEEDS = 1_000_000  # 32 bytes each
+STRETCH = 20_000
 
 
 def words(text: Column) -> Column:
@@ -27,25 +28,21 @@ def words(text: Column) -> Column:
                                   r"[^\p{L}\p{N}]+"), "")
 
 
-def _hashes(own: Column) -> Column:
-    return F.transform(own, lambda word: F.xxhash64(word))
+def _seeds(texts: DataFrame, own_words: Column) -> DataFrame:
+    """The other columns of ``texts``, ``at`` and ``seed`` for each mask at each
+    position of the words; a text shorter than a mask has none.
 
-
-def _seeds(marks: Column) -> Column:
-    """Hashes of each mask at each position of an array of word hashes; a
-    text shorter than a mask has none."""
-    return bound(marks, lambda own: F.concat(
-        *[_mask_seeds(own, number, mask) for number, mask in enumerate(MASKS)]))
-
-
-def _mask_seeds(marks: Column, number: int, mask: str) -> Column:
-    places = [i for i, mark in enumerate(mask) if mark == "1"]
-    last = F.size(marks) - len(mask)
-    seeds = F.transform(
-        F.sequence(F.lit(0), F.greatest(last, F.lit(0))),
-        lambda at: F.struct(F.xxhash64(F.lit(number), *[F.get(marks, at + i) for i in places])
-                            .alias("seed"), at.alias("at")))
-    return F.filter(seeds, lambda seed: last >= 0)
+    Each position gets a row with the hashes of the words that follow, so that
+    seeds are hashed from plain columns."""
+    width = max(map(len, MASKS))
+    marks = texts.select("*", F.transform(own_words, lambda word: F.xxhash64(word)).alias("_marks"))
+    following = F.arrays_zip(*[F.slice("_marks", i + 1, F.size("_marks")).alias(f"_w{i}") for i in range(width)])
+    near = marks.select(*texts.columns, F.posexplode(following).alias("at", "_near")).select(
+        *texts.columns, "at", "_near.*")
+    seeds = [F.when(F.col(f"_w{len(mask) - 1}").isNotNull(), F.xxhash64(
+        F.lit(number), *[F.col(f"_w{i}") for i, mark in enumerate(mask) if mark == "1"]))
+        for number, mask in enumerate(MASKS)]
+    return near.select(*texts.columns, "at", F.explode(F.array(*seeds)).alias("seed")).filter("seed IS NOT NULL")
 
 
 def overlaps(docs: DataFrame, items: DataFrame, overlap_words: int = OVERLAP_WORDS,
@@ -60,19 +57,20 @@ def overlaps(docs: DataFrame, items: DataFrame, overlap_words: int = OVERLAP_WOR
     without an id are found as item NULL.  ``docs`` must be a stored table (see ``with_row_key``).
     """
     rows = with_row_key(docs.select(F.col("doc_id"), F.col("text")), "row_key")
-    marks = rows.select("row_key", _hashes(words(F.col("text"))).alias("marks"))
     theirs = (items.select("item_id", words(F.col("text")).alias("item_words"))
               .filter(F.size("item_words") > 0).distinct()
               .withColumn("item", F.xxhash64("item_id", "item_words")))
-    seeds = theirs.select("item", F.size("item_words").alias("length"),
-                          F.inline(_seeds(_hashes(F.col("item_words"))))).select(
+    lengths = theirs.select("item", "item_words", F.size("item_words").alias("length"))
+    seeds = _seeds(lengths, F.col("item_words")).select(
         "item", "length", "seed", F.col("at").alias("item_at"))
     if seeds.count() <= BROADCAST_SEEDS:
         seeds = F.broadcast(seeds)
-    hits = (marks.select("row_key", F.inline(_seeds(F.col("marks")))).join(seeds, "seed")
+    hits = (_seeds(rows.select("row_key", "text"), words(F.col("text"))).select("row_key", "at", "seed")
+            .join(seeds, "seed")
             .select("row_key", "item", "length", (F.col("at") - F.col("item_at")).alias("shift"))
             .distinct())
-    held = hits.groupBy(F.col("row_key").alias("owner")).agg(
+    # a long text's hits are gathered by stretches of it, so that no row holds too many
+    held = hits.groupBy(F.col("row_key").alias("owner"), F.floor(F.col("shift") / STRETCH)).agg(
         F.collect_set(F.struct("item", "length", "shift")).alias("hits"))
     # only the words beside the item go on, not the whole text for each hit
     beside = F.transform("hits", lambda hit: F.struct(hit["item"].alias("item"), F.transform(
