@@ -70,7 +70,7 @@ def check(value, dtype: str):
             return None, "timestamp"
     if len(value.rstrip(" ")) > 50:
         return None, "too_long"
-    return value[:50], None
+    return value, None
 
 
 def brute_force(rows):
@@ -178,7 +178,7 @@ def test_field_rules_on_made_up_lines(spark):
     typed = extracts.typed_rows(extracts.parse_lines(df), "crm_sales_details").collect()
     assert [tuple(r) for r in typed] == [("SO1", "P1", 7, 20240101, 20240102, 20240103, 5, 1, 5)]
     kept = extracts.typed_rows(extracts.parse_lines(df), "erp_loc_a101").collect()
-    assert ("CX-5", "x" * 50) in [tuple(r) for r in kept]
+    assert ("CX-5", "x" * 50 + "   ") in [tuple(r) for r in kept]
 
 
 def test_timestamps_keep_wall_clock_in_any_time_zone(spark):
@@ -230,3 +230,20 @@ def test_only_one_final_carriage_return_is_dropped(spark):
     df = spark.createDataFrame(lines, "file_name string, line_no bigint, line string")
     got = {r.table_name: r.reason for r in extracts.parse_lines(df).collect()}
     assert got == {"erp_cust_az12": None, "crm_sales_details": "integer", "crm_prd_info": "timestamp"}
+
+
+def test_incomplete_deliveries_load_nothing(spark, data_dir):
+    """Without one of its six files a delivery is rejected; a header alone is a file."""
+    lines = spark.read.parquet(f"{data_dir}/sf0.001/extract_lines.parquet")
+    good = next(r.delivery for r in extracts.delivery_summary(lines).orderBy("delivery").collect() if r.accepted)
+    name = f"{good}/source_erp/LOC_A101.csv"
+    loaded = {}
+    for case, kept in {"missing": F.col("file_name") != name,
+                       "header": (F.col("file_name") != name) | (F.col("line_no") == 1)}.items():
+        wh = Warehouse(spark)
+        loads.load_bronze_layer(wh, lines.where(kept))
+        mine = [r for r in loads.bronze_file_report(wh).collect() if r.file_name.startswith(f"{good}/")]
+        loaded[case] = (len(mine), {r.accepted for r in mine}, sum(r.loaded_rows for r in mine) > 0)
+        summary = extracts.delivery_summary(lines.where(kept)).where(F.col("delivery") == good).first()
+        assert {summary.accepted} == loaded[case][1]
+    assert loaded == {"missing": (5, {False}, False), "header": (6, {True}, True)}

@@ -45,15 +45,14 @@ def test_bad_value_fails_silver_and_keeps_layer(spark, data_dir, scratch_dir, ta
     src = f"{data_dir}/sf0.001"
     tag = uuid.uuid4().hex[:6]
     wh = Warehouse(spark, f"{scratch_dir}/inv-{tag}", namespaces={"silver": f"si_{tag}"})
-    first = {t.table: t.row_count for t in load_silver_layer(wh, lambda t: read_typed(spark, src, t),
-                                                              refresh_gold=False)}
+    first = {t.table: t.row_count for t in load_silver_layer(wh, lambda t: read_typed(spark, src, t))}
 
     def with_bad_row(t):
         df = read_typed(spark, src, t)
         return df.unionByName(spark.createDataFrame([bad], df.schema)) if t == table else df
 
     with pytest.raises(LoadError) as err:
-        load_silver_layer(wh, with_bad_row, refresh_gold=False)
+        load_silver_layer(wh, with_bad_row)
     assert err.value.table == table
     assert {t: wh.read("silver", t).count() for t in BRONZE_TABLES} == first
 

@@ -4,8 +4,11 @@ later silver reload without being published again."""
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
+import pytest
+
 from tierhouse.plans import loads, operator_jobs
 from tierhouse.plans.model import Model
 from tierhouse.schemas import BRONZE_SCHEMAS, BRONZE_TABLES, SILVER_SCHEMAS
@@ -42,7 +45,7 @@ def test_refresh_counts(spark, data_dir, scratch_dir):
 def test_gold_views_follow_silver_reload(spark, data_dir, scratch_dir):
     wh = _wh(spark, scratch_dir)
     first, second = f"{data_dir}/sf0.001", f"{data_dir}/odd"
-    loads.load_silver_layer(wh, lambda t: read_typed(spark, first, t), refresh_gold=False)
+    loads.load_silver_layer(wh, lambda t: read_typed(spark, first, t))
     loads.publish_gold_layer(wh)
     view = wh.view_name("gold", "dim_products")
     assert spark.table(view).count() == Model(spark, first).dim_products.count()
@@ -50,13 +53,28 @@ def test_gold_views_follow_silver_reload(spark, data_dir, scratch_dir):
     assert spark.table(view).count() == Model(spark, second).dim_products.count()
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_gold_views_hold_the_gold_tables(spark, data_dir, scratch_dir, folder):
+    """Keys and all, also in a session that only attaches to the stored layers."""
+    wh, src = _wh(spark, scratch_dir), f"{data_dir}/{folder}"
+    loads.load_silver_layer(wh, lambda t: read_typed(spark, src, t))
+    loads.publish_gold_layer(wh)
+    later = Warehouse(spark, wh.root, {layer: f"later_{name}" for layer, name in wh.namespaces.items()})
+    later.attach()
+    with pytest.raises(KeyError):
+        later.read("gold", "dim_suppliers")
+    model = Model(spark, src)
+    for table in loads.GOLD_TABLES:
+        assert Counter(later.read("gold", table).collect()) == Counter(getattr(model, table).collect()), table
+
+
 def test_reports_over_stored_layers_equal_recomputed(spark, data_dir, scratch_dir):
     from tierhouse.plans import reports
     from tierhouse.plans.model import StoredModel
     wh = _wh(spark, scratch_dir)
     src = f"{data_dir}/odd"
-    loads.load_silver_layer(wh, lambda t: read_typed(spark, src, t), refresh_gold=False)
-    loads.publish_gold_layer(wh)
+    loads.load_silver_layer(wh, lambda t: read_typed(spark, src, t))
+    loads.materialize_gold(wh)
     stored, fresh = StoredModel(wh), Model(spark, src)
     for report in (reports.by_year_country_category, reports.monthly, reports.by_customer_segment):
         got = sorted(map(tuple, report(stored.sales_base).collect()), key=repr)
@@ -102,7 +120,7 @@ def test_loads_at_once_keep_apart(spark, data_dir, scratch_dir):
 
     with ThreadPoolExecutor(4) as pool:
         assert list(pool.map(load, range(1, 9))) == list(range(1, 9))
-    assert wh.current("silver")["t"].startswith("run-")
+    assert wh.folders("silver")["t"][0].startswith("runs/run-")
 
 
 def test_single_table_reload_reaches_gold(spark, data_dir):

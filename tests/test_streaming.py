@@ -69,7 +69,7 @@ def test_daily_revenue_stream_late_lines(spark, data_dir, scratch_dir):
 def test_extract_stream_matches_batch_load(spark, data_dir, scratch_dir):
     src = f"{data_dir}/sf0.001"
     run = f"{scratch_dir}/extracts-{uuid.uuid4().hex[:8]}"
-    lines = spark.read.parquet(f"{src}/extract_lines.parquet")
+    lines = spark.read.parquet(f"{src}/extract_lines.parquet").where("file_name != 'd00000/source_crm/prd_info.csv'")
     files = [r["file_name"] for r in lines.select("file_name").distinct().orderBy(F.desc("file_name")).collect()]
     ingest = extract_stream.ExtractIngest(spark, f"{run}/ingest")
     half = len(files) // 2

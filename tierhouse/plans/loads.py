@@ -8,20 +8,21 @@ are observed during the writes, never by reading a table back.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tierhouse.operators.joins import fits_broadcast, left_join
 from tierhouse.params import PINNED, LoadParams
 from tierhouse.plans import gold, silver
+from tierhouse.plans.gold_views import GOLD_STATEMENTS
 from tierhouse.schemas import BRONZE_TABLES
-from tierhouse.session import new_run_id
+from tierhouse.session import new_run_id, warehouse_root
 from tierhouse.sources import extracts
 from tierhouse.sources.tables import read_typed
-from tierhouse.warehouse import TableLoad, Warehouse
+from tierhouse.warehouse import LAYERS, TableLoad, Warehouse
 
 GOLD_TABLES = ("dim_customers", "dim_products", "fact_sales")
 # Tables of one layer written at the same time (independent Spark jobs).
@@ -48,53 +49,61 @@ class RefreshResult:
 def load_bronze_layer(wh: Warehouse, lines: DataFrame, run_id: str | None = None) -> list[TableLoad]:
     """Parse every delivery of extract lines into the six bronze tables.
 
-    The parsed lines are written once into the run (cutting the lineage, so
-    the raw text is read and split a single time); the delivery verdicts, the
-    quarantine of failing lines, the per-file report and the six typed tables
-    are all derived from that stored copy."""
-    spark = wh.spark
+    The parsed lines and each file's verdict are written once into the run; the
+    quarantine of failing lines and the six typed tables are derived from them.
+    The rows each file loads are counted while its table is written.  A table's
+    seconds include its lines' share of the parsing."""
     run_id = run_id or new_run_id()
-    staged_path = f"{wh.run_dir('bronze', run_id)}/_parsed"
-    extracts.parse_lines(lines).write.mode("errorifexists").partitionBy("table_name").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-
-    status = extracts.delivery_status(staged)
-    accepted = status.where("accepted").select(F.col("delivery").alias("_accepted_delivery"))
-    files = left_join(extracts.file_stats(lines), status.withColumnRenamed("delivery", "_d"), "delivery", "_d")
-    report = files.where(F.col("table_name").isNotNull()).select(
-        "file_name", "table_name",
-        F.coalesce(F.col("accepted"), F.lit(True)).alias("accepted"),
-        "data_lines",
-        F.when(F.coalesce(F.col("accepted"), F.lit(True)), F.col("data_lines")).otherwise(F.lit(0))
-        .cast("long").alias("loaded_rows"),
-    )
+    start = time.perf_counter()
+    staged, files = stage_lines(wh, lines, run_id)
+    parsing = time.perf_counter() - start
+    lines_of = {r["table_name"]: r["n"] for r in
+                files.groupBy("table_name").agg(F.sum("data_lines").alias("n")).collect()}
+    all_lines = sum(lines_of.values())
+
+    loads, loaded = write_bronze_tables(wh, staged, files, run_id)
+    report = (files.join(loaded, "file_no", "left")
+              .select("file_name", "table_name", "accepted", "data_lines",
+                      F.coalesce("loaded_rows", F.lit(0).cast("long")).alias("loaded_rows")))
+    others = wh.write_tables("bronze", run_id, {QUARANTINE_TABLE: lambda: extracts.quarantine(staged),
+                                                FILE_REPORT_TABLE: lambda: report})
+    wh.commit("bronze", run_id, [*BRONZE_TABLES, QUARANTINE_TABLE, FILE_REPORT_TABLE])
+    shares = {t: lines_of.get(t, 0) / all_lines if all_lines else 0 for t in BRONZE_TABLES}
+    return [replace(t, seconds=t.seconds + parsing * shares[t.table]) for t in loads] + others
+
+
+def stage_lines(wh: Warehouse, lines: DataFrame, run_id: str) -> tuple[DataFrame, DataFrame]:
+    """The parsed lines, and one row per known file with its number and its
+    delivery's verdict, both stored in the run."""
+    base = wh.run_dir("bronze", run_id)
+    extracts.parse_lines(lines).write.mode("errorifexists").partitionBy("table_name").parquet(f"{base}/_parsed")
+    staged = wh.spark.read.schema(extracts.PARSED_SCHEMA).parquet(f"{base}/_parsed")
+    files = extracts.file_stats(lines).where(F.col("table_name").isNotNull())
+    files = files.join(extracts.delivery_status(staged, files), "delivery")
+    files.withColumn("file_no", F.monotonically_increasing_id()).write.mode("errorifexists").parquet(f"{base}/_files")
+    return staged, wh.spark.read.parquet(f"{base}/_files")
+
+
+def write_bronze_tables(wh: Warehouse, staged: DataFrame, files: DataFrame,
+                        run_id: str) -> tuple[list[TableLoad], DataFrame]:
+    """Write the typed rows of accepted files; also ``file_no`` and
+    ``loaded_rows`` of each file, as counted during the writes."""
+    accepted = files.where("accepted").select(F.col("file_name").alias("_accepted"), "file_no", "table_name")
+    numbers = {r["table_name"]: r["n"] for r in accepted.groupBy("table_name").agg(F.count("*").alias("n")).collect()}
+    counts = {t: Observation(f"files.{t}.{run_id}") for t in BRONZE_TABLES}
 
     def table_rows(table: str) -> Callable[[], DataFrame]:
         def build() -> DataFrame:
-            part = staged.where(F.col("table_name") == table)
-            kept = part.join(F.broadcast(accepted) if fits_broadcast(accepted) else accepted,
-                             F.col("delivery") == F.col("_accepted_delivery"), "left_semi")
-            return extracts.typed_rows(kept, table)
+            own = accepted.where(F.col("table_name") == table).drop("table_name")
+            part = staged.where(F.col("table_name") == table).join(own, F.col("file_name") == F.col("_accepted"))
+            # with as many bars as files, the histogram counts each file exactly
+            per_file = F.histogram_numeric("file_no", F.lit(max(2, numbers.get(table, 0))))
+            return extracts.typed_rows(part.observe(counts[table], per_file.alias("files")), table)
         return build
 
-    builders: dict[str, Callable[[], DataFrame]] = {t: table_rows(t) for t in BRONZE_TABLES}
-    builders[QUARANTINE_TABLE] = lambda: extracts.quarantine(staged)
-    builders[FILE_REPORT_TABLE] = lambda: report
-    loads = wh.load_layer("bronze", builders, run_id=run_id, check=_check_bronze_counts,
-                          parallel=LAYER_PARALLELISM)
-    return loads
-
-
-def _check_bronze_counts(wh: Warehouse, run_id: str, loads: list[TableLoad]) -> None:
-    """The rows observed in each table write must equal the loaded rows the
-    per-file report gives for it."""
-    report = wh.spark.read.parquet(wh.table_path("bronze", run_id, FILE_REPORT_TABLE))
-    expected = {r["table_name"]: r["n"] for r in
-                report.groupBy("table_name").agg(F.sum("loaded_rows").alias("n")).collect()}
-    for load in loads:
-        if load.table in BRONZE_TABLES and load.row_count != (expected.get(load.table) or 0):
-            raise RuntimeError(f"bronze {load.table}: wrote {load.row_count} rows, "
-                               f"report expects {expected.get(load.table)}")
+    loads = wh.write_tables("bronze", run_id, {t: table_rows(t) for t in BRONZE_TABLES}, LAYER_PARALLELISM)
+    loaded = [(int(bar["x"]), int(bar["y"])) for t in BRONZE_TABLES for bar in counts[t].get["files"] or []]
+    return loads, wh.spark.createDataFrame(loaded, "file_no long, loaded_rows long")
 
 
 # Default extract files of the two source systems, relative to a source
@@ -139,51 +148,51 @@ def bronze_file_report(wh: Warehouse) -> DataFrame:
 
 
 def load_silver_layer(wh: Warehouse, bronze: Callable[[str], DataFrame],
-                      params: LoadParams = PINNED, refresh_gold: bool = True,
-                      parallel: int = LAYER_PARALLELISM, run_id: str | None = None,
+                      params: LoadParams = PINNED, parallel: int = LAYER_PARALLELISM,
+                      run_id: str | None = None,
                       tables: Sequence[str] = BRONZE_TABLES) -> list[TableLoad]:
     """Rebuild the silver ``tables`` (default: all six) from
     ``bronze(table)``; the others keep their rows.  Each table reads only its
-    own bronze table.  When gold has been published, it is
-    re-derived from the new silver state so the gold views follow."""
+    own bronze table.  Published gold views show the new rows from then on."""
     builders = {t: (lambda t=t: silver.transform(t, bronze(t), params)) for t in tables}
-    loads = wh.load_layer("silver", builders, run_id=run_id, parallel=parallel)
-    if refresh_gold and wh.current("gold"):
-        publish_gold_layer(wh)
-    return loads
+    return wh.load_layer("silver", builders, run_id=run_id, parallel=parallel)
 
 
 # --------------------------------------------------------------------- gold
 
 
-def publish_gold_layer(wh: Warehouse, parallel: int = 2, silver_run: str | None = None) -> list[TableLoad]:
-    """Store the three gold outputs from the current silver tables (or those
-    of ``silver_run``) and point
-    the gold views at them.  The two dimensions are numbered and written
-    (concurrently), then the fact looks up its keys in those stored rows, so
-    every fact key names a stored dimension row."""
-    runs = dict.fromkeys(BRONZE_TABLES, silver_run) if silver_run else wh.current("silver")
-    if not set(BRONZE_TABLES) <= set(runs):
+def publish_gold_layer(wh: Warehouse) -> list[TableLoad]:
+    """Publish the three gold views over silver, and read how many rows each
+    has now."""
+    if not set(BRONZE_TABLES) <= set(wh.folders("silver")):
         raise RuntimeError("silver has not been loaded")
+    wh.define_views("gold", GOLD_STATEMENTS)
+    loads = []
+    for view in GOLD_TABLES:
+        start = time.perf_counter()
+        rows = wh.spark.table(wh.view_name("gold", view)).count()
+        loads.append(TableLoad("gold", view, rows, time.perf_counter() - start))
+    return loads
 
-    def read_silver(table: str) -> DataFrame:
-        return wh.read_run("silver", runs[table], table)
 
-    gold_run = new_run_id()
-    dims = wh.write_tables("gold", gold_run, {
-        "dim_customers": lambda: gold.dim_customers(read_silver("crm_cust_info"), read_silver("erp_cust_az12"),
-                                                    read_silver("erp_loc_a101")),
-        "dim_products": lambda: gold.dim_products(read_silver("crm_prd_info"), read_silver("erp_px_cat_g1v2")),
+def materialize_gold(wh: Warehouse, parallel: int = 2) -> list[TableLoad]:
+    """Store the three gold outputs of the current silver tables in the
+    ``snapshot`` layer, for readers that come often.  The two dimensions are
+    numbered and written (concurrently), then the fact looks up its keys in
+    those stored rows, so every fact key names a stored dimension row."""
+    silver_tables = {t: wh.read("silver", t) for t in BRONZE_TABLES}
+    run_id = new_run_id()
+    dims = wh.write_tables("snapshot", run_id, {
+        "dim_customers": lambda: gold.dim_customers(silver_tables["crm_cust_info"], silver_tables["erp_cust_az12"],
+                                                    silver_tables["erp_loc_a101"]),
+        "dim_products": lambda: gold.dim_products(silver_tables["crm_prd_info"], silver_tables["erp_px_cat_g1v2"]),
     }, parallel=parallel)
-
-    def stored(table: str) -> DataFrame:
-        return wh.spark.read.parquet(wh.table_path("gold", gold_run, table))
-
-    fact = wh.write_tables("gold", gold_run, {
-        "fact_sales": lambda: gold.fact_sales(read_silver("crm_sales_details"), stored("dim_products"),
-                                              stored("dim_customers")),
+    fact = wh.write_tables("snapshot", run_id, {
+        "fact_sales": lambda: gold.fact_sales(silver_tables["crm_sales_details"],
+                                              *[wh.read_run("snapshot", run_id, t)
+                                                for t in ("dim_products", "dim_customers")]),
     })
-    wh.commit("gold", gold_run, list(GOLD_TABLES))
+    wh.commit("snapshot", run_id, list(GOLD_TABLES))
     return dims + fact
 
 
@@ -198,9 +207,8 @@ def refresh_warehouse(wh: Warehouse, lines: DataFrame, params: LoadParams = PINN
     run_id = new_run_id()
     bronze_loads = load_bronze_layer(wh, lines, run_id)
     result.loads += [t for t in bronze_loads if t.table in BRONZE_TABLES]
-    result.loads += load_silver_layer(wh, lambda t: wh.read_run("bronze", run_id, t), params,
-                                      refresh_gold=False, run_id=run_id)
-    result.loads += publish_gold_layer(wh, silver_run=run_id)
+    result.loads += load_silver_layer(wh, lambda t: wh.read_run("bronze", run_id, t), params, run_id=run_id)
+    result.loads += publish_gold_layer(wh)
     return result
 
 
@@ -256,34 +264,40 @@ def load_silver(spark: SparkSession, source_dir: str, params: LoadParams = PINNE
     return _rows_frame(spark, [(t.table, t.row_count) for t in loads], "table_name string, row_count bigint")
 
 
+def own_warehouse(spark: SparkSession) -> Warehouse:
+    """A warehouse for this call alone, which no other load can change."""
+    own = new_run_id().replace("-", "_")
+    return Warehouse(spark, f"{warehouse_root(spark)}/single/{own}",
+                     {layer: f"{layer}_{own}" for layer in LAYERS})
+
+
 def publish_gold(spark: SparkSession, source_dir: str, params: LoadParams = PINNED) -> DataFrame:
     """Load silver from the typed raw tables, publish the gold views and
     report their rows as read through the views."""
-    wh, run_id = Warehouse(spark), new_run_id()
-    load_silver_layer(wh, lambda t: read_typed(spark, source_dir, t), params, refresh_gold=False, run_id=run_id)
-    publish_gold_layer(wh, silver_run=run_id)
-    rows = [(t, spark.table(wh.view_name("gold", t)).count()) for t in GOLD_TABLES]
+    wh = own_warehouse(spark)
+    load_silver_layer(wh, lambda t: read_typed(spark, source_dir, t), params)
+    rows = [(t.table, t.row_count) for t in publish_gold_layer(wh)]
     return _rows_frame(spark, rows, "view_name string, row_count bigint")
 
 
 def gold_materialize(spark: SparkSession, source_dir: str, params: LoadParams = PINNED) -> DataFrame:
     """Store the three gold tables from one silver state; rows per table."""
-    wh, run_id = Warehouse(spark), new_run_id()
-    load_silver_layer(wh, lambda t: read_typed(spark, source_dir, t), params, refresh_gold=False, run_id=run_id)
-    loads = publish_gold_layer(wh, silver_run=run_id)
-    return _rows_frame(spark, [(t.table, t.row_count) for t in loads], "table_name string, row_count bigint")
+    wh = own_warehouse(spark)
+    load_silver_layer(wh, lambda t: read_typed(spark, source_dir, t), params)
+    return _rows_frame(spark, [(t.table, t.row_count) for t in materialize_gold(wh)],
+                       "table_name string, row_count bigint")
 
 
 def warehouse_refresh(spark: SparkSession, source_dir: str, params: LoadParams = PINNED) -> DataFrame:
     """Run the whole warehouse from the raw extracts; rows of every table of
     every layer."""
-    result = refresh_warehouse(Warehouse(spark), _lines(spark, source_dir), params)
+    result = refresh_warehouse(own_warehouse(spark), _lines(spark, source_dir), params)
     return _rows_frame(spark, result.rows(), "layer string, table_name string, row_count bigint")
 
 
 def load_report(spark: SparkSession, source_dir: str, params: LoadParams = PINNED) -> DataFrame:
     """Rows and seconds of every bronze and silver table load of a whole
     warehouse run."""
-    result = refresh_warehouse(Warehouse(spark), _lines(spark, source_dir), params)
+    result = refresh_warehouse(own_warehouse(spark), _lines(spark, source_dir), params)
     rows = [(t.layer, t.table, t.row_count, float(t.seconds)) for t in result.loads if t.layer != "gold"]
     return _rows_frame(spark, rows, "layer string, table_name string, row_count bigint, seconds double")

@@ -93,15 +93,15 @@ class StoredModel:
 
     @cached_property
     def dim_customers(self) -> DataFrame:
-        return self.wh.read("gold", "dim_customers")
+        return self.wh.read("snapshot", "dim_customers")
 
     @cached_property
     def dim_products(self) -> DataFrame:
-        return self.wh.read("gold", "dim_products")
+        return self.wh.read("snapshot", "dim_products")
 
     @cached_property
     def fact_sales(self) -> DataFrame:
-        return self.wh.read("gold", "fact_sales")
+        return self.wh.read("snapshot", "fact_sales")
 
     @cached_property
     def customer_attributes(self) -> DataFrame:

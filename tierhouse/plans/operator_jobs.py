@@ -13,11 +13,10 @@ from tierhouse.operators.joins import add_hash_salt, left_join, skew_aware_left_
 from tierhouse.operators.projection import project_rename
 from tierhouse.params import PINNED, LoadParams
 from tierhouse.plans import gold
-from tierhouse.plans.loads import GOLD_TABLES, load_silver_layer, publish_gold_layer
+from tierhouse.plans.loads import GOLD_TABLES, load_silver_layer, own_warehouse, publish_gold_layer
 from tierhouse.plans.model import Model
 from tierhouse.schemas import BRONZE_SCHEMAS, BRONZE_TABLES, SILVER_SCHEMAS, audit_stamp, conform
-from tierhouse.session import new_run_id, warehouse_root
-from tierhouse.warehouse import LAYERS, Warehouse
+from tierhouse.warehouse import Warehouse
 
 
 def _m(spark: SparkSession, source_dir: str, params: LoadParams = PINNED) -> Model:
@@ -40,18 +39,11 @@ def audit_timestamp(spark: SparkSession, source_dir: str, params: LoadParams = P
     return audit_stamp(_m(spark, source_dir, params).bronze("erp_px_cat_g1v2"), params.loaded_at)
 
 
-def _own_warehouse(spark: SparkSession) -> Warehouse:
-    """A warehouse for this call alone, which no other load can change."""
-    own = new_run_id().replace("-", "_")
-    return Warehouse(spark, f"{warehouse_root(spark)}/single/{own}",
-                     {layer: f"{layer}_{own}" for layer in LAYERS})
-
-
 def full_refresh(spark: SparkSession, source_dir: str, params: LoadParams = PINNED) -> DataFrame:
     """Load the raw locations into a stored table, then load the cleaned
     locations into it: only the second load's rows remain."""
     m = _m(spark, source_dir, params)
-    wh = _own_warehouse(spark)
+    wh = own_warehouse(spark)
     wh.load_layer("bronze", {"erp_loc_a101": lambda: m.bronze("erp_loc_a101")})
     wh.load_layer("bronze", {"erp_loc_a101": lambda: m.silver("erp_loc_a101").select("cid", "cntry")})
     return wh.read("bronze", "erp_loc_a101")
@@ -61,7 +53,7 @@ def view_publish(spark: SparkSession, source_dir: str, params: LoadParams = PINN
     """Publish the categories as a view, reload the table behind it, and read
     the view: it shows the reloaded rows."""
     m = _m(spark, source_dir, params)
-    wh = _own_warehouse(spark)
+    wh = own_warehouse(spark)
     wh.load_layer("silver", {"erp_px_cat_g1v2": lambda: m.bronze("erp_px_cat_g1v2")})
     view = wh.view_name("silver", "erp_px_cat_g1v2")
     wh.load_layer("silver", {"erp_px_cat_g1v2": lambda: m.silver("erp_px_cat_g1v2")})
@@ -72,7 +64,7 @@ def single_table_reload(spark: SparkSession, source_dir: str, params: LoadParams
     """Load silver without any locations and publish gold, then reload the
     locations alone; rows of each silver table and gold view before and after."""
     m = _m(spark, source_dir, params)
-    wh = _own_warehouse(spark)
+    wh = own_warehouse(spark)
     late = "erp_loc_a101"
     views = [("silver", t) for t in BRONZE_TABLES] + [("gold", t) for t in GOLD_TABLES]
 
@@ -91,7 +83,7 @@ def recreate_typed_tables(spark: SparkSession, source_dir: str, params: LoadPara
     """Load the bronze and silver tables, then create all of them anew: empty,
     with their declared columns."""
     m = _m(spark, source_dir, params)
-    wh = _own_warehouse(spark)
+    wh = own_warehouse(spark)
     wh.load_layer("bronze", {t: (lambda t=t: m.bronze(t)) for t in BRONZE_TABLES}, parallel=3)
     load_silver_layer(wh, lambda t: wh.read("bronze", t), params)
     found = []

@@ -3,7 +3,8 @@
 Each micro-batch of arriving lines is parsed and staged (once per epoch).
 A delivery is handled when all six of its files have been staged: accepted
 when every data line parses, and then appended to the six bronze tables;
-rejected otherwise, its failing lines kept in a quarantine table.  Each
+rejected otherwise, its failing lines kept in a quarantine table.  Until then
+its files are reported as not accepted.  Each
 table's ledger records the deliveries it holds, so a restart that handles a
 delivery again adds nothing twice.
 """
@@ -108,9 +109,10 @@ class ExtractIngest:
         if not ready:
             return
         lines = self._staged_lines_of(ready)
-        status = {r["delivery"]: r["accepted"] for r in extracts.delivery_status(lines).collect()}
+        status = {r["delivery"]: r["accepted"] for r in extracts.delivery_status(
+            lines, files.where(F.col("delivery").isin(ready))).collect()}
         for delivery in ready:
-            accepted = status.get(delivery, True)
+            accepted = status[delivery]
             mine = lines.where(F.col("delivery") == delivery)
             if accepted:
                 for table, ledger in self.tables.items():
@@ -140,7 +142,14 @@ class ExtractIngest:
         return self.spark.read.schema(_PARSED_SCHEMA).parquet(*paths).where(F.col("delivery").isin(deliveries))
 
     def read_report(self) -> DataFrame:
-        return self.report.read(REPORT_SCHEMA)
+        """One row per file that has arrived.  Files of a delivery that still
+        lacks others are not accepted (yet)."""
+        handled = self.report.read(REPORT_SCHEMA)
+        waiting = (self.staged_files.read(_FILES_SCHEMA).where(F.col("table_name").isNotNull())
+                   .join(handled.select("file_name"), "file_name", "left_anti"))
+        return handled.unionByName(waiting.select(
+            "file_name", "table_name", F.lit(False).alias("accepted"), "data_lines",
+            F.lit(0).cast("long").alias("loaded_rows")))
 
     def read_table(self, table: str) -> DataFrame:
         return self.tables[table].read(BRONZE_SCHEMAS[table])

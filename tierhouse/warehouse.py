@@ -1,4 +1,4 @@
-"""A warehouse of three layers stored as Parquet under one root folder.
+"""A warehouse of layers stored as Parquet under one root folder.
 
 Every load of a layer writes all of its tables into a fresh run folder
 (``<root>/<layer>/runs/<run_id>/<table>``) and only then publishes the run:
@@ -8,6 +8,11 @@ therefore never sees a partly written table, a failed or stopped load leaves
 the layer exactly as the last committed run left it, and a new session
 finds the current tables again from the commit log (``attach``).
 
+A table is one folder after a full load.  Incremental loads add folders to it,
+or replace some of them; each commit lists all folders that make up the table.
+The gold layer holds views defined by SQL over silver; ``snapshot`` holds
+stored copies of them.
+
 Repointing the six views of a layer is not one atomic catalog step; a reader
 that resolves two views during a publish may see one old and one new table.
 The commit log, which decides what a new session reads, gets one new file
@@ -33,7 +38,7 @@ from pyspark.sql import types as T
 
 from tierhouse.session import new_run_id, warehouse_root
 
-LAYERS = ("bronze", "silver", "gold")
+LAYERS = ("bronze", "silver", "gold", "snapshot")
 _SPARK_ERRORS = (PySparkException, Py4JError)
 
 _COMMIT_SCHEMA = T.StructType([
@@ -41,7 +46,11 @@ _COMMIT_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
     T.StructField("tables", T.ArrayType(T.StringType())),
     T.StructField("committed_at", T.TimestampNTZType()),
+    # of tables that aren't just this run's: folders below the layer's
+    T.StructField("folders", T.MapType(T.StringType(), T.ArrayType(T.StringType()))),
+    T.StructField("delivery", T.StringType()),
 ])
+_VIEW_SCHEMA = "seq bigint, view string, statement string"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -120,14 +129,42 @@ class Warehouse:
         for layer in LAYERS:
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.namespaces[layer]}")
 
-    def _point_views(self, layer: str, runs: Mapping[str, str]) -> None:
+    def _point_views(self, layer: str, tables: Mapping[str, list[str]]) -> None:
+        """Point the catalog views at the folders that hold each table."""
         with _VIEWS:
             self.create_namespaces()
-            for table, run_id in runs.items():
-                path = self.table_path(layer, run_id, table)
+            for table, folders in tables.items():
+                base = self.layer_dir(layer)
+                path = f"{base}/{folders[0]}" if len(folders) == 1 else f"{base}/{{{','.join(folders)}}}"
                 self.spark.sql(f"CREATE OR REPLACE VIEW {self.view_name(layer, table)} AS "
                                f"SELECT * FROM parquet.`{path}`")
 
+    def define_views(self, layer: str, statements: Mapping[str, str]) -> None:
+        """Publish views by their SQL, in the given order, and remember them for
+        new sessions.  They show what the tables they name hold when read;
+        ``{silver}`` and the like stand for the layers' schemas."""
+        self._create_defined(layer, statements)
+        log, seq = f"{self.layer_dir(layer)}/_views", 0
+        if path_exists(self.spark, log):
+            seq = self.spark.read.schema(_VIEW_SCHEMA).json(log).agg(F.max("seq") + 1).first()[0] or 0
+        records = [json.dumps({"seq": seq, "view": view, "statement": text}) for view, text in statements.items()]
+        write_new_file(self.spark, f"{log}/{seq:012d}-{new_run_id()}.json", "\n".join(records) + "\n")
+
+    def _create_defined(self, layer: str, statements: Mapping[str, str]) -> None:
+        with _VIEWS:
+            self.create_namespaces()
+            for view, text in statements.items():
+                self.spark.sql(f"CREATE OR REPLACE VIEW {self.view_name(layer, view)} AS {text.format(**self.namespaces)}")
+
+    def defined_views(self, layer: str) -> dict[str, str]:
+        """The latest SQL of each view of the layer, in their order."""
+        log = f"{self.layer_dir(layer)}/_views"
+        if not path_exists(self.spark, log):
+            return {}
+        rows = self.spark.read.schema(_VIEW_SCHEMA).json(log).collect()
+        last = max(r["seq"] for r in rows)
+        return {r["view"]: r["statement"] for r in rows if r["seq"] == last}
+
     # ---------------------------------------------------------------- commits
 
     def _commits_path(self, layer: str) -> str:
@@ -144,21 +181,41 @@ class Warehouse:
         latest = runs.groupBy("table").agg(F.max(F.struct("seq", "committed_at", "run_id")).alias("c"))
         return {r["table"]: r["c"]["run_id"] for r in latest.collect()}
 
-    def commit(self, layer: str, run_id: str, tables: list[str]) -> None:
+    def folders(self, layer: str) -> dict[str, list[str]]:
+        """The folders that make up each published table, below the layer's."""
+        commits = self._log(layer).select(F.explode("tables").alias("table"), "seq", "committed_at", "run_id", "folders")
+        latest = commits.groupBy("table").agg(
+            F.max_by(F.struct("run_id", F.col("folders")[F.col("table")].alias("parts")),
+                     F.struct("seq", "committed_at", "run_id")).alias("c"))
+        return {r["table"]: r["c"]["parts"] or [f"runs/{r['c']['run_id']}/{r['table']}"] for r in latest.collect()}
+
+    def deliveries(self, layer: str) -> set[str]:
+        """Deliveries that incremental loads have committed since the layer's
+        tables were last loaded whole."""
+        log = self._log(layer)
+        whole = log.filter("delivery IS NULL").agg(F.coalesce(F.max("seq"), F.lit(-1))).first()[0]
+        return {r[0] for r in log.filter((F.col("seq") > whole) & F.col("delivery").isNotNull())
+                .select("delivery").collect()}
+
+    def commit(self, layer: str, run_id: str, tables: list[str],
+               folders: Mapping[str, list[str]] | None = None, delivery: str | None = None) -> None:
         """Publish fully written tables of a run: one new file in the commit
-        log, numbered after the commits before it, then the catalog views."""
+        log, numbered after the commits before it, then the catalog views.
+        ``folders`` lists all parts of tables that hold more than this run's rows."""
         seq = self._log(layer).agg(F.coalesce(F.max("seq") + 1, F.lit(0))).first()[0]
         record = {"seq": seq, "run_id": run_id, "tables": tables,
-                  "committed_at": _dt.datetime.now().isoformat()}
+                  "committed_at": _dt.datetime.now().isoformat(), "folders": folders, "delivery": delivery}
         write_new_file(self.spark, f"{self._commits_path(layer)}/{seq:012d}-{run_id}.json",
                        json.dumps(record) + "\n")
-        self._point_views(layer, dict.fromkeys(tables, run_id))
+        self._point_views(layer, {t: (folders or {}).get(t) or [f"runs/{run_id}/{t}"] for t in tables})
 
     def attach(self) -> None:
-        """Point the catalog views at every layer's committed run (for a new
-        session, or after a stop)."""
+        """Point the catalog views at every layer's committed tables, and create
+        the defined views (for a new session, or after a stop)."""
+        for layer in LAYERS:
+            self._point_views(layer, self.folders(layer))
         for layer in LAYERS:
-            self._point_views(layer, self.current(layer))
+            self._create_defined(layer, self.defined_views(layer))
 
     def recreate_tables(self, layer: str, schemas: Mapping[str, T.StructType]) -> list[TableLoad]:
         """Publish empty tables with the given schemas as the layer's current
@@ -169,11 +226,13 @@ class Warehouse:
     # ---------------------------------------------------------------- reading
 
     def read(self, layer: str, table: str) -> DataFrame:
-        """The current rows of a published table."""
-        run_id = self.current(layer).get(table)
-        if run_id is None:
-            raise KeyError(f"{layer}.{table} has not been published")
-        return self.read_run(layer, run_id, table)
+        """The current rows of a published table or defined view."""
+        parts = self.folders(layer).get(table)
+        if parts is not None:
+            return self.spark.read.parquet(*[f"{self.layer_dir(layer)}/{part}" for part in parts])
+        if table in self.defined_views(layer):
+            return self.spark.table(self.view_name(layer, table))
+        raise KeyError(f"{layer}.{table} has not been published")
 
     def read_run(self, layer: str, run_id: str, table: str) -> DataFrame:
         """The rows that one run wrote, whatever was published since."""
