@@ -64,6 +64,33 @@ def sales_by_year_country_category(spark: SparkSession, source_dir: str,
     return by_year_country_category(Model(spark, source_dir, params).sales_with("country", "category"))
 
 
+def cube_by_year_country_category(base: DataFrame) -> DataFrame:
+    """The flagship report with every subtotal and the grand total.  A column
+    is NULL where it is totalled; its ``..._total`` flag tells such rows from
+    groups whose value is NULL.
+
+    Lines are first summed per group, order and customer, so the eight levels
+    multiply these sums, not the lines."""
+    levels = ["order_year", "country", "category"]
+    per_order = base.groupBy(F.year("order_date").alias("order_year"), "country", "category",
+                             "order_number", "customer_id").agg(
+        _sum("sales_amount").alias("sales_amount"), _sum("quantity").alias("quantity"), _lines().alias("lines"))
+    names = [f"{c.removeprefix('order_')}_total" for c in levels]
+    cube = per_order.cube(*levels).agg(
+        *[(F.grouping(c) == 1).alias(name) for c, name in zip(levels, names, strict=True)],
+        F.sum("sales_amount").alias("sales_amount"), F.sum("quantity").alias("quantity"),
+        F.count_distinct("order_number").alias("orders"), F.sum("lines").alias("lines"),
+        F.count_distinct("customer_id").alias("customers"))
+    # without rows, Spark still gives a grand total
+    return cube.where(F.col("lines").isNotNull())
+
+
+def sales_cube(spark: SparkSession, source_dir: str, params: LoadParams = PINNED) -> DataFrame:
+    """Sales by order year, country and category, with all subtotals."""
+    return cube_by_year_country_category(
+        Model(spark, source_dir, params).sales_with("country", "category", "customer_id"))
+
+
 def monthly(base: DataFrame) -> DataFrame:
     return base.groupBy(_month("order_date").alias("month")).agg(
         _sum("sales_amount").alias("sales_amount"),

@@ -189,13 +189,10 @@ class Warehouse:
                      F.struct("seq", "committed_at", "run_id")).alias("c"))
         return {r["table"]: r["c"]["parts"] or [f"runs/{r['c']['run_id']}/{r['table']}"] for r in latest.collect()}
 
-    def deliveries(self, layer: str) -> set[str]:
-        """Deliveries that incremental loads have committed since the layer's
-        tables were last loaded whole."""
-        log = self._log(layer)
-        whole = log.filter("delivery IS NULL").agg(F.coalesce(F.max("seq"), F.lit(-1))).first()[0]
-        return {r[0] for r in log.filter((F.col("seq") > whole) & F.col("delivery").isNotNull())
-                .select("delivery").collect()}
+    def deliveries(self, layer: str) -> dict[str, str]:
+        """The run of each delivery that the layer's tables hold."""
+        return {r["delivery"]: r["run_id"] for r in
+                self._log(layer).where(F.col("delivery").isNotNull()).select("delivery", "run_id").collect()}
 
     def commit(self, layer: str, run_id: str, tables: list[str],
                folders: Mapping[str, list[str]] | None = None, delivery: str | None = None) -> None:
