@@ -58,3 +58,32 @@ def test_text_after_elements_without_an_end_tag_stays():
                 '<svg><use href="#a"/>hidden</svg>', '<svg title="a>b">hidden</svg >', "<iframe/>hidden</iframe>"):
         text = "".join(t for _, t in parse(f"<p>before{odd}after</p><svg>hidden</svg><p>end</p>").texts)
         assert text.split() == ["beforeafter", "end"], odd
+
+
+def test_hand_written_pages(spark):
+    """Articles with few paragraphs, with and without a heading or any marks."""
+    prose = " ".join(f"word{i}" for i in range(60))
+    menu = '<nav><ul><li><a href="/">Home</a></li><li><a href="/b">About us</a></li></ul></nav>'
+    foot = "<footer><p>Copyright 2024 Example</p></footer>"
+    cases = {prose: prose, f"{prose}\n\n{prose}": f"{prose} {prose}",
+             f"<svg><p>{prose}</p><svg></svg><p>{prose}</p>": f"{prose} {prose}",
+             f'<div class="cookie-notice"><p>We use cookies.</p></div><article><p>{prose}</p></article>': prose,
+             f'<article><p>{prose}</p></article><section class="comments"><h2>Comments</h2><p>{prose}</p><p>{prose}</p>'
+             "</section>": prose}
+    for count in (1, 2, 3):
+        text = " ".join(f"{prose} {i}." for i in range(count))
+        own = "".join(f"<p>{prose} {i}.</p>" for i in range(count))
+        cases |= {
+            own: text, f"<html><body>{own}</body></html>": text, f"<article>{own}</article>": text,
+            f"<html><body>{menu}<article>{own}</article>{foot}</body></html>": text,
+            f'<html><body>{menu}<div class="post-content">{own}</div>{foot}</body></html>': text,
+            f'<html><body><svg viewBox="0 0 1 1"><path d="M0"><article>{own}</article>{foot}</body></html>': text,
+            f"<html><body>{menu}<article><header><h1>The title</h1></header>{own}</article>{foot}</body></html>":
+                f"The title {text}",
+            f'<main><h1>The title</h1>{own}</main><aside class="sidebar"><h3>Related</h3><ul><li><a href=x>Other</a></li>'
+            f"</ul></aside>{foot}": f"The title {text}"}
+    rows = main_texts(spark.createDataFrame([(i, "u", p) for i, p in enumerate(cases)],
+                                            "page_id long, url string, html string")).collect()
+    wrong = {list(cases)[r.page_id]: r.text for r in rows if r.text != list(cases.values())[r.page_id]}
+    assert not wrong
+    assert main_texts(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0

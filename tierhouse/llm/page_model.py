@@ -20,7 +20,10 @@ import numpy as np
 # A self-closed svg has no end tag, and <svg-icon> is another element than <svg>.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<svg(?=[\s/])(?:[^<>\"']|\"[^\"]*\"|'[^']*')*/>"
-    r"|<(script|style|noscript|template|title|svg|iframe|textarea)(?=[\s/>]|\Z).*?(?:</\1(?:[\s/][^>]*)?>|\Z)"
+    # as in browsers, an open svg also ends where page text begins
+    r"|<svg(?=[\s/>]|\Z).*?(?:</svg(?:[\s/][^>]*)?>|\Z|(?=<(?:p|div|article|section|main|h[1-6]|[uod]l|li|table"
+    r"|blockquote|pre|span|b|i|em|strong|img|br)[\s/>]))"
+    r"|<(script|style|noscript|template|title|iframe|textarea)(?=[\s/>]|\Z).*?(?:</\1(?:[\s/][^>]*)?>|\Z)"
     r"|<[!?][^>]*>?|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
 _NAMES = re.compile(r"""\b(class|id|role|data-main)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|\d+")
@@ -44,7 +47,7 @@ _CLASSES = ["content article post entry story main text body", "ad ads advert ad
             "share social login search form signup rating", "header masthead top logo", "complementary contentinfo"]
 _TAG_AT = {tag: i for i, group in enumerate(_TAGS) for tag in group.split()}
 _CLASS_AT = {name: len(_TAGS) + i for i, group in enumerate(_CLASSES) for name in group.split()}
-_WIDTH = len(_TAGS) + len(_CLASSES) + 4
+_WIDTH = len(_TAGS) + len(_CLASSES) + 6
 
 
 @dataclass
@@ -91,7 +94,8 @@ def parse(html: str) -> Tree:
             continue
         if tag in _ENDS_SAME and stack[-1][0] in _ENDS_SAME[tag] or stack[-1][0] == "p":
             stack.pop()
-        node = len(tree.parent)
+        root = tag == "html" and len(tree.parent) == 1
+        node = 0 if root else len(tree.parent)
         above = stack[-1][1]
         signs = {_TAG_AT[tag]} if tag in _TAG_AT else set()
         label = tree.label[above]
@@ -101,6 +105,10 @@ def parse(html: str) -> Tree:
                 label = int(value)
             else:
                 signs |= {_CLASS_AT[p] for p in map(str.lower, _PARTS.findall(value)) if p in _CLASS_AT}
+        if root:  # the page itself, which stands for <html> also where that is missing
+            tree.signs[0] |= signs
+            tree.label[0] = label
+            continue
         for column, value in ((tree.parent, above), (tree.depth, tree.depth[above] + 1),
                               (tree.signs, signs), (tree.chars, 0), (tree.linked, 0), (tree.label, label)):
             column.append(value)
@@ -127,8 +135,13 @@ class Forest:
                    [i for s in signs for i in s]] = 1
         chars = np.concatenate([t.chars for t in trees]).astype(float)
         linked = np.concatenate([t.linked for t in trees]) / np.maximum(chars, 1)
-        self.looks[:, -4:] = np.stack([np.ones_like(chars), np.minimum(np.log1p(chars), 6) / 6,
-                                       linked, chars == 0], axis=1)
+        within = chars.copy()  # text of a block and all below it
+        for level in reversed(self.levels):
+            np.add.at(within, self.parent[level], within[level])
+        # of blocks that only hold others: a short paragraph counts as much as a long one
+        share = (chars == 0) * within / np.maximum(np.repeat(within[self.starts[:-1]], sizes), 1)
+        self.looks[:, -6:] = np.stack([np.ones_like(chars), (chars == 0) * np.minimum(np.log1p(within), 8) / 8, share,
+                                       np.minimum(np.log1p(chars), 6) / 6, linked, chars == 0], axis=1)
         self.label = np.concatenate([t.label for t in trees])
 
     def beliefs(self, weights: np.ndarray, pair: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -212,13 +225,13 @@ def labelled_page(pick: random.Random) -> str:
         return block("ul", "", "".join(block("li", "", f'<a href="/x">{prose(1, 3)}</a>')
                                        for _ in range(count)))
 
-    def paragraphs(count: int) -> str:
-        return "".join(block("p", "", prose(1, 90)) for _ in range(count))
+    def paragraphs(count: int, longest: int = 90) -> str:
+        return "".join(block("p", "", prose(1, longest)) for _ in range(count))
 
     def noise(kind: str) -> str:
         wrapped = pick.random() < 0.5
         inner = {"menu": links(pick.randint(3, 9)), "links": links(pick.randint(2, 6)),
-                 "prose": paragraphs(pick.randint(1, 3)) if wrapped else prose(2, 40),
+                 "prose": paragraphs(pick.randint(1, 3), pick.choice([20, 20, 20, 90])) if wrapped else prose(2, 40),
                  "form": f"<label>{prose(1, 4)}</label><input><button>{prose(1, 2)}</button>"}
         tag, names, body = pick.choice({
             "before": [("nav", ["", "menu", "navbar"], "menu"), ("div", ["nav", "menu", "breadcrumbs"], "menu"),
@@ -235,9 +248,18 @@ def labelled_page(pick: random.Random) -> str:
                       ("div", ["comments", "comment-list", "replies"], "prose"),
                       ("section", ["comments"], "prose"), ("div", ["ad", "ads"], "prose"),
                       ("form", ["login", ""], "form")]}[kind])
-        return block(tag, pick.choice(names), inner[body], 0)
-
-    parts = [block(pick.choice(["h1", "h1", "h2"]), "", prose(2, 12)), paragraphs(pick.randint(1, 9))]
+        heading = block(pick.choice(["h2", "h3", "h4"]), "", prose(1, 4)) if pick.random() < 0.3 else ""
+        return block(tag, pick.choice(names), heading + inner[body], 0)
+
+    if pick.random() < 0.2:  # nothing but text
+        text = pick.choice([prose(20, 200), paragraphs(pick.choice([1, 1, 2, 3]))])
+        return f'<html data-main="1">{pick.choice([text, block("body", "", text)])}</html>'
+    count = pick.choice([1, 1, 2, 2, 3, 3, 4, 6, 9]) if pick.random() < 0.85 else pick.randint(10, 50)
+    parts = [paragraphs(count, 90 if count < 10 else 4)]  # very many are short, as in lyrics
+    if pick.random() < 0.6:
+        heading = block(pick.choice(["h1", "h1", "h2"]), "", prose(2, 12))
+        in_header = pick.random() < 0.3
+        parts.insert(0, block("header", pick.choice(["", "entry-header"]), heading) if in_header else heading)
     for extra in (block("ul", "", "".join(block("li", "", prose(2, 20)) for _ in range(3))),
                   block("blockquote", "", prose(5, 40)), block("h2", "", prose(1, 6)), prose(3, 40),
                   block("table", "", block("tr", "", block("td", "", prose(1, 6)) * 2))):
@@ -247,15 +269,19 @@ def labelled_page(pick: random.Random) -> str:
         parts.insert(pick.randint(0, len(parts)), noise("inside"))
     tag, name = pick.choice([("article", ""), ("article", "post"), ("main", ""), ("div", "content"),
                              ("div", "post-body"), ("div", "entry-content"), ("div", "article-text"),
-                             ("section", "story"), ("div", ""), ("td", "")])
-    body = "".join([*[noise("before") for _ in range(pick.randint(0, 3))],
-                    block(tag, name, "".join(parts), 1),
+                             ("div", "post-content"), ("section", "story"), ("div", ""), ("div", ""), ("td", "")])
+    main = block(tag, name, "".join(parts), 1)
+    if count < 4 and pick.random() < 0.2:  # a short text beside menus and footers
+        own = re.compile(r"<(p|h1|h2|ul|blockquote|table|header)(?=[\s>])")
+        main = "".join(p if 'data-main="0"' in p else own.sub(r'<\1 data-main="1"', p) for p in parts if p[0] == "<")
+    body = "".join([*[noise("before") for _ in range(pick.randint(0, 3))], main,
                     *[noise("after") for _ in range(pick.randint(0, 3))]])
-    return f"<html><body>{block('div', 'wrapper', body) if pick.random() < 0.3 else body}</body></html>"
+    body = block("div", "wrapper", body) if pick.random() < 0.3 else body
+    return f"<html><body>{body}</body></html>"
 
 
 @functools.cache
-def default_model(pages: int = 600, seed: int = 9) -> PageModel:
+def default_model(pages: int = 1_200, seed: int = 9) -> PageModel:
     """The model learned from labelled pages in common layouts."""
     pick = random.Random(seed)
     return train([labelled_page(pick) for _ in range(pages)])

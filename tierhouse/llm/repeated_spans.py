@@ -229,7 +229,8 @@ def _count_in_buckets(packed: DataFrame, window: int) -> DataFrame:
 
 
 def _repeated_runs(docs: DataFrame, noted: DataFrame, window: int, bucket_limit: int) -> DataFrame:
-    met_again = noted.groupBy("minimiser").count().filter("count > 1").select("minimiser")
+    # stored, so that the join doesn't keep the grouping's shuffle and Spark can split a common minimiser
+    met_again = stored(noted.groupBy("minimiser").count().filter("count > 1").select("minimiser"), "met-again")
     noted = stored(noted.join(met_again, "minimiser"), "repeated-minimisers")
     # all first() of one aggregate take the same row
     contents = noted.groupBy("minimiser", "content").agg(
@@ -238,9 +239,9 @@ def _repeated_runs(docs: DataFrame, noted: DataFrame, window: int, bucket_limit:
     contents = stored(contents, "span-contents")
     whole = noted.join(contents.filter("copies > 1").select("minimiser", "content"),
                        ["minimiser", "content"]).select("row_key", "first", "windows")
-    open_ones = contents.groupBy("minimiser").agg(
+    open_ones = stored(contents.groupBy("minimiser").agg(
         F.count("*").alias("different"), F.min("copies").alias("least"),
-    ).filter("different > 1 AND least = 1")
+    ).filter("different > 1 AND least = 1"), "open-minimisers")
     chosen = contents.join(open_ones, "minimiser")
     in_buckets = _count_in_buckets(
         _pack(docs, chosen.filter(F.col("different") <= bucket_limit), window, singly=False), window)

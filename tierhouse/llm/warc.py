@@ -26,6 +26,7 @@ from tierhouse.llm.texts import stored, with_row_key
 
 REVISIT_BYTES = 1_000
 READ_GAP = 64 << 10
+TASK_BYTES = 128 << 20
 READ_BYTES = 8 << 20
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _UNSAFE = re.compile(r"[\x00-\x20\x7f]")
@@ -174,5 +175,8 @@ def read_records(index: DataFrame, path: str, payload: bool = True) -> DataFrame
                 int(http["Content-Length"]), digest, kind, other and _page(other),
                 content if kind == "response" else None)
 
-    return (index.select("file", "offset", "length").repartitionByRange("file", "offset")
+    # the index says little of how much there is to read, so Spark can't tell how many tasks that takes
+    size = index.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
+    tasks = max(index.sparkSession.sparkContext.defaultParallelism, -(-size // TASK_BYTES))
+    return (index.select("file", "offset", "length").repartitionByRange(tasks, "file", "offset")
             .sortWithinPartitions("file", "offset").mapInArrow(read, schema))
