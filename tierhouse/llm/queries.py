@@ -72,8 +72,9 @@ def benchmark_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How often every document is taken to reach the sources' weights."""
-    mixed = mixture.mix(read_table(spark, source_dir, "documents"))
+    """How often every document is taken so that half of each domain's tokens
+    are English, and the rest is split by the size of languages and sources."""
+    mixed = mixture.mix(read_table(spark, source_dir, "documents"), targets={(mixture.ANY, "en"): 0.5})
     return mixed.select("doc_id", F.col("_domain").alias("domain"), "lang", "source",
                         F.col("_tokens").alias("n_tokens"), F.col("_epochs").alias("epochs"))
 
