@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import random
 from itertools import combinations
 
+import pytest
+
 from tests.llm.rows import documents, stored, words
 from tierhouse.llm.decontaminate import overlaps, without_overlaps
 
@@ -60,3 +63,30 @@ def test_any_two_changed_words_of_a_passage(spark, scratch_dir):
     docs = stored(spark, documents(spark, texts), scratch_dir, "docs")
     items = spark.createDataFrame(item_rows, "item_id long, text string")
     assert {r.doc_id for r in overlaps(docs, items).collect()} == set(texts)
+
+
+def test_equals_a_plain_comparison(spark, scratch_dir):
+    """Made-up items of 13 words and more, copied with up to four words changed."""
+    pick = random.Random(8)
+    items = {i: words(pick.randint(13, 30), 100 + i) for i in range(12)}
+    texts = {}
+    for i in range(150):
+        own = words(40, 1_000 + i)
+        copied = list(items[i % 12])
+        for at in pick.sample(range(len(copied)), pick.randint(0, 4)):
+            copied[at] = "changed"
+        begin = pick.randint(0, 40)
+        texts[i] = own[:begin] + copied[:pick.randint(10, 30)] + own[begin:]
+    expected = {}
+    for i, own in texts.items():
+        for item, theirs in items.items():
+            best = 0
+            for shift in range(-len(theirs), len(own)):
+                equal = [0 <= shift + k < len(own) and own[shift + k] == w for k, w in enumerate(theirs)]
+                best = max(best, *(sum(equal[k:k + 13]) for k in range(len(theirs) - 12)))
+            if best / 13 >= 0.8:
+                expected[i, item] = best / 13
+    docs = stored(spark, documents(spark, {i: " ".join(t) for i, t in texts.items()}), scratch_dir, "docs")
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in items.items()], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.overlap for r in overlaps(docs, table).collect()}
+    assert found == pytest.approx(expected) and 30 < len(found) < 150
