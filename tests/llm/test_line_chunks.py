@@ -56,3 +56,41 @@ def test_every_line_of_a_repeated_block_goes(spark, scratch_dir):
     left |= {0: texts[0], 50: "again\nagain", 51: texts[51], 52: texts[52], 53: "x\ny"}
     docs = stored(spark, documents(spark, texts), scratch_dir, "docs")
     assert {r.doc_id: r.text for r in without_repeated_chunks(docs).collect()} == left
+
+
+def plainly_removed(texts: dict) -> dict:
+    """What is left when each pair of neighbouring lines is looked up among all
+    pairs before it."""
+    first, left = {}, {}
+    for i, text in sorted(texts.items()):
+        own, gone = text.split("\n"), set()
+        at = [k for k, line in enumerate(own) if line.strip()]
+        for a, b in zip(at, at[1:], strict=False):
+            row, end = first.setdefault("\n".join(own[a:b + 1]), (i, b))
+            if row != i or a > end:
+                gone.update(range(a, b + 1))
+        left[i] = "\n".join(line for k, line in enumerate(own) if k not in gone)
+    return left
+
+
+def shuffled_blocks(seed: int) -> dict:
+    """Made-up texts that share blocks of all lengths, few different lines and blank ones."""
+    pick = random.Random(seed)
+    blocks = [[pick.choice(["", "a", "b", f"line {pick.randint(0, 60)}", f"own {pick.random()}"])
+               for _ in range(pick.randint(1, 25))] for _ in range(30)]
+    return {i: "\n".join(line for _ in range(pick.randint(0, 6)) for line in pick.choice(blocks))
+            for i in range(120)}
+
+
+def test_equals_a_plain_search(spark, scratch_dir):
+    texts = shuffled_blocks(3)
+    docs = stored(spark, documents(spark, texts), scratch_dir, "docs")
+    found = {r.doc_id: r.text for r in without_repeated_chunks(docs).collect()}
+    assert found == plainly_removed(texts)
+
+
+def test_equal_digests_of_different_lines_remove_nothing(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr("tierhouse.llm.line_chunks._DIGEST_HEX", 2)   # nearly all digests meet others
+    texts = {i: "\n".join(f"{i} {k}" for k in range(30)) for i in range(60)}
+    docs = stored(spark, documents(spark, texts), scratch_dir, "docs")
+    assert {r.doc_id: r.text for r in without_repeated_chunks(docs).collect()} == texts
