@@ -9,7 +9,8 @@ from pyspark.sql import SparkSession
 
 # Settings every session of the warehouse wants: adaptive execution (runtime
 # re-planning, partition coalescing and skew-join splitting), ANSI semantics
-# (overflow and impossible dates fail instead of turning into NULL), UTC.
+# (overflow and impossible dates fail instead of turning into NULL), UTC, and
+# streams that keep their state on disk.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -17,6 +18,8 @@ RECOMMENDED_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
