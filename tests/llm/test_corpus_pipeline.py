@@ -35,3 +35,41 @@ def test_stages(spark, scratch_dir):
     share = len(kept["source mixture"]) / len(kept["benchmark decontamination"])
     assert 0.8 < share < 1 and kept["token ids"] == kept["source mixture"]
     assert run(spark, folder).count() == len(kept["token ids"])
+
+
+CLASHING = ["row_key", "score", "toxic", "fingerprint", "component", "item_id", "owner", "_text", "_document_row",
+            "_kept_row", "_tokens", "_epochs", "_domain", "n", "kept"]
+
+
+def write_tables(spark, folder: str, docs, labels: list, items: list) -> None:
+    docs.write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+
+
+def test_stages_of_odd_rows(spark, scratch_dir):
+    """NULLs, repeated rows, a very long text and columns named as the stages'
+    own change nothing for the other documents."""
+    folder = f"{scratch_dir}/tables-{uuid.uuid4().hex}"
+    rows = [(i, " ".join(words(60, i)), "en", "s", 1) for i in range(40)]
+    odd = [(None, None, None, None, None), (None, None, None, None, None), (50, "", None, "s", 0),
+           (51, " ".join(words(150_000, 51)), "en", None, None), rows[0]]
+    docs = spark.createDataFrame(rows + odd, documents(spark, []).schema)
+    write_tables(spark, folder, docs.selectExpr("*", *[f"'x' AS {name}" for name in CLASHING]),
+                 [(1, 0), (2, None), (None, 1)], [(1, None), (None, ""), (None, None)])
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    for name, stage in STAGES[:-1]:
+        path = f"{scratch_dir}/stage-{uuid.uuid4().hex}"
+        stage(spark, docs, folder).write.parquet(path)
+        assert spark.read.parquet(path).columns == docs.columns
+        docs = spark.read.parquet(path)
+        if name == "near duplicates":                # one of the two copies, one of the empty texts
+            assert sorted(r.doc_id for r in docs.collect()) == [*range(40), 50, 51]
+    kept = docs.count()
+    assert 30 < kept <= 42 and STAGES[-1][1](spark, docs, folder).count() == kept
+
+
+def test_empty_tables(spark, scratch_dir):
+    folder = f"{scratch_dir}/tables-{uuid.uuid4().hex}"
+    write_tables(spark, folder, documents(spark, []), [], [])
+    assert run(spark, folder).count() == 0

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 from tests.llm.rows import documents, words
@@ -62,3 +63,35 @@ def test_without_labels(spark):
     lexicon = toxicity.learn(docs, spark.createDataFrame([], "doc_id long, toxic int"))
     assert toxicity.score_documents(docs, lexicon).first().predicted == 0
     assert toxicity.score_documents(documents(spark, []), lexicon).count() == 0
+
+
+def plain_density(lexicon: Lexicon, text: str) -> float:
+    own = fold(text).split(" ")
+    weights = [max((w for term, w in lexicon.weights if word.startswith(term)), default=0) for word in own]
+    for phrase in lexicon.exceptions:
+        size = len(phrase.split(" "))
+        for i in range(len(own)):
+            if own[i:i + size] == phrase.split(" "):
+                weights[i:i + size] = [0] * size
+    return math.log1p(1_000 * sum(weights) / (len(fold(text).split()) + 20))
+
+
+def test_density_equals_a_plain_search():
+    pick = random.Random(8)
+    parts = ["snarf", "5narfelling", "net", "nets", "blorgs", "xblorg", "plain", "", "snarf net", "net,snarf"]
+    for _ in range(500):
+        text = " ".join(pick.choices(parts, k=pick.randint(0, 12)))
+        assert math.isclose(LEXICON.density(text), plain_density(LEXICON, text)), text
+    long = "plain snarf net blorg " * 100_000
+    assert math.isclose(LEXICON.density(long), plain_density(LEXICON, long))
+
+
+def test_harmless_phrases_are_learned(spark):
+    texts, labels = labelled(400)
+    for i in (101, 102, 103):
+        texts[i] += " snarfel kettle"
+    rows = [*texts.items(), *list(texts.items())[:40]]                  # some documents twice
+    lexicon = toxicity.learn(documents(spark, rows), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    assert "snarfel kettle" in lexicon.exceptions
+    clean = " ".join(words(50, 4))
+    assert lexicon.score(f"{clean} snarfel kettle") < toxicity.THRESHOLD <= lexicon.score(f"{clean} snarfel")

@@ -156,7 +156,10 @@ def mix(docs: DataFrame, budget_share: float = 1.0, max_epochs: int = 4, seed: i
 
 
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
-    """The taken documents, one row per epoch, with the columns of ``docs``."""
-    taken = mix(docs, **settings).filter("_epochs > 0")
+    """The taken documents, one row per epoch, with the columns of ``docs``,
+    whatever their names."""
+    read = {"doc_id", "text", "lang", "source", "domain"}
+    own = docs.toDF(*[c if c in read else f"column{i}" for i, c in enumerate(docs.columns)])
+    taken = mix(own, **settings).filter("_epochs > 0")
     times = taken.withColumn("_time", F.explode(F.sequence(F.lit(1), F.col("_epochs"))))
-    return times.select(*[times[f"`{c}`"] for c in docs.columns])
+    return times.select(*[times[c].alias(name) for c, name in zip(own.columns, docs.columns, strict=True)])

@@ -7,7 +7,8 @@ the beginnings of words in one pass.  Terms inside an exception phrase don't
 count.  The sum of the weights is normalised by length and mapped to 0..1.
 
 The lexicon is learned from labelled documents: beginnings of words that are
-far more frequent in toxic ones, weighted by their log odds.
+far more frequent in toxic ones, weighted by their log odds.  Exception phrases
+are pairs of words around a term that clean documents hold more often.
 """
 
 from __future__ import annotations
@@ -34,7 +35,8 @@ TERM_CHARS = range(3, 11)
 LEAST_WEIGHT = 3.0
 _DOUBT = 1.5  # clean documents that are assumed to hold any term
 _SAME_WORDS = 0.8
-# Harmless phrases that hold a word of abuse.
+LEAST_PHRASE_DOCUMENTS = 3
+# Harmless phrases that hold a word of abuse, known before learning.
 EXCEPTIONS = ("trash can", "trash bin", "trash bag", "clown fish", "pond scum", "sore loser rule")
 
 # Greek, Cyrillic and other letters by the Latin letter they resemble.
@@ -99,8 +101,9 @@ class Lexicon:
         if not best:
             return 0.0
         for start, end in excused:
-            for place in [p for p in best if start <= p <= end]:
-                del best[place]
+            # the phrase's last space belongs to the next word
+            for place in range(start, end):
+                best.pop(place, None)
         return math.log1p(1_000 * sum(best.values()) / (len(folded.split()) + 20))
 
     def probability(self, density: float) -> float:
@@ -171,6 +174,33 @@ def _choose(toxic: dict[str, int], clean: dict[str, int], n_toxic: int, n_clean:
     return chosen
 
 
+def _harmless_phrases(sample: DataFrame, terms: frozenset[str], n_toxic: int, n_clean: int) -> tuple[str, ...]:
+    """Pairs of neighbouring words, one of them a term, that clean documents
+    hold more often than toxic ones."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: Counter[tuple[str, int]] = Counter()
+        for batch in batches:
+            for text, toxic in zip(*[c.to_pylist() for c in batch.columns], strict=True):
+                own = fold(text or "").split(" ")
+                hits = [any(word[:n] in terms for n in TERM_CHARS) for word in own]
+                found.update({(f"{a} {b}", toxic) for a, b, x, y in zip(own, own[1:], hits, hits[1:], strict=False)
+                              if (x or y) and a and b})
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([phrase for phrase, _ in found], pa.string()), pa.array([t for _, t in found], pa.int32()),
+             pa.array(list(found.values()), pa.int64())], names=["phrase", "toxic", "documents"])
+
+    def documents(toxic: int) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("toxic") == toxic, F.col("documents"))), F.lit(0))
+
+    counts = (sample.select("text", F.col("toxic").cast("int")).mapInArrow(
+        count, "phrase string, toxic int, documents long").groupBy("phrase")
+        .agg(documents(0).alias("clean"), documents(1).alias("abusive")))
+    chosen = counts.filter((F.col("clean") >= LEAST_PHRASE_DOCUMENTS)
+                           & (F.col("clean") * n_toxic > F.col("abusive") * n_clean))
+    return tuple(r["phrase"] for r in chosen.orderBy(F.desc("clean"), "phrase").limit(CANDIDATES).collect())
+
+
 def _fit(density: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     """Slope and offset of a logistic fit with a small penalty, both labels
     weighing the same."""
@@ -206,7 +236,8 @@ def learn(docs: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_DOC
     clean = {r["term"]: r["documents"] for r in
              _documents_with(sample.filter("toxic = 0"), frozenset(toxic)).collect()}
     weights = _choose(toxic, clean, sizes[True], sizes[False])
-    lexicon = Lexicon(tuple(sorted(weights.items())))
+    harmless = _harmless_phrases(sample, frozenset(weights), sizes[True], sizes[False])
+    lexicon = Lexicon(tuple(sorted(weights.items())), (*EXCEPTIONS, *harmless))
 
     @F.pandas_udf("double")
     def density(texts: pd.Series) -> pd.Series:
