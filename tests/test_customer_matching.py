@@ -43,6 +43,21 @@ def test_ties_spellings_and_repeated_rows(spark):
     assert match_customers(crm.limit(0), people.limit(0), places.limit(0)).count() == 0
 
 
+def test_customer_numbers_are_not_sent_through_the_driver(spark):
+    crm = spark.createDataFrame([("CX100",), ("CX200",)], "cst_key string")
+    cids = spark.createDataFrame([("CX010",)], "cid string")
+    plan = match_customers(crm, cids, cids)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastExchange") <= 1  # the shortened ERP numbers, once counted
+
+
+def test_many_open_numbers_are_shuffled(spark):
+    forms, others = (spark.createDataFrame([(f,) for f in fs], f"{c} string")
+                     for c, fs in (("form", ["AB", "XYZ"]), ("other_form", ["BA", "AB", "B", "XZ"])))
+    found = one_error_apart(forms, others, max_sent=0)
+    assert {tuple(r) for r in found.collect()} == {("AB", "BA"), ("AB", "B"), ("XYZ", "XZ")}
+    assert "BroadcastExchange" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
 def test_equals_the_statement(spark, data_dir, tables):
     source_dir = f"{data_dir}/{tables}"
