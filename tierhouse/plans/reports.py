@@ -69,20 +69,50 @@ def cube_by_year_country_category(base: DataFrame) -> DataFrame:
     is NULL where it is totalled; its ``..._total`` flag tells such rows from
     groups whose value is NULL.
 
-    Lines are first summed per group, order and customer, so the eight levels
-    multiply these sums, not the lines."""
-    levels = ["order_year", "country", "category"]
-    per_order = base.groupBy(F.year("order_date").alias("order_year"), "country", "category",
-                             "order_number", "customer_id").agg(
-        _sum("sales_amount").alias("sales_amount"), _sum("quantity").alias("quantity"), _lines().alias("lines"))
+    Each order and customer counts once at every level, so the first of its
+    rows there is marked.  These marks add up like the amounts: lines are summed
+    to the finest groups, and only these are few enough to be totalled eight times."""
+    levels, amounts = ["order_year", "country", "category"], ["sales_amount", "quantity", "lines"]
+    nothing = F.lit(None).cast("long")
+    rows = base.select(F.year("order_date").alias("order_year"), "country", "category", F.inline(F.array(
+        F.struct(F.lit(0).alias("of"), F.col("order_number").alias("id"),
+                 F.col("sales_amount").cast("long").alias("sales_amount"),
+                 F.col("quantity").cast("long").alias("quantity"), F.lit(1).cast("long").alias("lines")),
+        F.struct(F.lit(1).alias("of"), F.col("customer_id").cast("string").alias("id"),
+                 nothing.alias("sales_amount"), nothing.alias("quantity"), nothing.alias("lines")))))
+    per_id = rows.groupBy("of", "id", *levels).agg(*[F.sum(c).alias(c) for c in amounts])
+    per_id = per_id.withColumn("hash", F.xxhash64("of", "id"))  # sorts faster than the texts
+    first = _first_at_levels(["hash", "of", "id"], levels)
+    marked = per_id.withColumns({f"first_{k}": mark for k, mark in enumerate(first)})
+    groups = marked.groupBy("of", *levels).agg(
+        *[F.sum(c).alias(c) for c in amounts],
+        *[F.count_if(F.col("id").isNotNull() & F.col(f"first_{k}")).alias(f"first_{k}") for k in range(8)])
     names = [f"{c.removeprefix('order_')}_total" for c in levels]
-    cube = per_order.cube(*levels).agg(
+    cube = groups.cube(*levels).agg(
         *[(F.grouping(c) == 1).alias(name) for c, name in zip(levels, names, strict=True)],
-        F.sum("sales_amount").alias("sales_amount"), F.sum("quantity").alias("quantity"),
-        F.count_distinct("order_number").alias("orders"), F.sum("lines").alias("lines"),
-        F.count_distinct("customer_id").alias("customers"))
+        *[F.sum(c).alias(c) for c in amounts], (F.grouping_id() + 1).cast("int").alias("level"),
+        *[F.array(*[F.sum(F.when(F.col("of") == of, F.col(f"first_{k}")).otherwise(0)) for k in range(8)]).alias(name)
+          for of, name in enumerate(["orders", "customers"])])
+    orders, customers = (F.element_at(name, F.col("level")) for name in ("orders", "customers"))
     # without rows, Spark still gives a grand total
-    return cube.where(F.col("lines").isNotNull())
+    return cube.where(F.col("lines").isNotNull()).select(
+        *levels, *names, "sales_amount", "quantity", orders.alias("orders"), "lines", customers.alias("customers"))
+
+
+def _first_at_levels(ids: list[str], levels: list[str]) -> list[Column]:
+    """Whether a row is the first of its ``ids`` with its values of some of the
+    three ``levels``, for each choice of them, in the order of ``grouping_id``.
+    Rows must differ in ``ids`` and ``levels``.  Equal values are neighbours in
+    one of three sort orders."""
+    marks = {frozenset(levels): F.lit(True)}
+    for i in range(3):
+        order = levels[i:] + levels[:i]
+        window = Window.partitionBy(*ids).orderBy(*order[:2])
+        new = marks[frozenset()] = F.row_number().over(window) == 1
+        for n in (1, 2):
+            column = F.col(order[n - 1])
+            new = marks[frozenset(order[:n])] = new | ~column.eqNullSafe(F.lag(column).over(window))
+    return [marks[frozenset(c for c, bit in zip(levels, (4, 2, 1), strict=True) if not k & bit)] for k in range(8)]
 
 
 def sales_cube(spark: SparkSession, source_dir: str, params: LoadParams = PINNED) -> DataFrame:
