@@ -13,6 +13,9 @@ from tierhouse.params import PINNED, LoadParams
 from tierhouse.plans.model import Model
 from tierhouse.schemas import BRONZE_TABLES
 
+# Different rows that one task compares when it looks for copies.
+ROWS_PER_TASK = 250_000
+
 
 def _lines() -> Column:
     return F.count(F.lit(1))
@@ -78,9 +81,21 @@ def invalid_sales_dates(spark: SparkSession, source_dir: str, params: LoadParams
 
 def duplicates(df: DataFrame) -> DataFrame:
     """Distinct rows occurring more than once, with their number of copies
-    (NULL equals NULL).  Copies are counted map-side first, so even a group
-    of copies holding a large share of the table is summed in every task."""
-    return df.groupBy(*df.columns).agg(_lines().alias("copies")).where(F.col("copies") > 1)
+    (NULL equals NULL).
+
+    Most rows have no copy, so they are dealt out by their content before they
+    are counted: a task holds about ``ROWS_PER_TASK``, however large the table.
+    Only rows that a sample finds very often are counted where they are read."""
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*df.columns).agg(_lines().alias("copies")).where(F.col("copies") > 1)
+
+    parts = df.count() // ROWS_PER_TASK + 1
+    content = F.xxhash64(*df.columns)
+    hot = hot_keys(df.select(content.alias("content")), "content")
+    if not hot:
+        return counted(df.repartition(parts, *df.columns))
+    return counted(df.where(~content.isin(hot)).repartition(parts, *df.columns)).unionByName(
+        counted(df.where(content.isin(hot))))
 
 
 def duplicate_sales_lines(spark: SparkSession, source_dir: str, params: LoadParams = PINNED) -> DataFrame:
