@@ -6,7 +6,9 @@ from __future__ import annotations
 import datetime as dt
 import os
 import random
+from types import SimpleNamespace
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from tierhouse.operators.history import dedup_latest, next_by_sorted_order, prev
 from tierhouse.operators.joins import fits_broadcast, has_hot_group, salted_left_join
 from tierhouse.operators.numbering import number_rows
 from tierhouse.operators.ranking import strictly_ahead_counts
-from tierhouse.session import is_default_folder
+from tierhouse.session import is_default_folder, warehouse_root
 
 
 def _versions(spark, n=400, seed=3):
@@ -153,3 +155,14 @@ def test_the_default_folder_is_told_from_shared_ones():
     assert is_default_folder("file:" + os.path.abspath("spark-warehouse"))
     assert not is_default_folder("hdfs://store/spark-warehouse")
     assert not is_default_folder("/shared/warehouse")
+
+
+def test_layers_go_beside_the_checkpoints_on_a_cluster_without_a_warehouse_folder():
+    def root(checkpoints: str | None) -> str:
+        conf = {"spark.sql.warehouse.dir": "file:" + os.path.abspath("spark-warehouse")}
+        context = SimpleNamespace(master="spark://host:7077", getCheckpointDir=lambda: checkpoints)
+        return warehouse_root(SimpleNamespace(conf=SimpleNamespace(get=lambda k, *d: conf.get(k, *d)), sparkContext=context))
+
+    assert root("hdfs://store/shared/5f0c") == "hdfs://store/shared/tierhouse"
+    with pytest.raises(ValueError, match="shared storage"):
+        root(None)

@@ -53,15 +53,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 def warehouse_root(spark: SparkSession) -> str:
     """Root folder for stored layers: ``tierhouse.warehouse.dir`` when set,
     else a ``tierhouse`` folder under ``spark.sql.warehouse.dir``.  On a
-    cluster one of the two must be set: Spark's default is a folder on the
-    driver's disk, where other machines' files would be missing."""
+    cluster, Spark's default for that may be a folder that only the driver
+    sees, so the layers then go beside the checkpoints, which all machines
+    share.  Without these, one of the two settings is needed."""
     explicit = spark.conf.get("tierhouse.warehouse.dir", None)
     if explicit:
         return explicit
     base = spark.conf.get("spark.sql.warehouse.dir")
     if not spark.sparkContext.master.startswith("local") and is_default_folder(base):
-        raise ValueError(f"{base} is a local folder of the driver; set tierhouse.warehouse.dir "
-                         "or spark.sql.warehouse.dir to shared storage")
+        checkpoints = spark.sparkContext.getCheckpointDir()
+        if not checkpoints:
+            raise ValueError(f"{base} may be a local folder of the driver; set tierhouse.warehouse.dir, "
+                             "spark.sql.warehouse.dir or spark.checkpoint.dir to shared storage")
+        base = os.path.dirname(checkpoints.rstrip("/"))  # each session has a folder of its own in it
     return base.rstrip("/") + "/tierhouse"
 
 
