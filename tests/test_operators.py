@@ -166,3 +166,17 @@ def test_layers_go_beside_the_checkpoints_on_a_cluster_without_a_warehouse_folde
     assert root("hdfs://store/shared/5f0c") == "hdfs://store/shared/tierhouse"
     with pytest.raises(ValueError, match="shared storage"):
         root(None)
+
+
+def test_layers_go_beside_the_checkpoints_when_executors_are_processes_of_their_own():
+    def root(master: str, **checkpoints: str) -> str:
+        conf = {"spark.sql.warehouse.dir": "file:" + os.path.abspath("spark-warehouse"),
+                **{"spark.checkpoint.dir": path for path in checkpoints.values()}}
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        return warehouse_root(SimpleNamespace(conf=SimpleNamespace(get=lambda k, *d: conf.get(k, *d)), sparkContext=context))
+
+    own = "file:" + os.path.abspath("spark-warehouse/tierhouse")
+    assert root("local-cluster[3,4,10240]", checkpoints="file:/shared") == "file:/shared/tierhouse"
+    assert root("spark://host:7077", checkpoints="file:/shared") == "file:/shared/tierhouse"
+    assert root("local[4]", checkpoints="file:/shared") == own
+    assert root("local-cluster[3,4,10240]") == own

@@ -60,15 +60,23 @@ def warehouse_root(spark: SparkSession) -> str:
     if explicit:
         return explicit
     base = spark.conf.get("spark.sql.warehouse.dir")
-    if not spark.sparkContext.master.startswith("local") and is_default_folder(base):
-        checkpoints = spark.sparkContext.getCheckpointDir()
-        if not checkpoints:
+    master = spark.sparkContext.master
+    if is_default_folder(base) and has_executors(master):
+        checkpoints = spark.sparkContext.getCheckpointDir()  # each session has a folder of its own in the shared one
+        shared = os.path.dirname(checkpoints.rstrip("/")) if checkpoints else spark.conf.get("spark.checkpoint.dir", None)
+        if not shared and not master.startswith("local"):
             raise ValueError(f"{base} may be a local folder of the driver; set tierhouse.warehouse.dir, "
                              "spark.sql.warehouse.dir or spark.checkpoint.dir to shared storage")
-        base = os.path.dirname(checkpoints.rstrip("/"))  # each session has a folder of its own in it
+        base = shared or base
     return base.rstrip("/") + "/tierhouse"
 
 
+def has_executors(master: str) -> bool:
+    """Whether tasks run outside the driver's process, maybe with other disks:
+    always, except with the masters ``local`` and ``local[...]``."""
+    return not master.startswith("local") or master.startswith("local-cluster")
+
+
 def is_default_folder(path: str) -> bool:
     """Whether ``path`` is the warehouse folder Spark takes when none is set."""
     return os.path.abspath(_strip_scheme(path)) == os.path.abspath("spark-warehouse")
