@@ -247,3 +247,16 @@ def test_incomplete_deliveries_load_nothing(spark, data_dir):
         summary = extracts.delivery_summary(lines.where(kept)).where(F.col("delivery") == good).first()
         assert {summary.accepted} == loaded[case][1]
     assert loaded == {"missing": (5, {False}, False), "header": (6, {True}, True)}
+
+
+@pytest.mark.parametrize("deliveries", [1, 12])
+def test_loaded_rows_of_files_read_in_several_tasks(spark, deliveries):
+    # made-up deliveries for this test: locations of different length, headers only for the rest
+    names = [f"d{i:02d}" for i in range(deliveries)]
+    length = {f"{d}/{loads.SOURCE_FILES['erp_loc_a101']}": 40 + 7 * i for i, d in enumerate(names)}
+    lines = [(f"{d}/{file}", 1, "header") for d in names for file in loads.SOURCE_FILES.values()]
+    lines += [(file, i + 2, f"CX-{i},Germany") for file, n in length.items() for i in range(n)]
+    wh = loads.own_warehouse(spark)
+    loads.load_bronze_layer(wh, spark.createDataFrame(lines, "file_name string, line_no bigint, line string").repartition(9))
+    report = [(r["file_name"], r["data_lines"], r["loaded_rows"]) for r in loads.bronze_file_report(wh).collect()]
+    assert sorted(report) == sorted((f, length.get(f, 0), length.get(f, 0)) for f, n, _ in lines if n == 1)

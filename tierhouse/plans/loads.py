@@ -9,6 +9,7 @@ are observed during the writes, never by reading a table back.
 from __future__ import annotations
 
 import time
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
 
@@ -96,14 +97,17 @@ def write_bronze_tables(wh: Warehouse, staged: DataFrame, files: DataFrame,
         def build() -> DataFrame:
             own = accepted.where(F.col("table_name") == table).drop("table_name")
             part = staged.where(F.col("table_name") == table).join(own, F.col("file_name") == F.col("_accepted"))
-            # with as many bars as files, the histogram counts each file exactly
-            per_file = F.histogram_numeric("file_no", F.lit(max(2, numbers.get(table, 0))))
+            # with as many bars as files, no bar mixes files; a file may have several
+            per_file = F.histogram_numeric(F.col("file_no").cast("double"), F.lit(max(2, numbers.get(table, 0))))
             return extracts.typed_rows(part.observe(counts[table], per_file.alias("files")), table)
         return build
 
     loads = wh.write_tables("bronze", run_id, {t: table_rows(t) for t in BRONZE_TABLES}, LAYER_PARALLELISM)
-    loaded = [(int(bar["x"]), int(bar["y"])) for t in BRONZE_TABLES for bar in counts[t].get["files"] or []]
-    return loads, wh.spark.createDataFrame(loaded, "file_no long, loaded_rows long")
+    loaded: Counter[int] = Counter()
+    for table in BRONZE_TABLES:
+        for bar in counts[table].get["files"] or []:
+            loaded[round(bar["x"])] += int(bar["y"])  # merged bars may lie a little beside the file's number
+    return loads, wh.spark.createDataFrame([*loaded.items()], "file_no long, loaded_rows long")
 
 
 # Default extract files of the two source systems, relative to a source
