@@ -116,7 +116,7 @@ def add_hash_salt(df: DataFrame, columns: list[str], salts: int = SALTS, name: s
 def salted_left_join(probe: DataFrame, build: DataFrame, probe_key: str, build_key: str,
                      salts: int = SALTS, hot: list | None = None,
                      salt_col: str | None = None, hot_build: list | None = None,
-                     build_salt: str = "position") -> DataFrame:
+                     build_salt: str = "position", tasks: int | None = None) -> DataFrame:
     """``probe LEFT JOIN build`` that stays balanced when keys are hot on
     either side.
 
@@ -135,7 +135,10 @@ def salted_left_join(probe: DataFrame, build: DataFrame, probe_key: str, build_k
     (default: taken here).  ``build_salt`` is ``"position"`` (a build row's
     place in its scan partition) or ``"content"`` (a hash of the row, for
     joins inside a stream, where positions are not available).  If the build side turns out small, adaptive
-    execution still broadcasts it; the salt is then one more equality."""
+    execution still broadcasts it; the salt is then one more equality.
+
+    ``tasks`` deals the probe rows to at least so many tasks, which adaptive
+    execution doesn't merge: for callers that hold many rows after the join."""
     if hot is None:
         hot = hot_keys(probe, probe_key)
     if hot_build is None:
@@ -156,6 +159,9 @@ def salted_left_join(probe: DataFrame, build: DataFrame, probe_key: str, build_k
         .when(p_spread, F.array(F.col(salt_col)))
         .otherwise(F.array(F.lit(0)))))
 
+    if tasks:
+        salted_probe = salted_probe.repartition(tasks, p_key, F.col("_salt"))
+
     b_key = F.col(build_key)
     b_copied = b_key.isin(hot_probe_only) if hot_probe_only else F.lit(False)
     b_spread = b_key.isin(hot_build) if hot_build else F.lit(False)

@@ -119,7 +119,8 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
 def enrich_sales(sales: DataFrame, products: DataFrame, customers: DataFrame,
                  product_cols: list[str], customer_cols: list[str], pinned: bool = False,
                  product_on: tuple[str, str] = ("sls_prd_key", "product_number"),
-                 customer_on: tuple[str, str] = ("sls_cust_id", "customer_id")) -> DataFrame:
+                 customer_on: tuple[str, str] = ("sls_cust_id", "customer_id"),
+                 tasks: int | None = None) -> DataFrame:
     """Pair each silver sales line with every dimension row of its product
     number and of its customer id (none: one pairing with NULLs).  The
     product is the current version whatever the order date.
@@ -131,7 +132,8 @@ def enrich_sales(sales: DataFrame, products: DataFrame, customers: DataFrame,
     salt fixed once from its scan position, before either lookup.
 
     ``product_on`` and ``customer_on`` name the columns of the lines and of
-    the dimension that pair them."""
+    the dimension that pair them.  A salted join runs in at least ``tasks``
+    tasks, if given."""
     (line_product, own_product), (line_customer, own_customer) = product_on, customer_on
     prod = products.select(*[F.col(c).alias(f"p_{c}") for c in product_cols])
     cust = customers.select(*[F.col(c).alias(f"c_{c}") for c in customer_cols])
@@ -144,12 +146,12 @@ def enrich_sales(sales: DataFrame, products: DataFrame, customers: DataFrame,
         joined = joined.join(F.broadcast(prod), F.col(line_product) == F.col(f"p_{own_product}"), "left")
     else:
         joined = salted_left_join(joined, prod, line_product, f"p_{own_product}",
-                                  hot=hot_keys(sales, line_product), salt_col="_row_salt")
+                                  hot=hot_keys(sales, line_product), salt_col="_row_salt", tasks=tasks)
     if small_cust:
         joined = joined.join(F.broadcast(cust), F.col(line_customer) == F.col(f"c_{own_customer}"), "left")
     else:
         joined = salted_left_join(joined, cust, line_customer, f"c_{own_customer}",
-                                  hot=hot_keys(sales, line_customer), salt_col="_row_salt")
+                                  hot=hot_keys(sales, line_customer), salt_col="_row_salt", tasks=tasks)
     return joined.drop("_row_salt")
 
 
@@ -224,18 +226,20 @@ def fact_sales(sales: DataFrame, dim_prod: DataFrame, dim_cust: DataFrame, salte
 
 
 def sales_base(sales: DataFrame, prod_attrs: DataFrame, cust_attrs: DataFrame,
-               attributes: Sequence[str] = (*PRODUCT_ATTRIBUTES, *CUSTOMER_ATTRIBUTES)) -> DataFrame:
+               attributes: Sequence[str] = (*PRODUCT_ATTRIBUTES, *CUSTOMER_ATTRIBUTES),
+               tasks: int | None = None) -> DataFrame:
     """Fact rows with the attributes of their product and customer, without
     surrogate keys: the base of the sales reports.  Equal, row for row, to
     joining ``fact_sales`` back to both dimensions on their keys.
 
     Only the named ``attributes`` of the dimensions are stored and sent to
-    the lines, beside the numbers that pair them."""
+    the lines, beside the numbers that pair them.  ``tasks``: as in
+    :func:`enrich_sales`."""
     product_cols = [c for c in PRODUCT_ATTRIBUTES if c in attributes]
     customer_cols = [c for c in CUSTOMER_ATTRIBUTES if c in attributes]
     joined = enrich_sales(sales, prod_attrs, cust_attrs,
                           list(dict.fromkeys(["product_number", *product_cols])),
-                          list(dict.fromkeys(["customer_id", *customer_cols])))
+                          list(dict.fromkeys(["customer_id", *customer_cols])), tasks=tasks)
     return joined.select(
         F.col("sls_ord_num").alias("order_number"),
         F.col("sls_order_dt").alias("order_date"),

@@ -56,10 +56,11 @@ class Model:
         return gold.sales_base(self.silver("crm_sales_details"), self.product_attributes,
                                self.customer_attributes)
 
-    def sales_with(self, *attributes: str) -> DataFrame:
-        """``sales_base`` with only these columns of the dimensions."""
+    def sales_with(self, *attributes: str, tasks: int | None = None) -> DataFrame:
+        """``sales_base`` with only these columns of the dimensions, joined in at
+        least ``tasks`` tasks where the lines are shuffled."""
         return gold.sales_base(self.silver("crm_sales_details"), self.product_attributes,
-                               self.customer_attributes, attributes)
+                               self.customer_attributes, attributes, tasks)
 
     @cached_property
     def sales_with_products(self) -> DataFrame:

@@ -24,6 +24,9 @@ from tierhouse.operators.ranking import strictly_ahead_counts
 from tierhouse.params import PINNED, LoadParams
 from tierhouse.plans.model import Model
 
+# Sales lines whose orders and customers one task of the sales cube sorts.
+CUBE_LINES_PER_TASK = 500_000
+
 
 def _sum(c: str) -> Column:
     return F.sum(F.col(c).cast("long"))
@@ -64,14 +67,17 @@ def sales_by_year_country_category(spark: SparkSession, source_dir: str,
     return by_year_country_category(Model(spark, source_dir, params).sales_with("country", "category"))
 
 
-def cube_by_year_country_category(base: DataFrame) -> DataFrame:
+def cube_by_year_country_category(base: DataFrame, tasks: int | None = None) -> DataFrame:
     """The flagship report with every subtotal and the grand total.  A column
     is NULL where it is totalled; its ``..._total`` flag tells such rows from
     groups whose value is NULL.
 
     Each order and customer counts once at every level, so the first of its
     rows there is marked.  These marks add up like the amounts: lines are summed
-    to the finest groups, and only these are few enough to be totalled eight times."""
+    to the finest groups, and only these are few enough to be totalled eight times.
+
+    The marks need three sorts in a row.  ``tasks`` says how many tasks share them
+    (default: Spark's choice, by the bytes shuffled, which are far fewer than those sorted)."""
     levels, amounts = ["order_year", "country", "category"], ["sales_amount", "quantity", "lines"]
     nothing = F.lit(None).cast("long")
     rows = base.select(F.year("order_date").alias("order_year"), "country", "category", F.inline(F.array(
@@ -81,6 +87,7 @@ def cube_by_year_country_category(base: DataFrame) -> DataFrame:
         F.struct(F.lit(1).alias("of"), F.col("customer_id").cast("string").alias("id"),
                  nothing.alias("sales_amount"), nothing.alias("quantity"), nothing.alias("lines")))))
     per_id = rows.groupBy("of", "id", *levels).agg(*[F.sum(c).alias(c) for c in amounts])
+    per_id = per_id.repartition(tasks, "of", "id") if tasks else per_id.repartition("of", "id")
     per_id = per_id.withColumn("hash", F.xxhash64("of", "id"))  # sorts faster than the texts
     first = _first_at_levels(["hash", "of", "id"], levels)
     marked = per_id.withColumns({f"first_{k}": mark for k, mark in enumerate(first)})
@@ -116,9 +123,11 @@ def _first_at_levels(ids: list[str], levels: list[str]) -> list[Column]:
 
 
 def sales_cube(spark: SparkSession, source_dir: str, params: LoadParams = PINNED) -> DataFrame:
-    """Sales by order year, country and category, with all subtotals."""
-    return cube_by_year_country_category(
-        Model(spark, source_dir, params).sales_with("country", "category", "customer_id"))
+    """Sales by order year, country and category, with all subtotals.  The more
+    lines there are, the more tasks share them, so that none has to spill."""
+    m = Model(spark, source_dir, params)
+    tasks = m.silver("crm_sales_details").count() // CUBE_LINES_PER_TASK + 1
+    return cube_by_year_country_category(m.sales_with("country", "category", "customer_id", tasks=tasks), tasks)
 
 
 def monthly(base: DataFrame) -> DataFrame:
