@@ -45,3 +45,24 @@ def test_lines_arriving_in_parts_and_after_a_failed_commit(spark, data_dir, scra
                 arrive(i)
         arrive(i)
     assert_same(alerts.current_alerts(ledger), reference_sql("overdue_order_alerts"), source_dir)
+
+
+def test_only_several_stored_parts_are_added_up(spark, scratch_dir):
+    ledger = BatchLedger(spark, f"{scratch_dir}/alerts-{uuid.uuid4().hex[:8]}")
+
+    def store(batch_id: str, lines: str) -> None:
+        folder = ledger.new_folder(batch_id)
+        spark.sql(f"SELECT o sls_ord_num, date(due) sls_due_dt, date(ship) sls_ship_dt FROM VALUES {lines} t(o, due, ship)"
+                  ).transform(alerts.order_parts, PINNED.as_of).write.parquet(folder)
+        ledger.commit(batch_id, folder, "append")
+
+    def current() -> tuple[list[tuple], bool]:
+        found = alerts.current_alerts(ledger)
+        rows = sorted((r[0], str(r[1]), r[2], r[3], str(r[4])) for r in found.collect())
+        return rows, "Exchange" in found._jdf.queryExecution().executedPlan().toString()
+
+    assert current()[0] == []
+    store("1", "('a', '2020-01-05', '2020-01-09'), ('a', '2020-01-07', '2020-01-06'), ('b', '2020-01-05', '2020-01-01')")
+    assert current() == ([("a", "2020-01-05", 1, 2, "2020-01-09")], False)
+    store("2", "('a', '2020-01-03', NULL), ('b', NULL, NULL), ('', '2020-01-03', NULL)")
+    assert current() == ([("", "2020-01-03", 1, 1, "None"), ("a", "2020-01-03", 2, 3, "None")], True)

@@ -58,7 +58,12 @@ def _added_up(parts: DataFrame) -> DataFrame:
 def current_alerts(ledger: BatchLedger) -> DataFrame:
     """One row per order with overdue lines.  ``settled_date`` is the day the
     last of them shipped, NULL while one has not."""
-    return _added_up(ledger.read(PARTS_SCHEMA)).where("overdue_lines > 0").select(
+    folders = ledger.folders()
+    if len(folders) == 1:  # each stored part has an order once
+        orders = ledger.spark.read.schema(PARTS_SCHEMA).parquet(*folders)
+    else:
+        orders = _added_up(ledger.read(PARTS_SCHEMA))
+    return orders.where("overdue_lines > 0").select(
         "order_number", "first_due_date", "overdue_lines", "order_lines",
         F.when(F.col("unshipped_lines") == 0, F.col("settled_date")).alias("settled_date"))
 
